@@ -107,8 +107,8 @@ def cumulative_retention(fact: DataFrame) -> DataFrame:
     ).where(F.col("k").isNotNull())
     hist = first_repeat.groupBy("cohort", "k").agg(F.count(F.lit(1)).alias("n"))
     grid = sizes.withColumn("latest", latest).select(
-        "cohort", "cohort_size", F.explode(F.sequence(F.lit(1), F.col("latest") - F.col("cohort"))).alias("k")
-    ).where(F.col("k") >= 1)
+        "cohort", "cohort_size", "latest", F.explode(F.sequence(F.lit(1), F.col("latest") - F.col("cohort"))).alias("k")
+    ).where((F.col("k") >= 1) & (F.col("cohort") + F.col("k") <= F.col("latest")))
     running = F.sum("n").over(
         Window.partitionBy("cohort").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )

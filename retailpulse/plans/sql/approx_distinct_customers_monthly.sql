@@ -1,0 +1,2 @@
+SELECT order_year_month, CAST(count(DISTINCT customer_unique_id) AS BIGINT) AS approx_customers
+FROM fact_orders WHERE is_valid_sale AND customer_unique_id IS NOT NULL GROUP BY order_year_month
