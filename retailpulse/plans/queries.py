@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from ..operators import cohorts as cohort_ops
 from ..operators import customers as customer_ops
-from ..operators import orders as order_ops
+from ..operators import approximate as approx_ops
+from ..operators import quality as quality_ops
 from ..operators import sales as sales_ops
 from ..sources.readers import load_inputs_report, read_raw_tables
+from . import jobs
 from .analytics import OrderAnalytics
+from .storage import materialize, output_root
 
 BACKTEST_SNAPSHOT = dt.datetime(2018, 1, 1)
 
@@ -134,9 +137,11 @@ def segment_migration(spark: SparkSession, folder: str, snapshot: dt.datetime =
 
 def person_accounts(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
-    from ..operators.quality import person_accounts as build
+    return quality_ops.person_accounts(run.tables.shop_customers, run.clean_orders)
 
-    return build(run.tables.shop_customers, run.clean_orders)
+
+def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return customer_ops.repeat_purchase_intervals(_run(spark, folder).fact)
 
 
 # -- cohorts --------------------------------------------------------------------------------
@@ -248,6 +253,93 @@ def top_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def clv_deciles(spark: SparkSession, folder: str) -> DataFrame:
     run = _run(spark, folder)
-    from .storage import materialize
-
     return sales_ops.clv_deciles(materialize(run.customers), run.n_persons, run.config.rank_selection_rows)
+
+
+# -- approximate variants for very large inputs -----------------------------------------------
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_ops.approx_distinct_customers_monthly(_run(spark, folder).fact)
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approx_ops.approx_order_value_quantiles(_run(spark, folder).fact)
+
+
+def approx_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run(spark, folder)
+    return approx_ops.approx_zip_centroids(run.tables.geolocation, run.config)
+
+
+# -- data quality -------------------------------------------------------------------------------
+
+
+def zip_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run(spark, folder)
+    return quality_ops.zip_coverage(run.tables.shop_customers, run.zip_centroids)
+
+
+def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run(spark, folder)
+    return quality_ops.referential_integrity(run.tables, run.zip_centroids)
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality_ops.column_profile(read_raw_tables(spark, folder).present())
+
+
+def _out(spark: SparkSession, name: str) -> str:
+    return f"{output_root(spark)}/{name}"
+
+
+def dedupe_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes de-duplicated copies under the output folder; returns rows removed per table."""
+    return jobs.dedupe_raw_tables(read_raw_tables(spark, folder), _out(spark, "dedupe_raw_tables"))
+
+
+def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    q = quality_ops.validate_orders(t.shop_orders, t.shop_customers)
+    return jobs.write_quarantine(q, _out(spark, "validate"), "shop_orders")
+
+
+def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    q = quality_ops.validate_customers(t.shop_customers)
+    return jobs.write_quarantine(q, _out(spark, "validate"), "shop_customers")
+
+
+def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    q = quality_ops.validate_order_lines(t.order_items, t.shop_orders)
+    return jobs.write_quarantine(q, _out(spark, "validate"), "order_items")
+
+
+def validate_payments(spark: SparkSession, folder: str) -> DataFrame:
+    t = read_raw_tables(spark, folder)
+    q = quality_ops.validate_payments(t.order_payments, t.shop_orders)
+    return jobs.write_quarantine(q, _out(spark, "validate"), "order_payments")
+
+
+# -- jobs that write report tables ----------------------------------------------------------------
+
+
+def run_order_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.run_order_analytics(_run(spark, folder), _out(spark, "run_order_analytics"))
+
+
+def resume_order_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.resume_order_analytics(_run(spark, folder), _out(spark, "resume_order_analytics"))
+
+
+def export_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.export_tables(_run(spark, folder), _out(spark, "export_tables"))
+
+
+def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.partitioned_fact_export(_run(spark, folder), _out(spark, "partitioned_fact_export"))
+
+
+def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.refresh_dashboard_tables(_run(spark, folder), _out(spark, "refresh_dashboard_tables"))
