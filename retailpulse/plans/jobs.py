@@ -24,7 +24,7 @@ from ..sources.readers import RawTables
 from ..sources.schemas import REQUIRED_TABLES
 from ..sources.writers import write_csv_folder, write_table
 from .analytics import OrderAnalytics
-from .storage import new_run_id
+from .storage import new_run_id, path_exists
 
 log = logging.getLogger("retailpulse.jobs")
 
@@ -143,10 +143,10 @@ def _manifest_path(out_dir: str, name: str) -> str:
 
 def read_manifest(spark: SparkSession, out_dir: str, name: str) -> dict | None:
     """The completion record of one output table, or None when absent or unreadable."""
-    try:
-        rows = spark.read.schema(MANIFEST_SCHEMA).json(_manifest_path(out_dir, name)).collect()
-    except Exception:
+    path = _manifest_path(out_dir, name)
+    if not path_exists(spark, path):
         return None
+    rows = spark.read.schema(MANIFEST_SCHEMA).json(path).collect()
     return rows[0].asDict() if len(rows) == 1 else None
 
 

@@ -9,6 +9,7 @@ live in :mod:`retailpulse.operators`.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -343,3 +344,91 @@ def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_dashboard_tables(_run(spark, folder), _out(spark, "refresh_dashboard_tables"))
+
+
+# -- streaming ----------------------------------------------------------------------------------------
+
+FACT_STREAM_COLUMNS = (
+    "order_id",
+    "customer_id",
+    "customer_unique_id",
+    "order_status",
+    "is_valid_sale",
+    "order_purchase_timestamp",
+    "order_year_month",
+    "order_revenue",
+    "n_items",
+    "customer_city",
+    "customer_state",
+    "lat",
+    "lng",
+)
+
+
+def _stream_dir(spark: SparkSession, name: str, folder: str) -> str:
+    """Sink and checkpoint folder of one streaming job over one source folder.
+
+    Calling the job again over the same folder resumes from its checkpoint.
+    """
+    return f"{_out(spark, name)}/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+
+
+def _static(spark: SparkSession, folder: str):
+    from ..streaming.orders import StaticSide
+
+    return StaticSide.build(read_raw_tables(spark, folder))
+
+
+def streaming_fact_orders(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+    from ..streaming import orders as so
+
+    base = _stream_dir(spark, "streaming_fact_orders", folder)
+    so.stream_fact_orders(so.order_stream(spark, folder, pattern), _static(spark, folder), f"{base}/facts", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/facts").select(*FACT_STREAM_COLUMNS)
+
+
+def streaming_churn_watch(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+    from ..streaming import orders as so
+
+    base = _stream_dir(spark, "streaming_churn_watch", folder)
+    so.stream_churn_watch(so.order_stream(spark, folder, pattern), _static(spark, folder), f"{base}/churn", f"{base}/_checkpoint")
+    return spark.read.parquet(f"{base}/churn")
+
+
+def _sales_state(spark: SparkSession, name: str, folder: str, pattern: str) -> str:
+    from ..streaming import orders as so
+
+    base = _stream_dir(spark, name, folder)
+    so.stream_sales_state(so.order_stream(spark, folder, pattern), _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
+    return f"{base}/state"
+
+
+def streaming_monthly_sales(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+    from ..streaming import orders as so
+
+    return so.monthly_sales_view(spark, _sales_state(spark, "streaming_monthly_sales", folder, pattern))
+
+
+def streaming_kpi_summary(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+    from ..streaming import orders as so
+
+    return so.kpi_view(spark, _sales_state(spark, "streaming_kpi_summary", folder, pattern))
+
+
+def streaming_cohort_retention(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+    from ..streaming import orders as so
+
+    base = _stream_dir(spark, "streaming_cohort_retention", folder)
+    so.stream_cohort_state(so.order_stream(spark, folder, pattern), _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
+    return so.cohort_view(spark, f"{base}/state")
+
+
+def streaming_late_order_audit(
+    spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", files_per_batch: int = 1
+) -> DataFrame:
+    """Late order rows per purchase day, one file of ``folder`` per micro-batch."""
+    from ..streaming import orders as so
+
+    base = _stream_dir(spark, "streaming_late_order_audit", folder)
+    so.stream_late_order_audit(so.order_stream(spark, folder, pattern, files_per_batch), f"{base}/state", f"{base}/_checkpoint")
+    return so.late_order_view(spark, f"{base}/state")
