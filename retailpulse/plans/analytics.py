@@ -29,18 +29,25 @@ class OrderAnalytics:
         tables: RawTables,
         config: AnalyticsConfig = DEFAULT_CONFIG,
         snapshot: dt.datetime | None = None,
+        count_rows: bool = False,
     ) -> None:
         self.spark = spark
         self.tables = tables
         self.config = config
         self.snapshot = snapshot
-        self.clean_observation = Observation("clean_orders")
+        # Rows read and dropped by order cleaning, recorded during the first write of the facts.
+        self.clean_observation = Observation("clean_orders") if count_rows else None
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, root: str, config: AnalyticsConfig = DEFAULT_CONFIG, fmt: str = "parquet"
+        cls,
+        spark: SparkSession,
+        root: str,
+        config: AnalyticsConfig = DEFAULT_CONFIG,
+        fmt: str = "parquet",
+        count_rows: bool = False,
     ) -> "OrderAnalytics":
-        return cls(spark, read_raw_tables(spark, root, fmt), config)
+        return cls(spark, read_raw_tables(spark, root, fmt), config, count_rows=count_rows)
 
     @cached_property
     def clean_orders(self) -> DataFrame:

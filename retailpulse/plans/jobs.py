@@ -107,7 +107,7 @@ def run_order_analytics(run: OrderAnalytics, out_dir: str, fmt: str = "parquet")
         n = write_table(df, f"{out_dir}/{name}", fmt)
         written.append((name, n))
         log.info("wrote %s: %d rows", name, n)
-    cleaned = run.clean_observation.get
+    cleaned = run.clean_observation.get if run.clean_observation is not None else {}
     report = [
         {
             "table_name": name,

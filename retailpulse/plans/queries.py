@@ -327,7 +327,8 @@ def validate_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_order_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    return jobs.run_order_analytics(_run(spark, folder), _out(spark, "run_order_analytics"))
+    run = OrderAnalytics.from_folder(spark, folder, count_rows=True)
+    return jobs.run_order_analytics(run, _out(spark, "run_order_analytics"))
 
 
 def resume_order_analytics(spark: SparkSession, folder: str) -> DataFrame:
@@ -432,3 +433,68 @@ def streaming_late_order_audit(
     base = _stream_dir(spark, "streaming_late_order_audit", folder)
     so.stream_late_order_audit(so.order_stream(spark, folder, pattern, files_per_batch), f"{base}/state", f"{base}/_checkpoint")
     return so.late_order_view(spark, f"{base}/state")
+
+
+# -- incremental maintenance ------------------------------------------------------------------------
+
+REFRESH_CUTOFF = dt.datetime(2018, 6, 1)
+MODEL_CUTOFF = dt.datetime(2018, 4, 1)
+
+
+def incremental_customer_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer table from state stored for orders before the cutoff plus the later orders as a batch."""
+    from .incremental import incremental_customer_refresh as refresh
+    from .storage import new_run_id
+
+    run = _run(spark, folder)
+    root = f"{_out(spark, 'incremental_customer_refresh')}/{new_run_id()}"
+    return refresh(run.fact, root, REFRESH_CUTOFF, run.config).select(
+        "customer_unique_id",
+        "frequency",
+        "monetary",
+        "recency_days",
+        "RFM_score",
+        "RFM_segment",
+        "is_churned",
+        "CLV_historical",
+        "CLV_projected",
+    )
+
+
+def upsert_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact table kept by merging quarterly batches and a re-sent year by order id."""
+    from .incremental import upsert_fact_orders as upsert
+    from .storage import new_run_id
+
+    run = _run(spark, folder)
+    path = f"{_out(spark, 'upsert_fact_orders')}/{new_run_id()}/fact_orders"
+    return upsert(run, path).select(
+        "order_id",
+        "customer_unique_id",
+        "order_status",
+        "is_valid_sale",
+        "order_purchase_timestamp",
+        "order_revenue",
+        "customer_state",
+    )
+
+
+# -- learned models -----------------------------------------------------------------------------------
+
+
+def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.models import rfm_kmeans_segments as kmeans
+
+    return kmeans(_run(spark, folder).customers)
+
+
+def churn_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.models import churn_prediction_model as model
+
+    return model(_run(spark, folder).fact, MODEL_CUTOFF)
+
+
+def clv_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    from ..operators.models import clv_forecast_model as model
+
+    return model(_run(spark, folder).fact, MODEL_CUTOFF)
