@@ -366,61 +366,73 @@ FACT_STREAM_COLUMNS = (
 )
 
 
-def _stream_dir(spark: SparkSession, name: str, folder: str) -> str:
-    """Sink and checkpoint folder of one streaming job over one source folder.
+def _stream_dir(spark: SparkSession, name: str, folder: str, orders_folder: str | None = None) -> str:
+    """Sink and checkpoint folder of one streaming job over one source.
 
-    Calling the job again over the same folder resumes from its checkpoint.
+    Calling the job again over the same source resumes from its checkpoint.
     """
-    return f"{_out(spark, name)}/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+    key = f"{folder}|{orders_folder or folder}"
+    return f"{_out(spark, name)}/{hashlib.sha1(key.encode()).hexdigest()[:12]}"
 
 
 def _static(spark: SparkSession, folder: str):
     from ..streaming.orders import StaticSide
 
-    return StaticSide.build(read_raw_tables(spark, folder))
+    side = ("shop_customers", "order_items", "order_payments", "geolocation")
+    return StaticSide.build(read_raw_tables(spark, folder, tables=side))
 
 
-def streaming_fact_orders(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+def streaming_fact_orders(
+    spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
+) -> DataFrame:
     from ..streaming import orders as so
 
-    base = _stream_dir(spark, "streaming_fact_orders", folder)
-    so.stream_fact_orders(so.order_stream(spark, folder, pattern), _static(spark, folder), f"{base}/facts", f"{base}/_checkpoint")
+    base = _stream_dir(spark, "streaming_fact_orders", folder, orders_folder)
+    so.stream_fact_orders(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/facts", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/facts").select(*FACT_STREAM_COLUMNS)
 
 
-def streaming_churn_watch(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+def streaming_churn_watch(
+    spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
+) -> DataFrame:
     from ..streaming import orders as so
 
-    base = _stream_dir(spark, "streaming_churn_watch", folder)
-    so.stream_churn_watch(so.order_stream(spark, folder, pattern), _static(spark, folder), f"{base}/churn", f"{base}/_checkpoint")
+    base = _stream_dir(spark, "streaming_churn_watch", folder, orders_folder)
+    so.stream_churn_watch(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/churn", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/churn")
 
 
-def _sales_state(spark: SparkSession, name: str, folder: str, pattern: str) -> str:
+def _sales_state(spark: SparkSession, name: str, folder: str, pattern: str, orders_folder: str | None) -> str:
     from ..streaming import orders as so
 
-    base = _stream_dir(spark, name, folder)
-    so.stream_sales_state(so.order_stream(spark, folder, pattern), _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
+    base = _stream_dir(spark, name, folder, orders_folder)
+    so.stream_sales_state(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
     return f"{base}/state"
 
 
-def streaming_monthly_sales(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+def streaming_monthly_sales(
+    spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
+) -> DataFrame:
     from ..streaming import orders as so
 
-    return so.monthly_sales_view(spark, _sales_state(spark, "streaming_monthly_sales", folder, pattern))
+    return so.monthly_sales_view(spark, _sales_state(spark, "streaming_monthly_sales", folder, pattern, orders_folder))
 
 
-def streaming_kpi_summary(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+def streaming_kpi_summary(
+    spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
+) -> DataFrame:
     from ..streaming import orders as so
 
-    return so.kpi_view(spark, _sales_state(spark, "streaming_kpi_summary", folder, pattern))
+    return so.kpi_view(spark, _sales_state(spark, "streaming_kpi_summary", folder, pattern, orders_folder))
 
 
-def streaming_cohort_retention(spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet") -> DataFrame:
+def streaming_cohort_retention(
+    spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
+) -> DataFrame:
     from ..streaming import orders as so
 
-    base = _stream_dir(spark, "streaming_cohort_retention", folder)
-    so.stream_cohort_state(so.order_stream(spark, folder, pattern), _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
+    base = _stream_dir(spark, "streaming_cohort_retention", folder, orders_folder)
+    so.stream_cohort_state(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
     return so.cohort_view(spark, f"{base}/state")
 
 

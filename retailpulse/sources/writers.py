@@ -58,6 +58,8 @@ def write_csv_folder(df: DataFrame, path: str) -> int:
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return int(obs.get.get("rows", 0))
@@ -70,6 +72,8 @@ def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("enforceSchema", False)
         .schema(schema)
         .csv(path)
