@@ -61,26 +61,22 @@ def snapshot_of(sales: DataFrame, snapshot: dt.datetime | None = None) -> Column
     return sales.select(F.max("order_purchase_timestamp")).scalar()
 
 
-def customer_metrics(
-    fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG, snapshot: dt.datetime | None = None
-) -> DataFrame:
-    """First and last purchase, frequency, monetary, home place, recency, tenure, order value.
-
-    The snapshot is the latest valid purchase over all valid rows (rows without
-    a person included) unless one is given, in which case later rows are dropped
-    first. Home place comes from the person's earliest row (then smallest order
-    id, state, city). One partially aggregated shuffle on the person; the single
-    distinct count is planned as a pre-aggregation on (person, order).
+def person_aggregates(fact: DataFrame, snapshot: dt.datetime | None = None) -> DataFrame:
+    """Per person over valid rows: first and last purchase, frequency, monetary and home place.
+
+    Rows without a person form one group of their own (null id), so the
+    latest purchase over *all* valid rows can be read from this table alone.
+    Home place is the earliest row's (then smallest order id, state, city).
+    One partially aggregated shuffle on the person; the single distinct count
+    is planned as a pre-aggregation on (person, order).
     """
-    sales = valid_sales(fact, snapshot)
-    snap = snapshot_of(sales, snapshot)
-    per = (
-        sales.where(F.col(PERSON).isNotNull())
+    return (
+        valid_sales(fact, snapshot)
         .groupBy(PERSON)
         .agg(
             F.min("order_purchase_timestamp").alias("first_purchase_date"),
             F.max("order_purchase_timestamp").alias("last_purchase_date"),
-            F.count_distinct("order_id").alias("frequency"),
+            F.count_distinct("order_id").cast("bigint").alias("frequency"),
             F.sum("order_revenue").cast(MONEY).alias("monetary"),
             F.min(
                 F.struct(
@@ -92,11 +88,23 @@ def customer_metrics(
             ).alias("home"),
         )
     )
-    return per.select(
+
+
+def metrics_from_aggregates(per: DataFrame, snapshot: dt.datetime | None = None) -> DataFrame:
+    """Customer metrics from :func:`person_aggregates`, measured from the snapshot.
+
+    Without a given snapshot, it is the latest purchase in ``per`` (the
+    no-person group included), as a scalar subquery over that small table.
+    """
+    if snapshot is not None:
+        snap = F.lit(snapshot).cast("timestamp_ntz")
+    else:
+        snap = per.select(F.max("last_purchase_date")).scalar()
+    return per.where(F.col(PERSON).isNotNull()).select(
         PERSON,
         "first_purchase_date",
         "last_purchase_date",
-        F.col("frequency").cast("bigint").alias("frequency"),
+        "frequency",
         "monetary",
         F.col("home.state").alias("customer_state"),
         F.col("home.city").alias("customer_city"),
@@ -106,6 +114,18 @@ def customer_metrics(
     )
 
 
+def customer_metrics(
+    fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG, snapshot: dt.datetime | None = None
+) -> DataFrame:
+    """First and last purchase, frequency, monetary, home place, recency, tenure, order value.
+
+    The snapshot is the latest valid purchase over all valid rows (rows without
+    a person included) unless one is given, in which case later rows are
+    dropped first. One row per person with a valid sale.
+    """
+    return metrics_from_aggregates(person_aggregates(fact, snapshot), snapshot)
+
+
 def _raw_order_value() -> Column:
     return F.col("monetary").cast("double") / F.col("frequency").cast("double")
 

@@ -11,6 +11,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
 from ..operators import cohorts as cohort_ops
@@ -30,8 +31,11 @@ class OrderAnalytics:
         config: AnalyticsConfig = DEFAULT_CONFIG,
         snapshot: dt.datetime | None = None,
         count_rows: bool = False,
+        share_fact: bool = False,
     ) -> None:
         self.spark = spark
+        # Store the fact table once when a report reads it more than once.
+        self.share_fact = share_fact
         self.tables = tables
         self.config = config
         self.snapshot = snapshot
@@ -46,8 +50,9 @@ class OrderAnalytics:
         config: AnalyticsConfig = DEFAULT_CONFIG,
         fmt: str = "parquet",
         count_rows: bool = False,
+        share_fact: bool = False,
     ) -> "OrderAnalytics":
-        return cls(spark, read_raw_tables(spark, root, fmt), config, count_rows=count_rows)
+        return cls(spark, read_raw_tables(spark, root, fmt), config, count_rows=count_rows, share_fact=share_fact)
 
     @cached_property
     def clean_orders(self) -> DataFrame:
@@ -67,18 +72,28 @@ class OrderAnalytics:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return order_ops.build_fact_orders(
+        fact = order_ops.build_fact_orders(
             self.clean_orders, self.tables.shop_customers, self.order_revenue, self.zip_centroids, self.config
         )
+        return materialize(fact) if self.share_fact else fact
 
     @cached_property
     def metrics_lazy(self) -> DataFrame:
         return customer_ops.customer_metrics(self.fact, self.config, self.snapshot)
 
+    @cached_property
+    def person_aggregates(self) -> DataFrame:
+        """Per-person aggregates (plus the no-person group), materialised once."""
+        return materialize(customer_ops.person_aggregates(self.fact, self.snapshot))
+
     @cached_property
     def metrics(self) -> DataFrame:
-        """Customer metrics, materialised once for the score passes."""
-        return materialize(self.metrics_lazy)
+        """Customer metrics over the stored aggregates, read by the score passes."""
+        snapshot = self.snapshot
+        if snapshot is None:
+            # The latest valid purchase: one value read from the small stored aggregate.
+            snapshot = self.person_aggregates.select(F.max("last_purchase_date")).first()[0]
+        return customer_ops.metrics_from_aggregates(self.person_aggregates, snapshot)
 
     @cached_property
     def n_persons(self) -> int:
@@ -97,6 +112,15 @@ class OrderAnalytics:
     def cohorts(self) -> DataFrame:
         return cohort_ops.cohort_retention(self.fact)
 
+    def with_fact(self, fact: DataFrame) -> "OrderAnalytics":
+        """The same run continuing from a stored copy of its fact table (e.g. the one just written)."""
+        other = OrderAnalytics(self.spark, self.tables, self.config, self.snapshot)
+        other.__dict__["fact"] = fact
+        return other
+
     def at_snapshot(self, snapshot: dt.datetime) -> "OrderAnalytics":
         """The same tables seen from an earlier snapshot: later orders are ignored."""
-        return OrderAnalytics(self.spark, self.tables, self.config, snapshot)
+        other = OrderAnalytics(self.spark, self.tables, self.config, snapshot)
+        if "fact" in self.__dict__:
+            other.__dict__["fact"] = self.__dict__["fact"]
+        return other

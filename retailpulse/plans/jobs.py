@@ -24,7 +24,7 @@ from ..sources.readers import RawTables
 from ..sources.schemas import REQUIRED_TABLES
 from ..sources.writers import write_csv_folder, write_table
 from .analytics import OrderAnalytics
-from .storage import new_run_id, path_exists
+from .storage import materialize, new_run_id, path_exists
 
 log = logging.getLogger("retailpulse.jobs")
 
@@ -59,9 +59,9 @@ def _counts(spark: SparkSession, rows: list[tuple[str, int]], count_name: str =
 
 def check_inputs(tables: RawTables) -> None:
     """Fail before any work when a required table lacks declared columns."""
-    missing = {
-        name: cols for name, cols in (tables.missing_columns or {}).items() if cols and name in REQUIRED_TABLES
-    }
+    for name in REQUIRED_TABLES:
+        getattr(tables, name)
+    missing = {name: cols for name, cols in tables.missing_columns.items() if cols and name in REQUIRED_TABLES}
     if missing:
         raise InputCheckError("required inputs lack declared columns: " + json.dumps(missing, sort_keys=True))
 
@@ -77,8 +77,17 @@ def report_tables(run: OrderAnalytics) -> dict[str, DataFrame]:
     }
 
 
+def _downstream(run: OrderAnalytics, fact_path: str, fmt: str) -> dict[str, DataFrame]:
+    """Report tables after the facts, built from the fact table as written."""
+    stored = run.with_fact(run.spark.read.format(fmt).load(fact_path))
+    tables = report_tables(stored)
+    tables.pop("fact_orders")
+    return tables
+
+
 def dashboard_tables(run: OrderAnalytics) -> dict[str, DataFrame]:
     """The ten tables behind the dashboard visuals."""
+    run = run if "fact" in run.__dict__ else run.with_fact(materialize(run.fact))
     geo = sales_ops.geo_sales(run.fact, run.customers)
     c = run.customers
     return {
@@ -102,8 +111,9 @@ def run_order_analytics(run: OrderAnalytics, out_dir: str, fmt: str = "parquet")
     and rows written per table are logged and written to ``_run_report``.
     """
     check_inputs(run.tables)
-    written = []
-    for name, df in report_tables(run).items():
+    fact_path = f"{out_dir}/fact_orders"
+    written = [("fact_orders", write_table(run.fact, fact_path, fmt))]
+    for name, df in _downstream(run, fact_path, fmt).items():
         n = write_table(df, f"{out_dir}/{name}", fmt)
         written.append((name, n))
         log.info("wrote %s: %d rows", name, n)
@@ -172,10 +182,14 @@ def resume_order_analytics(
     fp = input_fingerprint(run)
     run_id = new_run_id()
     out = []
-    tables = report_tables(run)
-    for i, (name, df) in enumerate(tables.items()):
+    fact_path = f"{out_dir}/fact_orders"
+    for i, name in enumerate(REPORT_TABLES):
         if stop_after is not None and i >= stop_after:
             raise RuntimeError(f"stopped before {name}")
+        if name == "fact_orders":
+            df = run.fact
+        else:
+            df = _downstream(run, fact_path, fmt)[name]
         m = read_manifest(spark, out_dir, name)
         if m and m["status"] == "complete" and m["fingerprint"] == fp:
             out.append((name, int(m["row_count"])))

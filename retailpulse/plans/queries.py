@@ -27,8 +27,13 @@ from .storage import materialize, output_root
 BACKTEST_SNAPSHOT = dt.datetime(2018, 1, 1)
 
 
-def _run(spark: SparkSession, folder: str) -> OrderAnalytics:
-    return OrderAnalytics.from_folder(spark, folder)
+def _run(spark: SparkSession, folder: str, share_fact: bool = False) -> OrderAnalytics:
+    return OrderAnalytics.from_folder(spark, folder, share_fact=share_fact)
+
+
+def _shared(spark: SparkSession, folder: str) -> OrderAnalytics:
+    """A run for reports reading the fact table twice (directly and through the customer table)."""
+    return _run(spark, folder, share_fact=True)
 
 
 # -- inputs and order grain ---------------------------------------------------------------
@@ -124,7 +129,7 @@ def rfm_at_snapshot(spark: SparkSession, folder: str, snapshot: dt.datetime = BA
 
 def segment_migration(spark: SparkSession, folder: str, snapshot: dt.datetime = BACKTEST_SNAPSHOT) -> DataFrame:
     """Persons per (segment at an earlier snapshot, segment now); absent earlier means ``new``."""
-    run = _run(spark, folder)
+    run = _shared(spark, folder)
     before = run.at_snapshot(snapshot).customers.select(
         "customer_unique_id", F.col("RFM_segment").alias("segment_before")
     )
@@ -176,22 +181,22 @@ def churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_sales(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _shared(spark, folder)
     return sales_ops.geo_sales(run.fact, run.customers)
 
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _shared(spark, folder)
     return sales_ops.top_states(sales_ops.geo_sales(run.fact, run.customers), 10)
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _shared(spark, folder)
     return sales_ops.kpi_summary(run.fact, run.customers, run.config)
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
-    run = _run(spark, folder)
+    run = _shared(spark, folder)
     return sales_ops.kpi_cards(run.fact, run.customers, run.config)
 
 

@@ -31,14 +31,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and return a DataFrame reading it.
+    """Write ``df`` as a Parquet table in the checkpoint folder and return a DataFrame reading it.
 
     Used before a result is read by several passes (exact rank cuts, model
     training), so that each pass reads the stored rows instead of recomputing
-    the joins, and a lost executor recomputes nothing upstream.
+    the joins, and a lost executor recomputes nothing upstream. One write job
+    computes the input once; later passes read only the columns they need.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/retailpulse-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_root(spark: SparkSession) -> str:

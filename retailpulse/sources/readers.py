@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,25 +12,39 @@ class MissingInputError(FileNotFoundError):
     """A required raw table does not exist at its source path."""
 
 
-@dataclass
 class RawTables:
-    """The raw exports, each bound to its declared schema."""
+    """The raw exports, each bound to its declared schema and read on first use.
+
+    Construction checks that every required table exists (failing with
+    :class:`MissingInputError` naming them); a table's files and footer are
+    only read when a job first touches it.
+    """
+
+    def __init__(self, frames: dict[str, DataFrame | None] | None = None, loader=None, names=ALL_TABLES, **given):
+        self._frames = dict(frames or {})
+        self._frames.update(given)
+        self._loader = loader
+        self._names = tuple(names)
+        self.missing_columns: dict[str, list[str]] = {}
+
+    def _get(self, name: str) -> DataFrame | None:
+        if name not in self._frames:
+            self._frames[name] = self._loader(name) if self._loader else None
+        return self._frames[name]
 
-    shop_orders: DataFrame
-    shop_customers: DataFrame
-    order_items: DataFrame
-    order_payments: DataFrame
-    geolocation: DataFrame
-    products: DataFrame | None = None
-    category_translation: DataFrame | None = None
-    missing_columns: dict | None = None
+    def __getattr__(self, name: str):
+        if name in ALL_TABLES:
+            return self._get(name)
+        raise AttributeError(name)
 
     def present(self) -> dict[str, DataFrame]:
-        return {
-            f.name: getattr(self, f.name)
-            for f in fields(self)
-            if f.name in ALL_TABLES and getattr(self, f.name) is not None
-        }
+        """Every table that exists, read now."""
+        out = {}
+        for name in self._names:
+            df = self._get(name)
+            if df is not None:
+                out[name] = df
+        return out
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -71,6 +82,13 @@ def _read_one(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     return reader.format(fmt).load(path)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.globStatus(hpath))
+
+
 def read_raw_tables(
     spark: SparkSession,
     root: str,
@@ -78,36 +96,28 @@ def read_raw_tables(
     paths: dict[str, str] | None = None,
     tables: tuple[str, ...] = ALL_TABLES,
 ) -> RawTables:
-    """Read the raw tables from ``root`` (or explicit ``paths``).
+    """The raw tables under ``root`` (or at explicit ``paths``), read on first use.
 
     A required table that does not exist raises :class:`MissingInputError`
     naming it before any job starts; a missing optional table is ``None``.
     """
     paths = dict(paths or {})
-    frames: dict[str, DataFrame | None] = {}
-    missing_columns: dict[str, list[str]] = {}
-    absent_required = []
-    for name in tables:
-        path = paths.get(name) or table_path(root, name, fmt)
-        try:
-            raw = _read_one(spark, path, fmt)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc).lower():
-                raise
-            if name in REQUIRED_TABLES:
-                absent_required.append(f"{name} ({path})")
-            frames[name] = None
-            continue
-        frames[name], missing_columns[name] = bind_schema(raw, name)
-    if absent_required:
-        raise MissingInputError("required input table not found: " + ", ".join(absent_required))
-    for name in REQUIRED_TABLES:
-        frames.setdefault(name, None)
-    return RawTables(
-        **{k: frames.get(k) for k in REQUIRED_TABLES},
-        **{k: frames.get(k) for k in OPTIONAL_TABLES},
-        missing_columns=missing_columns,
-    )
+    where = {name: paths.get(name) or table_path(root, name, fmt) for name in tables}
+    absent = {name for name, path in where.items() if not _exists(spark, path)}
+    missing_required = [f"{n} ({where[n]})" for n in tables if n in absent and n in REQUIRED_TABLES]
+    if missing_required:
+        raise MissingInputError("required input table not found: " + ", ".join(missing_required))
+    result = RawTables(names=tables)
+
+    def load(name: str) -> DataFrame | None:
+        if name not in where or name in absent:
+            return None
+        df, missing = bind_schema(_read_one(spark, where[name], fmt), name)
+        result.missing_columns[name] = missing
+        return df
+
+    result._loader = load
+    return result
 
 
 def load_inputs_report(spark: SparkSession, tables: RawTables) -> DataFrame:
@@ -118,7 +128,7 @@ def load_inputs_report(spark: SparkSession, tables: RawTables) -> DataFrame:
     """
     parts = []
     for name, df in tables.present().items():
-        missing = ",".join((tables.missing_columns or {}).get(name, []))
+        missing = ",".join(tables.missing_columns.get(name, []))
         parts.append(
             df.agg(F.count(F.lit(1)).alias("rows_read")).select(
                 F.lit(name).alias("table_name"),
