@@ -85,9 +85,14 @@ def _downstream(run: OrderAnalytics, fact_path: str, fmt: str) -> dict[str, Data
     return tables
 
 
+def _shared(run: OrderAnalytics) -> OrderAnalytics:
+    """The run with its fact table stored once, for jobs that build several tables from it."""
+    return run if "fact" in run.__dict__ else run.with_fact(materialize(run.fact))
+
+
 def dashboard_tables(run: OrderAnalytics) -> dict[str, DataFrame]:
     """The ten tables behind the dashboard visuals."""
-    run = run if "fact" in run.__dict__ else run.with_fact(materialize(run.fact))
+    run = _shared(run)
     geo = sales_ops.geo_sales(run.fact, run.customers)
     c = run.customers
     return {
@@ -183,13 +188,15 @@ def resume_order_analytics(
     run_id = new_run_id()
     out = []
     fact_path = f"{out_dir}/fact_orders"
+    downstream = None
     for i, name in enumerate(REPORT_TABLES):
         if stop_after is not None and i >= stop_after:
             raise RuntimeError(f"stopped before {name}")
         if name == "fact_orders":
             df = run.fact
         else:
-            df = _downstream(run, fact_path, fmt)[name]
+            downstream = downstream or _downstream(run, fact_path, fmt)
+            df = downstream[name]
         m = read_manifest(spark, out_dir, name)
         if m and m["status"] == "complete" and m["fingerprint"] == fp:
             out.append((name, int(m["row_count"])))
@@ -214,7 +221,7 @@ def read_complete_table(spark: SparkSession, out_dir: str, name: str, fmt: str =
 
 def export_tables(run: OrderAnalytics, out_dir: str) -> DataFrame:
     """Write the five report tables as header-led CSV folders; returns rows written per table."""
-    rows = [(name, write_csv_folder(df, f"{out_dir}/{name}")) for name, df in report_tables(run).items()]
+    rows = [(name, write_csv_folder(df, f"{out_dir}/{name}")) for name, df in report_tables(_shared(run)).items()]
     return _counts(run.spark, rows, "rows_written")
 
 
