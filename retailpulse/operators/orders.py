@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
@@ -35,12 +35,10 @@ FACT_COLUMNS = (
 )
 
 
-def clean_orders(orders: DataFrame, observation: Observation | None = None) -> DataFrame:
+def clean_orders(orders: DataFrame) -> DataFrame:
     """Parse the five order time texts; drop orders whose purchase time does not count.
 
-    Ids and status pass through unchanged; repeated rows stay repeated. When an
-    ``Observation`` is given, it records ``rows_read`` and ``rows_dropped`` during
-    whatever action consumes the result, with no extra scan.
+    Ids and status pass through unchanged; repeated rows stay repeated.
     """
     parsed = orders.select(
         "order_id",
@@ -48,15 +46,17 @@ def clean_orders(orders: DataFrame, observation: Observation | None = None) -> D
         "order_status",
         *[parse_timestamp(c).alias(c) for c in ORDER_TIME_COLUMNS],
     )
-    if observation is not None:
-        parsed = parsed.observe(
-            observation,
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(F.col("order_purchase_timestamp").isNull()).alias("rows_dropped"),
-        )
     return parsed.where(F.col("order_purchase_timestamp").isNotNull())
 
 
+def cleaning_counts(orders: DataFrame) -> DataFrame:
+    """One row: order rows read and rows dropped by :func:`clean_orders` (one column scanned)."""
+    return orders.agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows_read"),
+        F.count_if(parse_timestamp("order_purchase_timestamp").isNull()).cast("bigint").alias("rows_dropped"),
+    )
+
+
 def zip_centroids(geolocation: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """One median point per padded zip prefix; latitude and longitude independently.
 
@@ -172,10 +172,10 @@ def build_fact_orders(
     )
 
 
-def fact_orders_from_raw(tables, config: AnalyticsConfig = DEFAULT_CONFIG, observation: Observation | None = None) -> DataFrame:
+def fact_orders_from_raw(tables, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """The order fact table straight from the raw tables."""
     return build_fact_orders(
-        clean_orders(tables.shop_orders, observation),
+        clean_orders(tables.shop_orders),
         tables.shop_customers,
         order_revenue(tables.order_items, tables.order_payments),
         zip_centroids(tables.geolocation, config),

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
@@ -30,7 +30,6 @@ class OrderAnalytics:
         tables: RawTables,
         config: AnalyticsConfig = DEFAULT_CONFIG,
         snapshot: dt.datetime | None = None,
-        count_rows: bool = False,
         share_fact: bool = False,
     ) -> None:
         self.spark = spark
@@ -39,8 +38,6 @@ class OrderAnalytics:
         self.tables = tables
         self.config = config
         self.snapshot = snapshot
-        # Rows read and dropped by order cleaning, recorded during the first write of the facts.
-        self.clean_observation = Observation("clean_orders") if count_rows else None
 
     @classmethod
     def from_folder(
@@ -49,14 +46,13 @@ class OrderAnalytics:
         root: str,
         config: AnalyticsConfig = DEFAULT_CONFIG,
         fmt: str = "parquet",
-        count_rows: bool = False,
         share_fact: bool = False,
     ) -> "OrderAnalytics":
-        return cls(spark, read_raw_tables(spark, root, fmt), config, count_rows=count_rows, share_fact=share_fact)
+        return cls(spark, read_raw_tables(spark, root, fmt), config, share_fact=share_fact)
 
     @cached_property
     def clean_orders(self) -> DataFrame:
-        return order_ops.clean_orders(self.tables.shop_orders, self.clean_observation)
+        return order_ops.clean_orders(self.tables.shop_orders)
 
     @cached_property
     def zip_centroids(self) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import cohorts as cohort_ops
+from ..operators import orders as order_ops
 from ..operators import quality as quality_ops
 from ..operators import sales as sales_ops
 from ..sources.readers import RawTables
@@ -122,7 +123,7 @@ def run_order_analytics(run: OrderAnalytics, out_dir: str, fmt: str = "parquet")
         n = write_table(df, f"{out_dir}/{name}", fmt)
         written.append((name, n))
         log.info("wrote %s: %d rows", name, n)
-    cleaned = run.clean_observation.get if run.clean_observation is not None else {}
+    cleaned = order_ops.cleaning_counts(run.tables.shop_orders).first().asDict()
     report = [
         {
             "table_name": name,
@@ -254,12 +255,8 @@ def dedupe_raw_tables(tables: RawTables, out_dir: str) -> DataFrame:
     """Write each raw table without exact repeated rows; report rows read, kept and removed."""
     out = []
     for name, df in tables.present().items():
-        from pyspark.sql import Observation
-
-        read_obs = Observation(f"read:{name}")
-        counted = df.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-        kept = write_table(counted.distinct(), f"{out_dir}/{name}")
-        n = int(read_obs.get.get("rows", 0))
+        kept = write_table(df.distinct(), f"{out_dir}/{name}")
+        n = df.count()
         out.append((name, n, kept, n - kept))
     schema = "table_name string, n_rows long, n_distinct_rows long, n_removed long"
     return tables.shop_orders.sparkSession.createDataFrame(out, schema)

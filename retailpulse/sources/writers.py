@@ -1,24 +1,19 @@
 """Writing report tables: Parquet tables, header-led CSV folders, month-partitioned tables.
 
-Writes count their rows with ``DataFrame.observe`` during the write itself,
-so no second scan is needed to report rows written. Replacing earlier output
-uses Spark's own overwrite of the named table folder.
+Rows written are counted from the table as stored (for Parquet a count over
+the written files' metadata), so the number reported is what a reader sees.
+Replacing earlier output uses Spark's own overwrite of the named table folder.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
-    obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 def write_table(
     df: DataFrame,
     path: str,
@@ -27,14 +22,13 @@ def write_table(
     dynamic_partitions: bool = False,
 ) -> int:
     """Write ``df`` to ``path`` replacing earlier output; returns rows written."""
-    counted, obs = _observed(df, f"write:{path}")
-    writer = counted.write.mode("overwrite").format(fmt)
+    writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.save(path)
-    return int(obs.get.get("rows", 0))
+    return df.sparkSession.read.format(fmt).load(path).count()
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -50,9 +44,9 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv_folder(df: DataFrame, path: str) -> int:
     """A header-led CSV folder: ``yyyy-MM-dd HH:mm:ss`` times, ``true``/``false``, empty nulls."""
-    counted, obs = _observed(csv_ready(df), f"csv:{path}")
+    ready = csv_ready(df)
     (
-        counted.write.mode("overwrite")
+        ready.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
@@ -62,7 +56,7 @@ def write_csv_folder(df: DataFrame, path: str) -> int:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return int(obs.get.get("rows", 0))
+    return read_csv_folder(df.sparkSession, path, ready.schema).count()
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
