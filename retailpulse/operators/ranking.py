@@ -208,8 +208,66 @@ class RankCutFinder:
                 self.max_task_rows *= 2
         return self._select(targets)
 
+    def _common_key_type(self, metrics: list[str]) -> T.DataType | None:
+        """One exact, order-preserving type for all metrics (integers and decimals), if any."""
+        scales = []
+        for m in metrics:
+            t = self.types[m]
+            if isinstance(t, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+                scales.append(0)
+            elif isinstance(t, T.DecimalType) and t.precision - t.scale <= 20:
+                scales.append(t.scale)
+            else:
+                return None
+        return T.DecimalType(38, max(scales)) if max(scales) <= 18 else None
+
     def _select(self, targets: list[_Target]) -> dict[str, dict[int, tuple]]:
-        """Locate each cut row with row_number inside its (small) range only."""
+        """Locate each cut row with row_number inside its (small) range only.
+
+        When every metric converts exactly to one decimal type, the metrics
+        are stacked and ranked in a single window (one shuffle); otherwise each
+        metric is ranked on its own.
+        """
+        metrics = sorted({t.metric for t in targets})
+        common = self._common_key_type(metrics)
+        if common is None or len(metrics) == 1:
+            return self._select_each(targets)
+        groups = {m: sorted({(t.lo, t.hi) for t in targets if t.metric == m}, key=str) for m in metrics}
+        rows = []
+        for mi, m in enumerate(metrics):
+            tag = F.lit(None).cast("int")
+            for gi, (lo, hi) in enumerate(groups[m]):
+                tag = F.when(self._inside(m, lo, hi), F.lit(gi)).otherwise(tag)
+            rows.append(F.struct(F.lit(mi).alias("mi"), tag.alias("grp"), F.col(m).cast(common).alias("v")))
+        wanted = [
+            (metrics.index(t.metric), groups[t.metric].index((t.lo, t.hi)), t.rank - t.base) for t in targets
+        ]
+        stacked = (
+            self.df.select(F.col(self.id_col).alias("_id"), F.explode(F.array(*rows)).alias("s"))
+            .select("s.mi", "s.grp", "s.v", "_id")
+            .where(F.col("grp").isNotNull())
+        )
+        w = Window.partitionBy("mi", "grp").orderBy("v", "_id")
+        picked = (
+            stacked.withColumn("pos", F.row_number().over(w))
+            .where(
+                _any_of([(F.col("mi") == a) & (F.col("grp") == g) & (F.col("pos") == p) for a, g, p in sorted(set(wanted))])
+            )
+            .select("mi", "grp", "pos", F.col("v").cast("string").alias("v"), F.col("_id").cast("string").alias("id"))
+            .collect()
+        )
+        found = {(r["mi"], r["grp"], r["pos"]): (r["v"], r["id"]) for r in picked}
+        out: dict[str, dict[int, tuple]] = {}
+        for t, key in zip(targets, wanted):
+            v, i = found[key]
+            out.setdefault(t.metric, {})[t.rank] = (
+                _exact(v, self.types[t.metric]),
+                _from_text(i, self.types[self.id_col]),
+            )
+        return out
+
+    def _select_each(self, targets: list[_Target]) -> dict[str, dict[int, tuple]]:
+        """Locate each cut row with one window per metric."""
         parts = []
         for metric in sorted({t.metric for t in targets}):
             mts = [t for t in targets if t.metric == metric]
@@ -246,6 +304,16 @@ class RankCutFinder:
         return out
 
 
+def _exact(text: str, dtype: T.DataType):
+    """A metric value read back from its common decimal text, in the metric's own type."""
+    from decimal import Decimal
+
+    d = Decimal(text)
+    if isinstance(dtype, T.DecimalType):
+        return d.quantize(Decimal(1).scaleb(-dtype.scale))
+    return int(d)
+
+
 def _any_of(conds: list[Column]) -> Column:
     out = F.lit(False)
     for c in conds:

@@ -82,18 +82,22 @@ class OrderAnalytics:
         """Per-person aggregates (plus the no-person group), materialised once."""
         return materialize(customer_ops.person_aggregates(self.fact, self.snapshot))
 
+    @cached_property
+    def _person_stats(self):
+        """Persons with a valid sale and the latest valid purchase, in one pass over the aggregate."""
+        return self.person_aggregates.agg(
+            F.count("customer_unique_id").alias("n"), F.max("last_purchase_date").alias("latest")
+        ).first()
+
     @cached_property
     def metrics(self) -> DataFrame:
         """Customer metrics over the stored aggregates, read by the score passes."""
-        snapshot = self.snapshot
-        if snapshot is None:
-            # The latest valid purchase: one value read from the small stored aggregate.
-            snapshot = self.person_aggregates.select(F.max("last_purchase_date")).first()[0]
+        snapshot = self.snapshot if self.snapshot is not None else self._person_stats["latest"]
         return customer_ops.metrics_from_aggregates(self.person_aggregates, snapshot)
 
     @cached_property
     def n_persons(self) -> int:
-        return self.metrics.count()
+        return int(self._person_stats["n"])
 
     @cached_property
     def customers(self) -> DataFrame:

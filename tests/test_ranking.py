@@ -61,3 +61,13 @@ def test_approximate_buckets_stay_near_cuts(spark):
         prev = got[ident]
         if got[ident] != exact[ident]:
             assert min(abs(r - c) for c in cuts) <= 0.01 * len(vals)
+
+
+def test_several_metrics_ranked_together(spark):
+    rnd = random.Random(5)
+    rows = [(f"{rnd.getrandbits(40):010x}", rnd.randrange(4), rnd.randrange(3), Decimal(rnd.randrange(30)) / 2) for _ in range(900)]
+    df = spark.createDataFrame(rows, "id string, a int, b bigint, c decimal(18,2)")
+    out = exact_rank_buckets(df, "id", {"ba": "a", "bb": "b", "bc": "c"}, 5, max_task_rows=40).collect()
+    for col, idx in (("ba", 1), ("bb", 2), ("bc", 3)):
+        want = brute([(r[0], r[idx]) for r in rows], 5)
+        assert {r.id: r[col] for r in out} == want, col
