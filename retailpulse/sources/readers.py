@@ -78,7 +78,13 @@ def _read_one(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     reader = spark.read
     if fmt == "csv":
         # Text as exported: every column read as a string, bound by header name.
-        reader = reader.option("header", True).option("escape", '"').option("inferSchema", False)
+        reader = (
+            reader.option("header", True)
+            .option("escape", '"')
+            .option("inferSchema", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     return reader.format(fmt).load(path)
 
 

@@ -31,11 +31,16 @@ def write_table(
     return df.sparkSession.read.format(fmt).load(path).count()
 
 
+# Report columns holding money as doubles; exported with two decimals like the decimal ones.
+MONEY_DOUBLE_COLUMNS = ("avg_order_value", "CLV_historical", "CLV_projected")
+
+
 def csv_ready(df: DataFrame) -> DataFrame:
-    """Money doubles as two-decimal text; decimals, booleans and timestamps as Spark writes them."""
+    """Money (decimals and the money doubles) as two-decimal numbers; other columns as they are."""
     cols = []
     for f in df.schema.fields:
-        if isinstance(f.dataType, T.DecimalType):
+        money_double = isinstance(f.dataType, T.DoubleType) and f.name in MONEY_DOUBLE_COLUMNS
+        if isinstance(f.dataType, T.DecimalType) or money_double:
             cols.append(F.col(f.name).cast("decimal(18,2)").alias(f.name))
         else:
             cols.append(F.col(f.name))
@@ -56,7 +61,7 @@ def write_csv_folder(df: DataFrame, path: str) -> int:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return read_csv_folder(df.sparkSession, path, ready.schema).count()
+    return read_csv_folder(df.sparkSession, path, df.schema).count()
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

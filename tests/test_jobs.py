@@ -113,3 +113,30 @@ def test_order_quarantine_counts_each_rule(spark, scratch):
     assert clean.count() == clean.distinct().count()
     counts = {r.reason: r.n_rows for r in spark.read.parquet(f"{scratch}/shop_orders/reason_counts").collect()}
     assert counts == dict(by_reason)
+
+
+def test_raw_tables_read_from_csv(spark, scratch):
+    src = data_dir("odd")
+    for t in ALL_TABLES:
+        (
+            spark.read.parquet(f"{src}/{t}.parquet")
+            .write.option("header", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .csv(f"{scratch}/{t}.csv")
+        )
+    from_csv = OrderAnalytics(spark, read_raw_tables(spark, scratch, fmt="csv")).fact
+    from_parquet = OrderAnalytics.from_folder(spark, src).fact
+    assert _rows(from_csv) == _rows(from_parquet)
+
+
+def test_csv_export_writes_money_with_two_decimals(spark, scratch):
+    run = OrderAnalytics.from_folder(spark, data_dir("sf0.001"))
+    jobs.export_tables(run, scratch)
+    line = open(sorted(glob.glob(f"{scratch}/dim_customers_rfm/part-*.csv"))[0]).readlines()[1].strip().split(",")
+    header = open(sorted(glob.glob(f"{scratch}/dim_customers_rfm/part-*.csv"))[0]).readline().strip().split(",")
+    row = dict(zip(header, line))
+    for col in ("monetary", "avg_order_value", "CLV_historical", "CLV_projected"):
+        assert len(row[col].split(".")[1]) == 2, (col, row[col])
+    assert row["first_purchase_date"][10] == " " and len(row["first_purchase_date"]) == 19
+    assert row["is_churned"] in ("true", "false")
