@@ -45,22 +45,27 @@ def load_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows with the five time texts parsed; rows without a readable purchase time dropped."""
     return _run(spark, folder).clean_orders
 
 
 def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """One median point (latitude, longitude) per zero-padded zip prefix."""
     return _run(spark, folder).zip_centroids
 
 
 def order_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per order: the paid total when above zero, else price plus freight of its lines."""
     return _run(spark, folder).order_revenue
 
 
 def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The order fact table: each clean order with account, person, place, revenue, items and validity."""
     return _run(spark, folder).fact
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, paid against billed totals and the kind of difference between them."""
     return sales_ops.revenue_reconciliation(_run(spark, folder).revenue_components)
 
 
@@ -68,10 +73,12 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person with a valid sale: purchases, frequency, monetary, home place, recency, tenure, order value."""
     return _run(spark, folder).metrics_lazy
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact equal-count 1-5 recency, frequency and monetary scores over all persons, and their code."""
     run = _run(spark, folder)
     return customer_ops.rfm_scores(run.metrics, run.config, run.n_persons).select(
         "customer_unique_id", "recency_days", "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_score"
@@ -79,6 +86,7 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """RFM scores from cut points estimated on a bounded sample, for very large person tables."""
     run = _run(spark, folder)
     return customer_ops.approx_rfm_scores(run.metrics, run.config, run.n_persons).select(
         "customer_unique_id", "R_score", "F_score", "M_score"
@@ -86,12 +94,14 @@ def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's segment label from their three scores."""
     return _run(spark, folder).customers.select(
         "customer_unique_id", "R_score", "F_score", "M_score", "RFM_segment"
     )
 
 
 def churn_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons whose last valid purchase lies more than the churn window before the snapshot."""
     run = _run(spark, folder)
     return customer_ops.churn_flags(run.metrics_lazy, run.config).select(
         "customer_unique_id", "last_purchase_date", "recency_days", "is_churned"
@@ -99,6 +109,7 @@ def churn_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_clv(spark: SparkSession, folder: str) -> DataFrame:
+    """Historical and projected two-year lifetime value per person."""
     run = _run(spark, folder)
     flagged = customer_ops.churn_flags(run.metrics_lazy, run.config)
     return customer_ops.customer_clv(flagged, run.config).select(
@@ -107,6 +118,7 @@ def customer_clv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customers_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer table: metrics, scores, segment, churn flag and lifetime values."""
     return _run(spark, folder).customers
 
 
@@ -142,11 +154,13 @@ def segment_migration(spark: SparkSession, folder: str, snapshot: dt.datetime =
 
 
 def person_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per person: accounts, clean orders placed through them and regions spanned."""
     run = _run(spark, folder)
     return quality_ops.person_accounts(run.tables.shop_customers, run.clean_orders)
 
 
 def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's valid orders in sequence with whole days since the previous one."""
     return customer_ops.repeat_purchase_intervals(_run(spark, folder).fact)
 
 
@@ -154,26 +168,32 @@ def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention per first-purchase cohort: buyers per month offset, size and rate."""
     return _run(spark, folder).cohorts
 
 
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention pivoted to one row per cohort and one column per month offset."""
     return cohort_ops.cohort_matrix(_run(spark, folder).cohorts, 25)
 
 
 def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month offset: active persons over the size of cohorts old enough to reach it."""
     return cohort_ops.retention_curve(_run(spark, folder).cohorts)
 
 
 def cumulative_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each cohort that bought again within k months."""
     return cohort_ops.cumulative_retention(_run(spark, folder).fact)
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month: buying persons, split into first-time and returning."""
     return cohort_ops.monthly_active_customers(_run(spark, folder).fact)
 
 
 def churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Churned share of each first-purchase cohort."""
     return cohort_ops.churn_by_cohort(_run(spark, folder).customers)
 
 
@@ -181,50 +201,61 @@ def churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geo_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: sales, orders, persons, median point, order value and churn, largest first."""
     run = _shared(spark, folder)
     return sales_ops.geo_sales(run.fact, run.customers)
 
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten regions with the highest sales."""
     run = _shared(spark, folder)
     return sales_ops.top_states(sales_ops.geo_sales(run.fact, run.customers), 10)
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight headline metrics as (metric, value) rows."""
     run = _shared(spark, folder)
     return sales_ops.kpi_summary(run.fact, run.customers, run.config)
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
+    """The KPI-card values as one wide row."""
     run = _shared(spark, folder)
     return sales_ops.kpi_cards(run.fact, run.customers, run.config)
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase month: sales, orders, persons and average order value."""
     return sales_ops.monthly_sales(_run(spark, folder).fact)
 
 
 def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change and running total of monthly sales."""
     return sales_ops.monthly_sales_growth(sales_ops.monthly_sales(_run(spark, folder).fact))
 
 
 def state_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, orders and persons per region and month."""
     return sales_ops.state_monthly_sales(_run(spark, folder).fact)
 
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales subtotals per region and month, per region, and overall, in one table."""
     return sales_ops.sales_rollup(_run(spark, folder).fact)
 
 
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue per order status as written, valid or not."""
     return sales_ops.order_status_funnel(_run(spark, folder).fact)
 
 
 def state_city_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per region and normalised city name."""
     return sales_ops.state_city_sales(_run(spark, folder).fact)
 
 
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid sales by product category (English name when translated)."""
     run = _run(spark, folder)
     t = run.tables
     return sales_ops.category_sales(run.fact, t.order_items, t.products, t.category_translation)
@@ -234,30 +265,37 @@ def category_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons per segment, largest first."""
     return sales_ops.segment_counts(_run(spark, folder).customers)
 
 
 def churn_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Churned, active and total persons with the unrounded churn rate."""
     return sales_ops.churn_check(_run(spark, folder).customers)
 
 
 def recency_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Person counts per (recency days, frequency) pair."""
     return sales_ops.recency_frequency(_run(spark, folder).customers)
 
 
 def segment_clv(spark: SparkSession, folder: str) -> DataFrame:
+    """Per segment: persons, CLV totals and means, and share of historical CLV."""
     return sales_ops.segment_clv(_run(spark, folder).customers)
 
 
 def rfm_score_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons per occurring score triple with its segment."""
     return sales_ops.rfm_score_matrix(_run(spark, folder).customers)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten persons with the highest historical lifetime value."""
     return sales_ops.top_customers(_run(spark, folder).customers, 10, "CLV_historical")
 
 
 def clv_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten exact equal-count groups by historical CLV with size, range, total and share."""
     run = _run(spark, folder)
     return sales_ops.clv_deciles(materialize(run.customers), run.n_persons, run.config.rank_selection_rows)
 
@@ -266,14 +304,17 @@ def clv_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buying persons per month from a sketch (exact for small months)."""
     return approx_ops.approx_distinct_customers_monthly(_run(spark, folder).fact)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: approximate median, 90th and 99th percentile of order revenue."""
     return approx_ops.approx_order_value_quantiles(_run(spark, folder).fact)
 
 
 def approx_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """Median point per zip: exact for small zips, from a quantile summary for large ones."""
     run = _run(spark, folder)
     return approx_ops.approx_zip_centroids(run.tables.geolocation, run.config)
 
@@ -282,20 +323,24 @@ def approx_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zip_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per region: accounts whose zip has a known point, and the coverage share."""
     run = _run(spark, folder)
     return quality_ops.zip_coverage(run.tables.shop_customers, run.zip_centroids)
 
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Unmatched rows and keys for each link between the raw tables."""
     run = _run(spark, folder)
     return quality_ops.referential_integrity(run.tables, run.zip_centroids)
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table and column: rows, nulls, distinct values and unreadable time or money texts."""
     return quality_ops.column_profile(read_raw_tables(spark, folder).present())
 
 
 def _out(spark: SparkSession, name: str) -> str:
+    """Output folder of a writing job run without an explicit location."""
     return f"{output_root(spark)}/{name}"
 
 
@@ -305,24 +350,28 @@ def dedupe_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order rows breaking a rule (bad purchase time, unknown status or account, repeats), one row per rule; writes quarantine, clean rows and counts per rule."""
     t = read_raw_tables(spark, folder)
     q = quality_ops.validate_orders(t.shop_orders, t.shop_customers)
     return jobs.write_quarantine(q, _out(spark, "validate"), "shop_orders")
 
 
 def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Account rows with missing or malformed place data, conflicting copies or repeats; writes quarantine and clean rows."""
     t = read_raw_tables(spark, folder)
     q = quality_ops.validate_customers(t.shop_customers)
     return jobs.write_quarantine(q, _out(spark, "validate"), "shop_customers")
 
 
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with unreadable or negative money, unknown orders or repeats; writes quarantine and clean rows."""
     t = read_raw_tables(spark, folder)
     q = quality_ops.validate_order_lines(t.order_items, t.shop_orders)
     return jobs.write_quarantine(q, _out(spark, "validate"), "order_items")
 
 
 def validate_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments with unreadable or non-positive values, unknown types or orders, or repeats; writes quarantine and clean rows."""
     t = read_raw_tables(spark, folder)
     q = quality_ops.validate_payments(t.order_payments, t.shop_orders)
     return jobs.write_quarantine(q, _out(spark, "validate"), "order_payments")
@@ -332,22 +381,27 @@ def validate_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_order_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch job: write the five report tables; rows written per table."""
     return jobs.run_order_analytics(_run(spark, folder), _out(spark, "run_order_analytics"))
 
 
 def resume_order_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch job, restartable after a stop; rows per table."""
     return jobs.resume_order_analytics(_run(spark, folder), _out(spark, "resume_order_analytics"))
 
 
 def export_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five report tables as header-led CSV folders; rows written per table."""
     return jobs.export_tables(_run(spark, folder), _out(spark, "export_tables"))
 
 
 def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the fact table partitioned by purchase month; rows per month."""
     return jobs.partitioned_fact_export(_run(spark, folder), _out(spark, "partitioned_fact_export"))
 
 
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the ten dashboard tables; rows per table."""
     return jobs.refresh_dashboard_tables(_run(spark, folder), _out(spark, "refresh_dashboard_tables"))
 
 
@@ -389,6 +443,7 @@ def _static(spark: SparkSession, folder: str):
 def streaming_fact_orders(
     spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
 ) -> DataFrame:
+    """Fact rows built continuously from arriving order files."""
     from ..streaming import orders as so
 
     base = _stream_dir(spark, "streaming_fact_orders", folder, orders_folder)
@@ -399,6 +454,7 @@ def streaming_fact_orders(
 def streaming_churn_watch(
     spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
 ) -> DataFrame:
+    """Per person last valid purchase and churn flag, kept current from arriving orders."""
     from ..streaming import orders as so
 
     base = _stream_dir(spark, "streaming_churn_watch", folder, orders_folder)
@@ -417,6 +473,7 @@ def _sales_state(spark: SparkSession, name: str, folder: str, pattern: str, orde
 def streaming_monthly_sales(
     spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
 ) -> DataFrame:
+    """Monthly sales totals kept current from arriving orders, late rows included."""
     from ..streaming import orders as so
 
     return so.monthly_sales_view(spark, _sales_state(spark, "streaming_monthly_sales", folder, pattern, orders_folder))
@@ -425,6 +482,7 @@ def streaming_monthly_sales(
 def streaming_kpi_summary(
     spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
 ) -> DataFrame:
+    """Headline sales KPIs kept current from arriving orders."""
     from ..streaming import orders as so
 
     return so.kpi_view(spark, _sales_state(spark, "streaming_kpi_summary", folder, pattern, orders_folder))
@@ -433,6 +491,7 @@ def streaming_kpi_summary(
 def streaming_cohort_retention(
     spark: SparkSession, folder: str, pattern: str = "shop_orders*.parquet", orders_folder: str | None = None
 ) -> DataFrame:
+    """Cohort retention kept current from arriving orders, moving persons whose first month changes."""
     from ..streaming import orders as so
 
     base = _stream_dir(spark, "streaming_cohort_retention", folder, orders_folder)
@@ -499,18 +558,21 @@ def upsert_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons in four clusters of standardised log RFM features."""
     from ..operators.models import rfm_kmeans_segments as kmeans
 
     return kmeans(_run(spark, folder).customers)
 
 
 def churn_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned probability that an active person makes no valid purchase in the next 180 days."""
     from ..operators.models import churn_prediction_model as model
 
     return model(_run(spark, folder).fact, MODEL_CUTOFF)
 
 
 def clv_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned forecast of each active person's valid revenue in the next 180 days."""
     from ..operators.models import clv_forecast_model as model
 
     return model(_run(spark, folder).fact, MODEL_CUTOFF)
