@@ -54,13 +54,6 @@ def valid_sales(fact: DataFrame, snapshot: dt.datetime | None = None) -> DataFra
     return sales
 
 
-def snapshot_of(sales: DataFrame, snapshot: dt.datetime | None = None) -> Column:
-    """The reference time: a given snapshot, or the latest valid purchase as a scalar subquery."""
-    if snapshot is not None:
-        return F.lit(snapshot).cast("timestamp_ntz")
-    return sales.select(F.max("order_purchase_timestamp")).scalar()
-
-
 def person_aggregates(fact: DataFrame, snapshot: dt.datetime | None = None) -> DataFrame:
     """Per person over valid rows: first and last purchase, frequency, monetary and home place.
 

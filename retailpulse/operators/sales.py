@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, month_number_from_label, round_half_even, safe_ratio
+from ..functions.columns import MONEY, money_or_zero, month_number_from_label, round_half_even, safe_ratio
 from .customers import PERSON
 from .ranking import exact_rank_buckets
 
@@ -208,8 +208,6 @@ def state_city_sales(fact: DataFrame) -> DataFrame:
 
 def category_sales(fact: DataFrame, items: DataFrame, products: DataFrame, translation: DataFrame) -> DataFrame:
     """Valid sales by English category name, from the lines of orders with a valid fact row."""
-    from ..functions.columns import money_or_zero
-
     valid_orders = _valid(fact).select("order_id").distinct()
     lines = items.join(valid_orders, "order_id", "left_semi")
     cat = (

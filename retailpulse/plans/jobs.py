@@ -30,23 +30,6 @@ from .storage import materialize, new_run_id, path_exists
 log = logging.getLogger("retailpulse.jobs")
 
 REPORT_TABLES = ("fact_orders", "dim_customers_rfm", "cohort_table", "geo_sales", "kpi_summary")
-DASHBOARD_TABLES = (
-    "segment_counts",
-    "top_states",
-    "churn_check",
-    "kpi_cards",
-    "recency_frequency",
-    "segment_clv",
-    "cohort_matrix",
-    "retention_curve",
-    "top_customers",
-    "monthly_sales",
-)
-COUNT_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)]
-)
-
-
 class InputCheckError(ValueError):
     """Required inputs are absent or lack declared columns."""
 

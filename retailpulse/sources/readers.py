@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import ALL_TABLES, OPTIONAL_TABLES, RAW_SCHEMAS, REQUIRED_TABLES
+from .schemas import ALL_TABLES, RAW_SCHEMAS, REQUIRED_TABLES
 
 
 class MissingInputError(FileNotFoundError):

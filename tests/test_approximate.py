@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
 from conftest import data_dir
 
 from retailpulse.plans import queries as reports
