@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
 from ..functions.columns import MONEY, money_or_zero, month_label, pad_zip, parse_timestamp
+from .medians import exact_medians
 
 ORDER_TIME_COLUMNS = (
     "order_purchase_timestamp",
@@ -60,19 +61,16 @@ def cleaning_counts(orders: DataFrame) -> DataFrame:
 def zip_centroids(geolocation: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
     """One median point per padded zip prefix; latitude and longitude independently.
 
-    Repeated points count every time. The exact median keeps one buffer entry
-    per distinct value of a zip, after map-side partial aggregation.
+    Repeated points count every time. Medians are exact; a zip with very many
+    points is handled by binned selection rather than one in-memory buffer
+    (see :mod:`retailpulse.operators.medians`).
     """
-    return (
-        geolocation.select(
-            pad_zip("geolocation_zip_code_prefix", config.zip_width).alias("zip"),
-            F.col("geolocation_lat").alias("lat"),
-            F.col("geolocation_lng").alias("lng"),
-        )
-        .where(F.col("zip").isNotNull())
-        .groupBy("zip")
-        .agg(F.median("lat").alias("lat"), F.median("lng").alias("lng"))
-    )
+    points = geolocation.select(
+        pad_zip("geolocation_zip_code_prefix", config.zip_width).alias("zip"),
+        F.col("geolocation_lat").alias("lat"),
+        F.col("geolocation_lng").alias("lng"),
+    ).where(F.col("zip").isNotNull())
+    return exact_medians(points, "zip", ["lat", "lng"])
 
 
 def revenue_components(items: DataFrame, payments: DataFrame) -> DataFrame:
