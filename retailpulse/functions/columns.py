@@ -6,6 +6,8 @@ whole-stage code generation and never ship rows to Python.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,6 +40,15 @@ def is_readable_timestamp(c: Column | str) -> Column:
     return parse_timestamp(c).isNotNull()
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock datetime, independent of any time zone.
+
+    Built from text: a Python datetime literal would pass through an instant in
+    the session time zone before the cast.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_money(c: Column | str) -> Column:
     """Plain decimal text to DECIMAL(18,2); null or unreadable text is null."""
     c = _col(c)

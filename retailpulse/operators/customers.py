@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, round_half_even, whole_days
+from ..functions.columns import MONEY, ntz_literal, round_half_even, whole_days
 from ..functions.segments import segment_label
 from .ranking import approx_rank_buckets, exact_rank_buckets
 
@@ -50,7 +50,7 @@ DIM_COLUMNS = METRIC_COLUMNS + (
 def valid_sales(fact: DataFrame, snapshot: dt.datetime | None = None) -> DataFrame:
     sales = fact.where(F.col("is_valid_sale"))
     if snapshot is not None:
-        sales = sales.where(F.col("order_purchase_timestamp") <= F.lit(snapshot).cast("timestamp_ntz"))
+        sales = sales.where(F.col("order_purchase_timestamp") <= ntz_literal(snapshot))
     return sales
 
 
@@ -90,7 +90,7 @@ def metrics_from_aggregates(per: DataFrame, snapshot: dt.datetime | None = None)
     no-person group included), as a scalar subquery over that small table.
     """
     if snapshot is not None:
-        snap = F.lit(snapshot).cast("timestamp_ntz")
+        snap = ntz_literal(snapshot)
     else:
         snap = per.select(F.max("last_purchase_date")).scalar()
     return per.where(F.col(PERSON).isNotNull()).select(

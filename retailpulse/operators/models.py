@@ -27,7 +27,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, whole_days
+from ..functions.columns import MONEY, ntz_literal, whole_days
 from ..plans.storage import materialize
 
 PERSON = "customer_unique_id"
@@ -108,8 +108,8 @@ def history_features(fact: DataFrame, cutoff: dt.datetime, horizon_days: int = 1
     Features use rows before the cutoff only; ``future_revenue`` and
     ``future_orders`` count valid rows in [cutoff, cutoff + horizon).
     """
-    c = F.lit(cutoff).cast("timestamp_ntz")
-    end = F.lit(cutoff + dt.timedelta(days=horizon_days)).cast("timestamp_ntz")
+    c = ntz_literal(cutoff)
+    end = ntz_literal(cutoff + dt.timedelta(days=horizon_days))
     ts = F.col("order_purchase_timestamp")
     valid = fact.where(F.col("is_valid_sale") & F.col(PERSON).isNotNull())
     past = valid.where(ts < c).groupBy(PERSON).agg(

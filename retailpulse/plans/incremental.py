@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, round_half_even, whole_days
+from ..functions.columns import MONEY, ntz_literal, round_half_even, whole_days
 from ..operators import customers as customer_ops
 from ..operators import orders as order_ops
 from .storage import materialize, path_exists
@@ -131,7 +131,7 @@ def incremental_customer_refresh(
     """Store state from rows before ``cutoff``, merge the rest as a batch, rescore everyone."""
     spark = fact.sparkSession
     ts = F.col("order_purchase_timestamp")
-    edge = F.lit(cutoff).cast("timestamp_ntz")
+    edge = ntz_literal(cutoff)
     state = CustomerState(spark, state_root)
     state.build(0, fact.where(ts < edge))
     version = state.merge(0, fact.where(ts >= edge))

@@ -458,8 +458,9 @@ def streaming_churn_watch(
     from ..streaming import orders as so
 
     base = _stream_dir(spark, "streaming_churn_watch", folder, orders_folder)
-    so.stream_churn_watch(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/churn", f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/churn")
+    stream = so.order_stream(spark, orders_folder or folder, pattern)
+    so.stream_churn_watch(stream, _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
+    return so.churn_view(spark, f"{base}/state")
 
 
 def _sales_state(spark: SparkSession, name: str, folder: str, pattern: str, orders_folder: str | None) -> str:
