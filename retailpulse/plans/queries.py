@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cohorts as cohort_ops
 from ..operators import customers as customer_ops
+from ..operators import orders as order_ops
 from ..operators import approximate as approx_ops
 from ..operators import quality as quality_ops
 from ..operators import sales as sales_ops
@@ -25,6 +27,7 @@ from .analytics import OrderAnalytics
 from .storage import materialize, output_root
 
 BACKTEST_SNAPSHOT = dt.datetime(2018, 1, 1)
+log = logging.getLogger("retailpulse.queries")
 
 
 def _run(spark: SparkSession, folder: str, share_fact: bool = False) -> OrderAnalytics:
@@ -45,8 +48,14 @@ def load_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Order rows with the five time texts parsed; rows without a readable purchase time dropped."""
-    return _run(spark, folder).clean_orders
+    """Order rows with the five time texts parsed; rows without a readable purchase time dropped.
+
+    Rows read and dropped are counted (one aggregate over the purchase time) and logged.
+    """
+    run = _run(spark, folder)
+    counts = order_ops.cleaning_counts(run.tables.shop_orders).first()
+    log.info("clean_orders: read %d rows, dropped %d", counts["rows_read"], counts["rows_dropped"])
+    return run.clean_orders
 
 
 def zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
