@@ -12,13 +12,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
 from ..functions.columns import MONEY, ntz_literal, round_half_even, whole_days
 from ..functions.segments import segment_label
+from ..plans.storage import materialize
 from .ranking import approx_rank_buckets, exact_rank_buckets
+from .sequences import number_within_groups
 
 PERSON = "customer_unique_id"
 
@@ -201,40 +203,29 @@ def dim_customers_rfm(
     )
 
 
-def repeat_purchase_intervals(fact: DataFrame) -> DataFrame:
+def repeat_purchase_intervals(fact: DataFrame, max_task_rows: int = 1_000_000) -> DataFrame:
     """Each person's valid orders in sequence with whole days since the previous order.
 
-    Ordering runs in two levels so that one very active person is not sorted in
-    a single task: orders are grouped by (person, purchase day) first; a window
-    over a person's *days* (bounded by the calendar) gives each day its order
-    offset and the previous day's last purchase; a window inside each
-    (person, day) then numbers the orders.
+    The distinct (person, order) rows are stored once, then numbered per person
+    by (purchase time, order id) with
+    :func:`retailpulse.operators.sequences.number_within_groups`, which splits a
+    very active person across ranges of the ordering key instead of one task.
     """
-    orders = (
+    orders = materialize(
         valid_sales(fact)
         .where(F.col(PERSON).isNotNull())
         .select(PERSON, "order_id", "order_purchase_timestamp")
         .distinct()
-        .withColumn("day", F.to_date("order_purchase_timestamp"))
     )
-    days = orders.groupBy(PERSON, "day").agg(
-        F.count(F.lit(1)).alias("n_day"), F.max("order_purchase_timestamp").alias("last_ts")
+    numbered = number_within_groups(
+        orders, PERSON, ["order_purchase_timestamp", "order_id"], "order_purchase_timestamp", max_task_rows
     )
-    w_days = Window.partitionBy(PERSON).orderBy("day")
-    days = days.select(
-        PERSON,
-        "day",
-        F.coalesce(
-            F.sum("n_day").over(w_days.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("offset"),
-        F.lag("last_ts").over(w_days).alias("prev_day_ts"),
-    )
-    w = Window.partitionBy(PERSON, "day").orderBy("order_purchase_timestamp", "order_id")
-    prev_ts = F.coalesce(F.lag("order_purchase_timestamp").over(w), F.col("prev_day_ts"))
-    return orders.join(days, [PERSON, "day"]).select(
+    return numbered.select(
         PERSON,
         "order_id",
-        (F.col("offset") + F.row_number().over(w)).cast("int").alias("order_number"),
+        F.col("seq").cast("int").alias("order_number"),
         "order_purchase_timestamp",
-        whole_days(F.col("order_purchase_timestamp"), prev_ts).alias("days_since_previous"),
+        whole_days(F.col("order_purchase_timestamp"), F.col("prev_order_purchase_timestamp")).alias(
+            "days_since_previous"
+        ),
     )
