@@ -29,10 +29,12 @@ def parse_timestamp(c: Column | str) -> Column:
     """Strict ``yyyy-MM-dd HH:mm:ss`` text to TIMESTAMP_NTZ; anything else is null.
 
     The layout is checked first; the cast then rejects impossible calendar
-    values (month 13, day 45, year 0). Each value is judged on its own.
+    values (month 13, day 45). Year 0000 names no calendar year and is
+    rejected too. Each value is judged on its own.
     """
     c = _col(c)
-    return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+    counts = c.rlike(TIMESTAMP_PATTERN) & (F.substring(c, 1, 4) != F.lit("0000"))
+    return F.when(counts, c.try_cast("timestamp_ntz"))
 
 
 def is_readable_timestamp(c: Column | str) -> Column:

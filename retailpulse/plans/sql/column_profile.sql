@@ -4,15 +4,15 @@ SELECT 'shop_orders' AS table_name, 'customer_id' AS column_name, CAST(count(*)
 UNION ALL
 SELECT 'shop_orders' AS table_name, 'order_status' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_status) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_status) AS BIGINT) AS n_distinct, CAST(NULL AS BIGINT) AS n_unreadable FROM shop_orders
 UNION ALL
-SELECT 'shop_orders' AS table_name, 'order_purchase_timestamp' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_purchase_timestamp) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_purchase_timestamp) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_purchase_timestamp IS NOT NULL AND NOT (regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
+SELECT 'shop_orders' AS table_name, 'order_purchase_timestamp' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_purchase_timestamp) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_purchase_timestamp) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_purchase_timestamp IS NOT NULL AND NOT ((regexp_full_match(order_purchase_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND substr(order_purchase_timestamp, 1, 4) <> '0000') AND try_strptime(order_purchase_timestamp, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
 UNION ALL
-SELECT 'shop_orders' AS table_name, 'order_approved_at' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_approved_at) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_approved_at) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_approved_at IS NOT NULL AND NOT (regexp_full_match(order_approved_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
+SELECT 'shop_orders' AS table_name, 'order_approved_at' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_approved_at) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_approved_at) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_approved_at IS NOT NULL AND NOT ((regexp_full_match(order_approved_at, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND substr(order_approved_at, 1, 4) <> '0000') AND try_strptime(order_approved_at, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
 UNION ALL
-SELECT 'shop_orders' AS table_name, 'order_delivered_carrier_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_delivered_carrier_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_delivered_carrier_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_delivered_carrier_date IS NOT NULL AND NOT (regexp_full_match(order_delivered_carrier_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
+SELECT 'shop_orders' AS table_name, 'order_delivered_carrier_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_delivered_carrier_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_delivered_carrier_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_delivered_carrier_date IS NOT NULL AND NOT ((regexp_full_match(order_delivered_carrier_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND substr(order_delivered_carrier_date, 1, 4) <> '0000') AND try_strptime(order_delivered_carrier_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
 UNION ALL
-SELECT 'shop_orders' AS table_name, 'order_delivered_customer_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_delivered_customer_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_delivered_customer_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL AND NOT (regexp_full_match(order_delivered_customer_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
+SELECT 'shop_orders' AS table_name, 'order_delivered_customer_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_delivered_customer_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_delivered_customer_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_delivered_customer_date IS NOT NULL AND NOT ((regexp_full_match(order_delivered_customer_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND substr(order_delivered_customer_date, 1, 4) <> '0000') AND try_strptime(order_delivered_customer_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
 UNION ALL
-SELECT 'shop_orders' AS table_name, 'order_estimated_delivery_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_estimated_delivery_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_estimated_delivery_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_estimated_delivery_date IS NOT NULL AND NOT (regexp_full_match(order_estimated_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
+SELECT 'shop_orders' AS table_name, 'order_estimated_delivery_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_estimated_delivery_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_estimated_delivery_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE order_estimated_delivery_date IS NOT NULL AND NOT ((regexp_full_match(order_estimated_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND substr(order_estimated_delivery_date, 1, 4) <> '0000') AND try_strptime(order_estimated_delivery_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM shop_orders
 UNION ALL
 SELECT 'shop_customers' AS table_name, 'customer_id' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(customer_id) AS BIGINT) AS n_nulls, CAST(count(DISTINCT customer_id) AS BIGINT) AS n_distinct, CAST(NULL AS BIGINT) AS n_unreadable FROM shop_customers
 UNION ALL
@@ -32,7 +32,7 @@ SELECT 'order_items' AS table_name, 'product_id' AS column_name, CAST(count(*) A
 UNION ALL
 SELECT 'order_items' AS table_name, 'seller_id' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(seller_id) AS BIGINT) AS n_nulls, CAST(count(DISTINCT seller_id) AS BIGINT) AS n_distinct, CAST(NULL AS BIGINT) AS n_unreadable FROM order_items
 UNION ALL
-SELECT 'order_items' AS table_name, 'shipping_limit_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(shipping_limit_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT shipping_limit_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE shipping_limit_date IS NOT NULL AND NOT (regexp_full_match(shipping_limit_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND try_strptime(shipping_limit_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM order_items
+SELECT 'order_items' AS table_name, 'shipping_limit_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(shipping_limit_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT shipping_limit_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE shipping_limit_date IS NOT NULL AND NOT ((regexp_full_match(shipping_limit_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND substr(shipping_limit_date, 1, 4) <> '0000') AND try_strptime(shipping_limit_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM order_items
 UNION ALL
 SELECT 'order_items' AS table_name, 'price' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(price) AS BIGINT) AS n_nulls, CAST(count(DISTINCT price) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE price IS NOT NULL AND NOT (regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(price AS DECIMAL(18,2)) IS NOT NULL)) AS BIGINT) AS n_unreadable FROM order_items
 UNION ALL
