@@ -30,7 +30,7 @@ def parse_timestamp(c: Column | str) -> Column:
 
     The layout is checked first; the cast then rejects impossible calendar
     values (month 13, day 45). Year 0000 names no calendar year and is
-    rejected too. Each value is judged on its own.
+    rejected too. Each value is read on its own.
     """
     c = _col(c)
     counts = c.rlike(TIMESTAMP_PATTERN) & (F.substring(c, 1, 4) != F.lit("0000"))

@@ -16,7 +16,7 @@ The cut rows are found exactly and in parallel:
    sort, otherwise locate the cut with ``row_number`` inside that range only.
 
 The sample affects only balance, never the result. Nothing but the counts and
-the cut rows reach the driver, and no unpartitioned window is ever planned.
+the cut rows reach Spark's driver, and no unpartitioned window is ever planned.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
--- Order-grain definitions shared by the reference queries (DuckDB dialect).
+-- Order-grain definitions shared by the plain-SQL statements of the reports (DuckDB dialect).
 clean_orders AS (
     SELECT * FROM (
         SELECT order_id, customer_id, order_status,

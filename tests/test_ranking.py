@@ -11,7 +11,7 @@ from retailpulse.operators.ranking import approx_rank_buckets, bucket_of_rank, c
 
 
 def brute(values, buckets):
-    """Reference: sort by (value, id), bucket of each 1-based rank."""
+    """Brute force: sort by (value, id), bucket of each 1-based rank."""
     order = sorted(values, key=lambda t: (t[1], t[0]))
     n = len(order)
     return {ident: bucket_of_rank(r, n, buckets) for r, (ident, _) in enumerate(order, 1)}
