@@ -20,3 +20,19 @@ def test_matches_reference(spark, folder, name):
     cols, expected = rows_of_duck(duck(path), reference_sql(name))
     assert df.columns == cols
     assert diff(rows_of_spark(df), expected) == ""
+
+
+def test_scores_with_narrowed_ranges_match_reference(spark):
+    """Force the sampled-range narrowing (tiny per-task bound) on real tables."""
+    from retailpulse.config import AnalyticsConfig
+    from retailpulse.operators import customers as customer_ops
+    from retailpulse.plans.analytics import OrderAnalytics
+
+    path = data_dir("sf0.01")
+    config = AnalyticsConfig(rank_selection_rows=300)
+    run = OrderAnalytics.from_folder(spark, path, config)
+    df = customer_ops.rfm_scores(run.metrics, config, run.n_persons).select(
+        "customer_unique_id", "recency_days", "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_score"
+    )
+    _, expected = rows_of_duck(duck(path), reference_sql("rfm_scores"))
+    assert diff(rows_of_spark(df), expected) == ""
