@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm import bpe, exact_dedup, mixing, simhash, token_counts, url_filter
+from retailpulse.llm import bpe, exact_dedup, language_id, mixing, simhash, token_counts, topk_search, url_filter
 
 #: Weights of the sources, in turn, and the words to take in all as a share of the corpus.
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MOST_REPEATS = 2
 
+VECTOR_SCALE = 1024
+QUERY_EVERY = 100
+NEIGHBOURS = 10
+
 URL_RULES = (
     url_filter.Rule("com", "/", "allow"),
     url_filter.Rule("example.com", "/en/", "block"),
@@ -27,6 +31,11 @@ def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+def _fold(id_: Column, folds: int) -> Column:
+    """Which of ``folds`` equal parts of the corpus a document belongs to."""
+    return F.coalesce(F.crc32(id_.cast("string").cast("binary")) % folds, F.lit(0))
+
+
 def _tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -58,6 +67,25 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(F.col("id").alias("doc_id"), "fingerprint", F.col("component").alias("component_id"))
 
 
+def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learned from the labelled ones outside the held-out quarter."""
+    docs = _read(spark, folder, "documents")
+    held_out = _fold(F.col("doc_id"), 4) == 2
+    languages = language_id.learn_languages(docs.where(~held_out))
+    found = language_id.identify_documents(docs.select("doc_id", "text"), languages)
+    return found.select("row.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, by inner product of components scaled to whole numbers."""
+    vectors = _read(spark, folder, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("x"))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    whole = vectors.where(F.forall("x", finite)).select(
+        "vec_id", F.transform("x", lambda x: F.floor(x * VECTOR_SCALE)).alias("vector")
+    )
+    return topk_search.top_k(whole.where(F.col("vec_id") % QUERY_EVERY == 0), whole, NEIGHBOURS)
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's BPE token ids and of the text they decode to."""
     vocabulary = bpe.read_vocabulary(_tokenizer_file("byte_bpe_50k.json"))
