@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailpulse.llm import bpe, exact_dedup, language_id, mixing, simhash, token_counts, topk_search, url_filter
+from retailpulse.llm import (
+    bpe,
+    exact_dedup,
+    language_id,
+    lm_scoring,
+    mixing,
+    simhash,
+    substring_dedup,
+    token_counts,
+    topk_search,
+    url_filter,
+)
 
 #: Weights of the sources, in turn, and the words to take in all as a share of the corpus.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -67,6 +78,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(F.col("id").alias("doc_id"), "fingerprint", F.col("component").alias("component_id"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of what is left without them."""
+    left = substring_dedup.remove_repeats(_read(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def language_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language of each document, learned from the labelled ones outside the held-out quarter."""
     docs = _read(spark, folder, "documents")
@@ -86,6 +103,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return topk_search.top_k(whole.where(F.col("vec_id") % QUERY_EVERY == 0), whole, NEIGHBOURS)
 
 
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of each document under a word model of those outside the held-out seventh."""
+    held_out = _fold(F.col("doc_id"), 7) == 2
+    scores = lm_scoring.score_texts(_read(spark, folder, "documents"), ~held_out)
+    return scores.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's BPE token ids and of the text they decode to."""
     vocabulary = bpe.read_vocabulary(_tokenizer_file("byte_bpe_50k.json"))
