@@ -21,13 +21,16 @@ def partitions_of(frame: DataFrame) -> int:
 
 
 def pack(kind: int, parts: np.ndarray, names: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-    """Rows of :data:`PACKED`, one for each value of ``parts``; the arrays have 8-byte elements."""
-    order = np.argsort(parts, kind="stable")
+    """Rows of :data:`PACKED`, one for each value of ``parts``; the arrays have 8-byte elements.
+
+    Rows are sorted and their numbers stored by byte, all lowest bytes first, as this compresses well.
+    """
+    order = np.lexsort((second, first, parts))
     parts = parts[order]
     cuts = group_starts(parts)
     ends = np.append(cuts[1:], len(parts))
     columns = [
-        pa.array([values[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary())
+        pa.array([values[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in zip(cuts, ends)], pa.binary())
         for values in (names[order], first[order], second[order])
     ]
     return pa.RecordBatch.from_arrays(
@@ -36,10 +39,12 @@ def pack(kind: int, parts: np.ndarray, names: np.ndarray, first: np.ndarray, sec
     )
 
 
-def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, bytes, bytes]]:
-    """Kind and packed arrays of each row."""
+def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Kind of each row and its arrays: names as unsigned numbers, the others signed."""
     for batch in batches:
-        yield from zip(*(batch.column(i).to_pylist() for i in range(1, 5)))
+        for kind, *packed in zip(*(batch.column(i).to_pylist() for i in range(1, 5))):
+            numbers = [np.frombuffer(x, np.uint8).reshape(8, -1).T.copy().view(np.uint64)[:, 0] for x in packed]
+            yield kind, numbers[0], numbers[1].view(np.int64), numbers[2].view(np.int64)
 
 
 def deliver(messages: DataFrame, run: Callable, schema: str) -> DataFrame:

@@ -183,38 +183,47 @@ def ask(found: Spans, any_other: bool, partitions: int) -> Iterator[pa.RecordBat
     found, repeats = known_repeats(found, any_other)
     if not len(repeats):
         return
-    count = np.uint64(partitions)
     evidence = found.take(repeats & np.append(True, found.names[1:] != found.names[:-1]))
     open_ = Spans(*(np.concatenate(x) for x in zip(found.take(~repeats), evidence._replace(spans=evidence.spans * 0))))
-    yield pack(OPEN, mix(open_.names) % count, *open_)
-    settled = found.take(repeats)
-    yield pack(SETTLED, mix(settled.docs.astype(np.uint64)) % count, settled.names * np.uint64(0), settled.docs, settled.spans)
+    yield pack(OPEN, mix(open_.names) % np.uint64(partitions), *open_)
+    yield _send_settled(found.take(repeats), partitions)
+
+
+def _send_settled(found: Spans, partitions: int) -> pa.RecordBatch:
+    """Message of repeating rows to the partition of their document."""
+    parts = mix(found.docs.astype(np.uint64)) % np.uint64(partitions)
+    return pack(SETTLED, parts, found.names * np.uint64(0), found.docs, found.spans)
 
 
 def _answers(messages: DataFrame, any_other: bool) -> DataFrame:
     """Per document (``id``) the packed ``spans`` that repeat."""
+    partitions = partitions_of(messages)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settled, open_ = [], []
-        for kind, names, docs, spans in unpack(batches):
-            found = Spans(np.frombuffer(names, np.uint64), np.frombuffer(docs, np.int64), np.frombuffer(spans, np.int64))
-            (open_ if kind == OPEN else settled).append(found)
+        for kind, *arrays in unpack(batches):
+            (open_ if kind == OPEN else settled).append(Spans(*arrays))
         if open_:
             found, repeats = known_repeats(Spans(*map(np.concatenate, zip(*open_))), any_other)
             settled.append(found.take(repeats & (found.spans != 0)))
         if settled:
-            _, docs, spans = map(np.concatenate, zip(*settled))
-            order = np.argsort(docs, kind="stable")
-            docs, spans = docs[order], spans[order]
-            cuts = group_starts(docs)
-            ends = np.append(cuts[1:], len(docs))
-            for at in range(0, len(cuts), 10_000):
-                part = slice(at, at + 10_000)
-                values = [spans[a:b].tobytes() for a, b in zip(cuts[part], ends[part])]
-                yield pa.RecordBatch.from_arrays([pa.array(docs[cuts[part]]), pa.array(values, pa.binary())], ["id", "spans"])
+            yield _send_settled(Spans(*map(np.concatenate, zip(*settled))), partitions)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = [(docs, spans) for _, _, docs, spans in unpack(batches)]
+        if not arrived:
+            return
+        docs, spans = map(np.concatenate, zip(*arrived))
+        order = np.argsort(docs, kind="stable")
+        docs, spans = docs[order], spans[order]
+        cuts = group_starts(docs)
+        ends = np.append(cuts[1:], len(docs))
+        for at in range(0, len(cuts), 10_000):
+            part = slice(at, at + 10_000)
+            values = [spans[a:b].tobytes() for a, b in zip(cuts[part], ends[part])]
+            yield pa.RecordBatch.from_arrays([pa.array(docs[cuts[part]]), pa.array(values, pa.binary())], ["id", "spans"])
 
-    found = deliver(messages, run, "id long, spans binary")
-    return found.groupBy("id").agg(F.collect_list("spans").alias("spans"))
+    return deliver(deliver(messages, compare, PACKED), gather, "id long, spans binary")
 
 
 def _with_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -223,7 +232,7 @@ def _with_ids(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 def _spans_of(row: pa.Scalar, tag: int) -> np.ndarray:
     """The spans of one text."""
-    spans = np.frombuffer(b"".join(row.as_py() or ()), np.int64)
+    spans = np.frombuffer(row.as_py() or b"", np.int64)
     return spans[spans >> (START_BITS + COUNT_BITS) == tag]
 
 
