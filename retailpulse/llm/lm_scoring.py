@@ -115,22 +115,18 @@ def _word_counts(training: DataFrame) -> DataFrame:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for _, *arrays in unpack(batches):
-            tally.add(*_arrays(arrays))
+            tally.add(*arrays)
         names, all_, gone = tally.sums()
         yield pack(COUNTS, mix(names) % partitions, names, all_, gone)
 
     return materialize(deliver(training.select("text", "deleted").mapInArrow(count, PACKED), add, PACKED))
 
 
-def _arrays(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return tuple(np.frombuffer(x, kind) for x, kind in zip(packed, (np.uint64, np.int64, np.int64)))
-
-
 def _collected(packed: DataFrame) -> Counts:
     """Bounded packed counts, in this process."""
     tally = Tally()
-    for row in packed.select("names", "first", "second").collect():
-        tally.add(*_arrays(list(row)))
+    for _, *arrays in unpack(packed.toArrow().to_batches()):
+        tally.add(*arrays)
     return Counts(*tally.sums())
 
 
@@ -139,7 +135,7 @@ def _frequent(counts: DataFrame, least: float) -> Counts:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, *arrays in unpack(batches):
-            names, all_, gone = _arrays(arrays)
+            names, all_, gone = arrays
             chosen = all_ >= least
             yield pack(COUNTS, np.zeros(int(chosen.sum()), np.int64), names[chosen], all_[chosen], gone[chosen])
 
@@ -151,7 +147,7 @@ def _totals(counts: DataFrame) -> tuple[int, int, int]:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, *arrays in unpack(batches):
-            names, all_, gone = _arrays(arrays)
+            names, all_, gone = arrays
             yield pa.RecordBatch.from_pydict(
                 {"tokens": [int(all_.sum())], "deleted": [int(gone.sum())], "words": [len(names)]}
             )
@@ -181,7 +177,7 @@ def _pair_counts(training: DataFrame, model: Model) -> Counts:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for _, *arrays in unpack(batches):
-            tally.add(*_arrays(arrays))
+            tally.add(*arrays)
         names, all_, gone = tally.sums()
         chosen = all_ >= least
         yield pack(COUNTS, np.zeros(int(chosen.sum()), np.int64), names[chosen], all_[chosen], gone[chosen])
@@ -227,7 +223,7 @@ def _deleted_events(training: DataFrame, counts: DataFrame, model: Model) -> np.
 
     def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, *arrays in unpack(batches):
-            _, all_, gone = _arrays(arrays)
+            _, all_, gone = arrays
             chosen = (all_ < model.tokens / 2**WORD_SHARE) & (gone > 0)
             found = np.bincount(_bins((all_ - gone)[chosen] / remaining), gone[chosen])
             yield pa.RecordBatch.from_arrays(
@@ -283,6 +279,11 @@ def learn_model(training: DataFrame) -> tuple[Model, DataFrame]:
     return model, counts
 
 
+def _send_sums(column: int, values: np.ndarray, owners: np.ndarray, owned: np.ndarray, partitions: int) -> pa.RecordBatch:
+    """Message of one column's sums to the partition of their texts' ids; ``owned`` is 0 for texts without an id."""
+    return pack(SUMS + column, mix(owners.astype(np.uint64)) % np.uint64(partitions), values, owners, owned)
+
+
 def _scores(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """Per id: ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
@@ -314,47 +315,45 @@ def _scores(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
                     np.bincount(text[known], np.log10(mixed), size),
                 ])
                 owners, owned = numbers[words.rows], has_id[words.rows]
-                parts = mix(owners.astype(np.uint64)) % partitions
-                for column, values in enumerate(sums.T):
-                    yield pack(SUMS + column, parts, values, owners, owned.astype(np.int64))
+                for column, values in enumerate(sums.T.copy()):
+                    yield _send_sums(column, values.view(np.uint64), owners, owned.astype(np.int64), partitions)
                 rare = ~known
                 owner = text[rare]
                 place = bucket[rare] * 2 + owned[owner]
                 yield pack(LOOKUPS, mix(keys[rare]) % partitions, keys[rare], owners[owner], place)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, asked, sums = Tally(), [], []
+        tally, asked = Tally(), []
         for kind, *arrays in unpack(batches):
             if kind == COUNTS:
-                tally.add(*_arrays(arrays))
+                tally.add(*arrays)
             elif kind == LOOKUPS:
-                asked.append(_arrays(arrays))
+                asked.append(arrays)
             else:
-                sums.append((kind - SUMS, np.frombuffer(arrays[0], float), *_arrays(arrays)[1:]))
-        owners, values = [], []
-        for column, value, owner, owned in sums:
-            owners.append(owner * 2 + owned)
-            values.append(np.zeros((len(value), 4)))
-            values[-1][:, column] = value
+                yield _send_sums(kind - SUMS, *arrays, partitions)
         if asked:
-            keys, owner, place = map(np.concatenate, zip(*asked))
+            keys, owners, place = map(np.concatenate, zip(*asked))
             found = Counts(*tally.sums())
             at = found.find(keys)
             count = np.where(at >= 0, found.all[at] if len(found.all) else 0, 0)
             weights = shared.value.weights[place >> 1]
-            owners.append(owner * 2 + (place & 1))
             mixed = weights[:, 1] * (count / tokens) + weights[:, 2] * equal
-            values.append(np.column_stack([np.zeros(len(keys)), count > 0, np.log10(count + 1), np.log10(mixed)]))
-        if owners:
-            owner, place = np.unique(np.concatenate(owners), return_inverse=True)
-            values = np.concatenate(values)
-            totals = [np.bincount(place, column, len(owner)) for column in values.T]
-            ids = pa.array(owner >> 1, mask=(owner & 1) == 0)
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, totals)], ["id", "tokens", "known", "base", "score"])
+            texts, text = np.unique(owners * 2 + (place & 1), return_inverse=True)
+            for column, values in enumerate((count > 0, np.log10(count + 1), np.log10(mixed)), 1):
+                yield _send_sums(column, np.bincount(text, values, len(texts)).view(np.uint64), texts >> 1, texts & 1, partitions)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = [(np.full(len(owners), kind - SUMS), values.view(float), owners * 2 + owned)
+                   for kind, values, owners, owned in unpack(batches)]
+        if arrived:
+            column, values, owners = map(np.concatenate, zip(*arrived))
+            texts, text = np.unique(owners, return_inverse=True)
+            totals = np.bincount(text * 4 + column, values, 4 * len(texts)).reshape(-1, 4)
+            ids = pa.array(texts >> 1, mask=(texts & 1) == 0)
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, totals.T.copy())], ["id", "tokens", "known", "base", "score"])
 
     messages = texts.select("id", "text").mapInArrow(look, PACKED).union(counts)
-    found = deliver(messages, answer, "id long, tokens double, known double, base double, score double")
-    sums = found.groupBy("id").agg(*(F.sum(name).alias(name) for name in ("tokens", "known", "base", "score")))
+    sums = deliver(deliver(messages, answer, PACKED), add, "id long, tokens double, known double, base double, score double")
     every = float(np.log10(model.tokens + model.distinct + 1))
     return sums.select(
         "id",
