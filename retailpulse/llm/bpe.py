@@ -23,7 +23,7 @@ Repeated rows are encoded alike.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,8 +33,10 @@ from pyspark.sql import functions as F
 
 from retailpulse.llm.pretokens import pieces, split
 
-#: Words whose encoding a worker remembers; it starts afresh beyond that.
-REMEMBERED = 500_000
+#: Words and arcs that a worker remembers; it starts afresh beyond that.
+REMEMBERED = 200_000
+#: Texts whose ids are held at a time.
+TOGETHER = 500
 
 
 def byte_letters() -> dict[str, int]:
@@ -60,6 +62,25 @@ class Vocabulary:
         self.labels = {i: t for t, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
 
 
+class Remembered(dict):
+    """Packed encodings by word. When full it starts afresh, but takes over what it held when that is used again."""
+
+    def __init__(self, encode: Callable[[bytes], list[int]]) -> None:
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, word: str) -> bytes:
+        found = self.older.get(word)
+        if found is None:
+            found = np.array(self.encode(word.encode()), "<u4").tobytes()
+        if len(word) < 64:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[word] = found
+        return found
+
+
 class Automaton:
     """The tokenization automaton of a vocabulary; see the module's text for its construction."""
 
@@ -70,20 +91,21 @@ class Automaton:
         for number, (left, right, merged) in enumerate(vocabulary.merges):
             self.made_of[merged] = (left, right, number)
             self.cut[left, right] = number
-        self.arcs: dict[tuple[int, int], bool] = {}
+        self.arcs: dict[int, bool] = {}
         lengths: dict[int, set[int]] = {}
         for token in self.ids:
             lengths.setdefault(token[-1], set()).add(len(token))
-        self.lengths = {last: sorted(found, reverse=True) for last, found in lengths.items()}
-        self.words: dict[str, bytes] = {}
+        self.lengths = {last: sorted(found) for last, found in lengths.items()}
+        self.words = Remembered(self.encode_word)
 
     def has_arc(self, state: int, token: int) -> bool:
         """Whether ``token`` may follow ``state``: no cut reached this pair through the copies."""
-        known = self.arcs.get((state, token))
+        key = state << 32 | token
+        known = self.arcs.get(key)
         if known is None:
-            if len(self.arcs) > 4 * REMEMBERED:
+            if len(self.arcs) > REMEMBERED:
                 self.arcs.clear()
-            known = self.arcs[state, token] = not self._is_cut(state, token)
+            known = self.arcs[key] = not self._is_cut(state, token)
         return known
 
     def _is_cut(self, state: int, token: int) -> bool:
@@ -109,29 +131,18 @@ class Automaton:
         ids, has_arc = self.ids, self.has_arc
         for end in range(1, size + 1):
             for length in self.lengths[word[end - 1]]:
-                if length <= end:
-                    token = ids.get(word[end - length : end])
-                    if token is not None and (length == end or has_arc(state[end - length], token)):
-                        state[end], start[end] = token, end - length
-                        break
+                token = ids.get(word[end - length : end])
+                if token is not None and (length == end or has_arc(state[end - length], token)):
+                    state[end], start[end] = token, end - length
+                    break
         path, end = [], size
         while end:
             path.append(state[end])
             end = start[end]
         return path[::-1]
 
-    def _packed(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
-            found = np.array(self.encode_word(word.encode()), "<u4").tobytes()
-            if len(word) < 64:
-                self.words[word] = found
-        return found
-
     def _plain(self, text: str) -> bytes:
-        return b"".join([b"".join(map(self._packed, split(piece))) for piece in pieces(text)])
+        return b"".join([b"".join(map(self.words.__getitem__, split(piece))) for piece in pieces(text)])
 
     def encode(self, text: str) -> bytes:
         """Token ids of a text as little-endian 32-bit integers. Special tokens in the text get their own ids."""
@@ -182,7 +193,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton, _ = _automaton(content.value)
-        for batch in batches:
+        for batch in (batch.slice(at, TOGETHER) for batch in batches for at in range(0, batch.num_rows, TOGETHER)):
             ids = [automaton.encode(text.as_py() or "") for text in batch.column(1)]
             counts = pa.array([len(x) // 4 for x in ids], pa.int64())
             yield pa.RecordBatch.from_arrays(
