@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 
 # A time text counts only in exactly this layout (the layout of the exports).
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # Plain decimal number: optional minus, digits, optional dot and digits.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A zip prefix after padding must be exactly five digits to be well formed.
-ZIP_PATTERN = r"^[0-9]{5}$"
+ZIP_PATTERN = r"^[0-9]{5}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -90,7 +90,7 @@ def retention_curve(cohorts: DataFrame) -> DataFrame:
             F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
             F.coalesce("eligible_customers", F.lit(0)).cast("bigint").alias("eligible_customers"),
             F.try_divide(
-                F.col("active_customers").cast("double"), F.col("eligible_customers").cast("double")
+                F.coalesce("active_customers", F.lit(0)).cast("double"), F.col("eligible_customers").cast("double")
             ).alias("retention_rate"),
         )
     )

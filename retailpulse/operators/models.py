@@ -73,13 +73,13 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best
 
 
-def rfm_kmeans_segments(customers: DataFrame, k: int = 4, seed: int = 7, max_rounds: int = 100) -> DataFrame:
+def rfm_kmeans_segments(customers: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Four clusters of persons at a Lloyd fixed point, numbered by ascending centroid recency."""
     feats = materialize(rfm_features(customers))
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, initMode="k-means||").fit(vec)
     centers = sorted((list(map(float, c)) for c in model.clusterCenters()), key=lambda c: c[0])
-    for _ in range(max_rounds):
+    while True:
         assigned = feats.withColumn("cluster", _nearest(centers))
         rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
         means = {r["cluster"]: [r[c] for c in FEATURES] for r in rows}

@@ -200,7 +200,7 @@ def referential_integrity(tables, zips: DataFrame) -> DataFrame:
         _link("orders_to_customers", t.shop_orders, F.col("customer_id"), t.shop_customers.select("customer_id")),
         _link("items_to_orders", t.order_items, F.col("order_id"), t.shop_orders.select("order_id")),
         _link("payments_to_orders", t.order_payments, F.col("order_id"), t.shop_orders.select("order_id")),
-        _link("items_to_products", t.order_items, F.col("product_id"), t.products.select("product_id")),
+        _link("items_to_products", t.order_items, F.col("product_id"), t.or_empty("products").select("product_id")),
         _link(
             "customers_to_geolocation",
             t.shop_customers,
@@ -209,9 +209,9 @@ def referential_integrity(tables, zips: DataFrame) -> DataFrame:
         ),
         _link(
             "products_to_translation",
-            t.products,
+            t.or_empty("products"),
             F.col("product_category_name"),
-            t.category_translation.select("product_category_name"),
+            t.or_empty("category_translation").select("product_category_name"),
         ),
     ]
     out = links[0]

@@ -198,8 +198,8 @@ def order_status_funnel(fact: DataFrame) -> DataFrame:
 
 def normalized_city(c: str = "customer_city") -> F.Column:
     """City text trimmed, inner white space collapsed to one space, lower-cased."""
-    trimmed = F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
-    return F.lower(F.regexp_replace(trimmed, r"\s+", " "))
+    trimmed = F.regexp_replace(F.col(c), r"(?U)^\s+|\s+$", "")
+    return F.lower(F.regexp_replace(trimmed, r"(?U)\s+", " "))
 
 
 def state_city_sales(fact: DataFrame) -> DataFrame:

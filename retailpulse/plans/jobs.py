@@ -25,7 +25,7 @@ from ..sources.readers import RawTables
 from ..sources.schemas import REQUIRED_TABLES
 from ..sources.writers import write_csv_folder, write_table
 from .analytics import OrderAnalytics
-from .storage import materialize, new_run_id, path_exists
+from .storage import file_state, materialize, new_run_id, path_exists
 
 log = logging.getLogger("retailpulse.jobs")
 
@@ -127,8 +127,8 @@ def run_order_analytics(run: OrderAnalytics, out_dir: str, fmt: str = "parquet")
 
 
 def input_fingerprint(run: OrderAnalytics) -> str:
-    """Identity of the inputs and parameters: the files read and the configuration."""
-    files = sorted(f for df in run.tables.present().values() for f in df.inputFiles())
+    """Identity of the inputs and parameters: the files read, as they are now, and the configuration."""
+    files = sorted(file_state(run.spark, f) for df in run.tables.present().values() for f in df.inputFiles())
     text = json.dumps({"files": files, "config": repr(run.config)}, sort_keys=True)
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -210,16 +210,16 @@ def export_tables(run: OrderAnalytics, out_dir: str) -> DataFrame:
 
 
 def partitioned_fact_export(run: OrderAnalytics, out_dir: str, months: list[str] | None = None) -> DataFrame:
-    """Write order facts partitioned by purchase month; only the months written are replaced.
+    """Write order facts partitioned by purchase month, replacing an earlier export.
 
     With ``months`` given, only those months are rewritten (dynamic partition
-    overwrite); the result lists the fact rows per month as stored.
+    overwrite) and the others stay; the result lists the fact rows per month as stored.
     """
     path = f"{out_dir}/fact_orders_by_month"
     fact = run.fact
     if months is not None:
         fact = fact.where(F.col("order_year_month").isin(*months))
-    write_table(fact, path, "parquet", partition_by=["order_year_month"], dynamic_partitions=True)
+    write_table(fact, path, "parquet", partition_by=["order_year_month"], dynamic_partitions=months is not None)
     stored = run.spark.read.parquet(path)
     if months is not None:
         stored = stored.where(F.col("order_year_month").isin(*months))

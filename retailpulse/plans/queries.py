@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..operators import cohorts as cohort_ops
 from ..operators import customers as customer_ops
+from ..operators import fulfilment as fulfilment_ops
 from ..operators import orders as order_ops
 from ..operators import approximate as approx_ops
 from ..operators import quality as quality_ops
@@ -267,7 +268,19 @@ def category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales by product category (English name when translated)."""
     run = _run(spark, folder)
     t = run.tables
-    return sales_ops.category_sales(run.fact, t.order_items, t.products, t.category_translation)
+    return sales_ops.category_sales(run.fact, t.order_items, t.or_empty("products"), t.or_empty("category_translation"))
+
+
+def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, orders, sales and late hand-overs per seller, over valid orders."""
+    t = read_raw_tables(spark, folder)
+    return fulfilment_ops.seller_performance(t.shop_orders, t.order_items)
+
+
+def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments, orders and amount per payment type and instalment band, over valid orders."""
+    t = read_raw_tables(spark, folder)
+    return fulfilment_ops.payment_mix(t.shop_orders, t.order_payments)
 
 
 # -- customer-table reports -------------------------------------------------------------------

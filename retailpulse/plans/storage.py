@@ -60,6 +60,22 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def file_state(spark: SparkSession, uri: str) -> tuple[str, int, int]:
+    """A file's address, length and modification time, which change when it is replaced in place."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return uri, status.getLen(), status.getModificationTime()
+
+
+def has_partitions(spark: SparkSession, path: str) -> bool:
+    """Whether a partitioned table holds rows; writing an empty one leaves a folder without a schema."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{path}/*=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, through the cluster's Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -37,6 +37,11 @@ class RawTables:
             return self._get(name)
         raise AttributeError(name)
 
+    def or_empty(self, name: str) -> DataFrame:
+        """The table, or one without rows where an optional table is absent."""
+        df = self._get(name)
+        return df if df is not None else self.shop_orders.sparkSession.createDataFrame([], RAW_SCHEMAS[name])
+
     def present(self) -> dict[str, DataFrame]:
         """Every table that exists, read now."""
         out = {}
