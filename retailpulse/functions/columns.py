@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
+# Money as written may have more decimals; totals are rounded to cents, single values are not.
+MONEY_AS_WRITTEN = "decimal(28,10)"
 
 # A time text counts only in exactly this layout (the layout of the exports).
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -52,18 +54,19 @@ def ntz_literal(value: dt.datetime) -> Column:
 
 
 def parse_money(c: Column | str) -> Column:
-    """Plain decimal text to DECIMAL(18,2); null or unreadable text is null."""
+    """Plain decimal text to its value; null or unreadable text is null."""
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(MONEY))
+    return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(MONEY_AS_WRITTEN))
 
 
 def money_or_zero(c: Column | str) -> Column:
-    """Money text as DECIMAL(18,2), with unreadable or missing values counted as 0."""
-    return F.coalesce(parse_money(c), F.lit(0).cast(MONEY))
+    """Money text as its value, with unreadable or missing text counted as 0. Cast the sums to ``MONEY``."""
+    return F.coalesce(parse_money(c), F.lit(0).cast(MONEY_AS_WRITTEN))
 
 
 def is_plain_decimal(c: Column | str) -> Column:
-    return parse_money(c).isNotNull()
+    """Whether text is a plain decimal number of any length; false for null."""
+    return F.coalesce(_col(c).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
 def pad_zip(c: Column | str, width: int = 5) -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
@@ -143,7 +143,7 @@ def rfm_scores(metrics: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG, n:
 
 
 def approx_rfm_scores(metrics: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG, n: int | None = None) -> DataFrame:
-    """Scores from cut points estimated on one bounded sample (exact for small inputs)."""
+    """Scores from cut points close to the exact ones, found in one pass over the metrics."""
     b = config.score_buckets
     scored = approx_rank_buckets(
         metrics, PERSON, {"_r": "recency_days", "F_score": "frequency", "M_score": "monetary"}, b, n=n
@@ -229,3 +229,30 @@ def repeat_purchase_intervals(fact: DataFrame, max_task_rows: int = 1_000_000) -
             "days_since_previous"
         ),
     )
+
+
+def repurchase_curve(intervals: DataFrame, snapshot: dt.datetime) -> DataFrame:
+    """Share of orders not yet followed by another, by whole days since the order.
+
+    ``intervals`` comes from :func:`repeat_purchase_intervals`. A person's last order
+    waits until ``snapshot`` and counts among those at risk up to that length only, so
+    recent orders do not look like lost customers (a Kaplan-Meier estimate).
+    """
+    ended = intervals.where(F.col("days_since_previous").isNotNull()).select(
+        F.col("days_since_previous").alias("days"), F.lit(1).alias("returned")
+    )
+    last = intervals.groupBy(PERSON).agg(F.max("order_purchase_timestamp").alias("last"))
+    waiting = last.select(whole_days(ntz_literal(snapshot), F.col("last")).alias("days"), F.lit(0).alias("returned"))
+    lengths = ended.unionByName(waiting).groupBy("days").agg(
+        F.sum("returned").alias("n_returned"), F.count_if(F.col("returned") == 0).alias("n_open")
+    )
+    # One row per length in days, so few that one task orders them.
+    longer = Window.orderBy(F.desc("days"))
+    up_to = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return lengths.withColumn("at_risk", F.sum(F.col("n_returned") + F.col("n_open")).over(longer)).select(
+        "days",
+        "at_risk",
+        "n_returned",
+        "n_open",
+        F.product(1 - F.col("n_returned") / F.col("at_risk")).over(up_to).alias("still_away"),
+    )

@@ -1,4 +1,4 @@
-"""Sellers' and payments' share of valid orders."""
+"""Sellers' and payments' share of valid orders, and how long deliveries take."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, money_or_zero, parse_timestamp
+from ..functions.columns import MONEY, money_or_zero, month_label, parse_timestamp
 from .orders import clean_orders
 
 
@@ -46,3 +46,38 @@ def payment_mix(orders: DataFrame, payments: DataFrame, config: AnalyticsConfig
         F.count_distinct("order_id").alias("n_orders"),
         F.sum(money_or_zero("payment_value")).cast(MONEY).alias("amount"),
     )
+
+
+def _days(later: str, earlier: str) -> F.Column:
+    """Whole 24-hour periods between two times, rounded down: an hour too early is -1."""
+    seconds = F.timestamp_diff("SECOND", F.col(earlier), F.col(later))
+    return F.floor(seconds / 86_400)
+
+
+def delivery_delays(orders: DataFrame, customers: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per region and purchase month: delivered orders, days taken and promised, and the share that came late.
+
+    Repeated order rows count once, and an order whose account lies in several regions once in each.
+    Days and shares cover the orders with both times readable. Late is a later calendar day than promised.
+    """
+    places = customers.select("customer_id", "customer_state").distinct()
+    bought, came, promised = "order_purchase_timestamp", "order_delivered_customer_date", "order_estimated_delivery_date"
+    delivered = (
+        clean_orders(orders)
+        .where(F.col("order_status") == "delivered")
+        .join(places, "customer_id", "left")
+        .withColumn("customer_state", F.coalesce("customer_state", F.lit(config.unknown_place)))
+        .groupBy("order_id", "customer_state")
+        .agg(F.min(F.struct(bought, came, promised)).alias("o"))
+        .select("customer_state", "o.*")
+    )
+    timed = F.col(came).isNotNull() & F.col(promised).isNotNull()
+    late = F.to_date(came) > F.to_date(promised)
+    return delivered.groupBy("customer_state", month_label(bought).alias("order_year_month")).agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_if(timed).alias("n_timed"),
+        F.avg(F.when(timed, _days(came, bought))).alias("avg_delivery_days"),
+        F.avg(F.when(timed, _days(promised, bought))).alias("avg_promised_days"),
+        F.count_if(late).alias("n_late"),
+        F.avg(F.when(timed, late.cast("int"))).alias("late_share"),
+    )

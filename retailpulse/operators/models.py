@@ -5,25 +5,23 @@
 * ``churn_prediction_model``: probability of no valid purchase in the window
   after a cutoff, from each person's history before it (logistic regression);
 * ``clv_forecast_model``: valid revenue in the window after a cutoff
-  (gradient-boosted trees, clipped at zero).
+  (ridge regression, clipped at zero).
 
-Models learn from persons outside a holdout (ids ending in 0-3). Each learned
-model competes on a validation split of the learning set against the constant
-baseline (learning-set rate or mean) and the better one is kept, so held-out
-quality is never traded for fit.
+Models learn from persons outside a holdout (ids ending in 0-3). Both are penalised,
+so the less a person's history says about what follows, the closer their forecast
+stays to the average of the persons learned from.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,111 +103,81 @@ def rfm_kmeans_segments(customers: DataFrame, k: int = 4, seed: int = 7) -> Data
 def history_features(fact: DataFrame, cutoff: dt.datetime, horizon_days: int = 180) -> DataFrame:
     """Per person with a valid purchase before ``cutoff``: features from that history and the outcome.
 
-    Features use rows before the cutoff only; ``future_revenue`` and
-    ``future_orders`` count valid rows in [cutoff, cutoff + horizon).
+    Features use rows before the cutoff only, on a log scale; ``future_revenue`` and
+    ``no_purchase`` tell of the valid rows in [cutoff, cutoff + horizon).
     """
     c = ntz_literal(cutoff)
     end = ntz_literal(cutoff + dt.timedelta(days=horizon_days))
     ts = F.col("order_purchase_timestamp")
     valid = fact.where(F.col("is_valid_sale") & F.col(PERSON).isNotNull())
-    past = valid.where(ts < c).groupBy(PERSON).agg(
-        F.min(ts).alias("first_ts"),
-        F.max(ts).alias("last_ts"),
-        F.count_distinct("order_id").alias("n_orders"),
-        F.sum("order_revenue").cast("double").alias("spend"),
-        F.sum("n_items").cast("double").alias("items"),
+    before = lambda column: F.when(ts < c, F.col(column))
+    later = (ts >= c) & (ts < end)
+    per = valid.where(ts < end).groupBy(PERSON).agg(
+        F.min(before("order_purchase_timestamp")).alias("first_ts"),
+        F.max(before("order_purchase_timestamp")).alias("last_ts"),
+        F.greatest(F.count_distinct(before("order_id")), F.lit(1)).cast("double").alias("n_orders"),
+        F.greatest(F.sum(before("order_revenue")), F.lit(0)).cast("double").alias("spend"),
+        F.sum(before("n_items")).cast("double").alias("items"),
+        F.coalesce(F.sum(F.when(later, F.col("order_revenue"))), F.lit(0)).cast(MONEY).alias("future_revenue"),
+        (F.count_if(later) == 0).alias("no_purchase"),
     )
-    future = valid.where((ts >= c) & (ts < end)).groupBy(PERSON).agg(
-        F.sum("order_revenue").cast(MONEY).alias("future_revenue"), F.count(F.lit(1)).alias("future_rows")
-    )
-    return past.join(future, PERSON, "left").select(
+    return per.where(F.col("last_ts").isNotNull()).select(
         PERSON,
-        whole_days(c, F.col("last_ts")).cast("double").alias("recency"),
-        whole_days(F.col("last_ts"), F.col("first_ts")).cast("double").alias("tenure"),
-        F.col("n_orders").cast("double").alias("n_orders"),
-        F.log1p(F.greatest(F.col("spend"), F.lit(0.0))).alias("log_spend"),
-        (F.col("spend") / F.col("n_orders")).alias("order_value"),
-        F.col("items").alias("items"),
-        F.coalesce("future_revenue", F.lit(0).cast(MONEY)).alias("future_revenue"),
-        F.col("future_rows").isNull().alias("no_purchase"),
+        F.log1p(whole_days(c, F.col("last_ts")).cast("double")).alias("recency"),
+        F.log1p(whole_days(F.col("last_ts"), F.col("first_ts")).cast("double")).alias("tenure"),
+        F.log("n_orders").alias("n_orders"),
+        F.log1p("spend").alias("spend"),
+        F.log1p(F.col("spend") / F.col("n_orders")).alias("order_value"),
+        F.log1p("items").alias("items"),
+        "future_revenue",
+        "no_purchase",
     )
 
 
-MODEL_INPUTS = ("recency", "tenure", "n_orders", "log_spend", "order_value", "items")
+MODEL_INPUTS = ("recency", "tenure", "n_orders", "spend", "order_value", "items")
 
 
 def _holdout() -> Column:
     return F.substring(F.col(PERSON), -1, 1).isin(*HOLDOUT_DIGITS)
 
 
-def _log_loss(label: Column, p: Column) -> Column:
-    q = F.least(F.greatest(p, F.lit(1e-15)), F.lit(1 - 1e-15))
-    return -(F.when(label, F.log(q)).otherwise(F.log(1 - q)))
+def _inputs() -> list:
+    return [
+        VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
+    ]
+
 
+def churn_prediction_model(fact: DataFrame, cutoff: dt.datetime, horizon_days: int = 180) -> DataFrame:
+    """Per person active before ``cutoff``: label (no purchase in the window) and its learned probability.
 
-def churn_prediction_model(fact: DataFrame, cutoff: dt.datetime, horizon_days: int = 180, seed: int = 11) -> DataFrame:
-    """Per person active before ``cutoff``: label (no purchase in the window) and its learned probability."""
+    As if one more person had left and one had stayed, no probability is ever 0 or 1.
+    With nobody to learn from it is one half.
+    """
     data = materialize(history_features(fact, cutoff, horizon_days).withColumn("y", F.col("no_purchase").cast("double")))
     learn = data.where(~_holdout())
-    fit_part, check_part = learn.randomSplit([0.8, 0.2], seed)
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="raw"),
-            StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(labelCol="y", featuresCol="features", regParam=0.01, maxIter=100),
-        ]
-    )
+    n = learn.count()
+    learned = F.lit(0.0)
+    if n:
+        regression = LogisticRegression(labelCol="y", featuresCol="features", regParam=0.01, maxIter=100)
+        data = Pipeline(stages=[*_inputs(), regression]).fit(learn).transform(data)
+        # One column even if all persons learned from stayed.
+        learned = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+    p = (learned * n + 1) / (n + 2)
+    return data.select(PERSON, F.col("no_purchase").alias("label"), p.alias("churn_probability"))
+
 
-    def prob(model, df: DataFrame) -> DataFrame:
-        return model.transform(df).withColumn("p", vector_to_array("probability")[1])
-
-    rate_fit = fit_part.select(F.avg("y")).first()[0]
-    use_model = False
-    if rate_fit is not None and 0.0 < rate_fit < 1.0 and check_part.count() > 0:
-        model = pipe.fit(fit_part)
-        scored = prob(model, check_part)
-        losses = scored.select(
-            F.avg(_log_loss(F.col("no_purchase"), F.col("p"))).alias("m"),
-            F.avg(_log_loss(F.col("no_purchase"), F.lit(rate_fit))).alias("b"),
-        ).first()
-        use_model = losses["m"] is not None and losses["m"] <= losses["b"]
-    if use_model:
-        final = prob(pipe.fit(learn), data)
-        p = F.col("p")
-    else:
-        rate = learn.select(F.avg("y")).first()[0]
-        final = data
-        p = F.lit(float(rate if rate is not None else 0.5))
-    return final.select(PERSON, F.col("no_purchase").alias("label"), p.cast("double").alias("churn_probability"))
-
-
-def clv_forecast_model(fact: DataFrame, cutoff: dt.datetime, horizon_days: int = 180, seed: int = 13) -> DataFrame:
-    """Per person active before ``cutoff``: revenue in the window and its learned forecast (>= 0)."""
+def clv_forecast_model(fact: DataFrame, cutoff: dt.datetime, horizon_days: int = 180, penalty: float = 0.1) -> DataFrame:
+    """Per person active before ``cutoff``: revenue in the window and its learned forecast (>= 0).
+
+    ``penalty`` is that of standardised features and revenue. With nobody to learn from the forecast is 0.
+    """
     data = materialize(history_features(fact, cutoff, horizon_days).withColumn("y", F.col("future_revenue").cast("double")))
     learn = data.where(~_holdout())
-    fit_part, check_part = learn.randomSplit([0.8, 0.2], seed)
-    pipe = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(MODEL_INPUTS), outputCol="features"),
-            GBTRegressor(labelCol="y", featuresCol="features", maxDepth=3, maxIter=30, stepSize=0.1, seed=seed),
-        ]
-    )
-    clip = F.greatest(F.col("prediction"), F.lit(0.0))
-    mean_fit = fit_part.select(F.avg("y")).first()[0]
-    use_model = False
-    if mean_fit is not None and check_part.count() > 0 and fit_part.count() > 10:
-        scored = pipe.fit(fit_part).transform(check_part)
-        errs = scored.select(
-            F.avg((clip - F.col("y")) ** 2).alias("m"), F.avg((F.lit(mean_fit) - F.col("y")) ** 2).alias("b")
-        ).first()
-        use_model = errs["m"] is not None and errs["m"] <= errs["b"]
-    if use_model:
-        final = pipe.fit(learn).transform(data)
-        pred = clip
-    else:
-        mean = learn.select(F.avg("y")).first()[0]
-        final = data
-        pred = F.lit(float(mean if mean is not None and not math.isnan(mean) else 0.0))
-    return final.select(
-        PERSON, F.col("future_revenue").alias("actual_revenue"), pred.cast("double").alias("predicted_revenue")
-    )
+    spread = learn.select(F.stddev_pop("y")).first()[0]
+    forecast = F.lit(0.0)
+    if spread is not None:
+        regression = LinearRegression(labelCol="y", featuresCol="features", regParam=penalty * spread, solver="normal")
+        data = Pipeline(stages=[*_inputs(), regression]).fit(learn).transform(data)
+        forecast = F.greatest(F.col("prediction"), F.lit(0.0))
+    return data.select(PERSON, F.col("future_revenue").alias("actual_revenue"), forecast.alias("predicted_revenue"))

@@ -133,7 +133,7 @@ def build_fact_orders(
     orders_clean: DataFrame,
     customers: DataFrame,
     revenue: DataFrame,
-    zips: DataFrame,
+    zips: DataFrame | None,
     config: AnalyticsConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Join clean orders with accounts, revenue and zip points into the order fact table.
@@ -142,13 +142,13 @@ def build_fact_orders(
     account multiplies the order); nothing is de-duplicated. The zip table is
     one row per zip; adaptive execution broadcasts it when its measured size
     is under the broadcast threshold and otherwise shuffles with skew splitting.
+    Without ``zips``, the facts have no ``lat`` and ``lng``.
     """
     accounts = account_places(customers, config)
-    fact = (
-        orders_clean.join(accounts, "customer_id", "left")
-        .join(revenue, "order_id", "left")
-        .join(zips, "zip", "left")
-    )
+    fact = orders_clean.join(accounts, "customer_id", "left").join(revenue, "order_id", "left")
+    if zips is not None:
+        fact = fact.join(zips, "zip", "left")
+    point = [] if zips is None else [F.col(c).cast("double").alias(c) for c in ("lat", "lng")]
     ts = F.col("order_purchase_timestamp")
     unknown = F.lit(config.unknown_place)
     return fact.select(
@@ -165,8 +165,7 @@ def build_fact_orders(
         F.coalesce(F.col("n_items"), F.lit(0)).cast("bigint").alias("n_items"),
         F.coalesce(F.col("customer_city"), unknown).alias("customer_city"),
         F.coalesce(F.col("customer_state"), unknown).alias("customer_state"),
-        F.col("lat").cast("double").alias("lat"),
-        F.col("lng").cast("double").alias("lng"),
+        *point,
     )
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..config import KNOWN_ORDER_STATUSES, KNOWN_PAYMENT_TYPES, UNKNOWN_PLACE
 from ..functions.columns import ZIP_PATTERN, is_plain_decimal, is_readable_timestamp, pad_zip, parse_money
+from ..plans.storage import materialize
 from ..sources.schemas import MONEY_TEXT_COLUMNS, TIME_TEXT_COLUMNS
 
 COPIES = "_copies"
@@ -65,7 +66,8 @@ def quarantine(grouped: DataFrame, rules: dict[str, Column], out_cols: list[str]
     """
     names = list(rules)
     reasons = F.array(*[F.when(rules[r], F.lit(r)) for r in names])
-    flagged = grouped.select(*raw_cols, COPIES, F.array_compact(reasons).alias("_reasons"))
+    # Stored, since each of the three results reads it.
+    flagged = materialize(grouped.select(*raw_cols, COPIES, F.array_compact(reasons).alias("_reasons")))
     per_rule = flagged.select(*out_cols, F.explode("_reasons").alias("reason"), F.col(COPIES).alias("_n"))
     repeats = flagged.where(F.col(COPIES) > 1).select(
         *out_cols, F.lit("repeated_row").alias("reason"), (F.col(COPIES) - 1).alias("_n")
@@ -97,7 +99,7 @@ def validate_customers(customers: DataFrame) -> Quarantine:
         "missing_zip": zip_.isNull(),
         "malformed_zip": zip_.isNotNull() & ~F.coalesce(pad_zip(zip_).rlike(ZIP_PATTERN), F.lit(False)),
         "missing_city": F.col("customer_city").isNull()
-        | (F.regexp_replace(F.col("customer_city"), r"\s", "") == ""),
+        | (F.regexp_replace(F.col("customer_city"), r"(?U)\s", "") == ""),
         "missing_state": F.col("customer_state").isNull(),
         "conflicting_account": F.col("_variants") > 1,
     }
@@ -154,6 +156,9 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             )
         )
         values = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+        # A row without weight for each column, so that an empty table has its rows too.
+        none = df.sparkSession.createDataFrame([(c, None, 0) for c in cols], "column_name string, v string, n long")
+        values = values.unionByName(none)
         unreadable = F.lit(None).cast("boolean")
         for c, kind in checks.items():
             test = ~is_readable_timestamp("v") if kind == "time" else ~is_plain_decimal("v")

@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import cmp_to_key
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -382,39 +383,50 @@ def approx_rank_buckets(
     metrics: dict[str, str],
     buckets: int,
     n: int | None = None,
-    sample_rows: int = 100_000,
+    sample_rows: int = 20_000,
     seed: int = 29,
 ) -> DataFrame:
-    """Bucket columns from cut pairs estimated on one bounded sample.
+    """Bucket columns from cut pairs close to the exact ones.
 
-    A uniform sample of about ``sample_rows`` pairs places each cut within a few
-    thousandths of ``n`` ranks of the exact one (standard error ``n / (2 * sqrt(s))``);
-    inputs no larger than the sample are scored exactly. One sampling pass plus
-    the scoring projection, against three passes for the exact version.
+    A sample of about ``sample_rows`` rows gives candidates around each cut, a fifth of a
+    percent of the rows apart. One pass counts the rows between candidates, and the
+    candidate whose exact rank is nearest to the cut is taken. The exact version needs
+    further passes and sorts the rows around each cut.
     """
     if n is None:
         n = df.count()
     if n == 0:
         return df.select("*", *[F.lit(None).cast("int").alias(o) for o in metrics])
-    frac = min(1.0, sample_rows / n)
     wanted = list(dict.fromkeys(metrics.values()))
-    sample = df.select(id_col, *wanted)
-    if frac < 1.0:
-        sample = sample.sample(fraction=frac, seed=seed)
-    rows = sample.select(
-        F.col(id_col).cast("string").alias("id"), *[F.col(m).cast("string").alias(m) for m in wanted]
-    ).collect()
-    types = {c: df.schema[c].dataType for c in wanted + [id_col]}
-    cols = []
-    for out_name, metric in metrics.items():
-        pairs = sorted(
-            ((_from_text(r[metric], types[metric]), _from_text(r["id"], types[id_col])) for r in rows),
-            key=cmp_to_key(_cmp),
-        )
-        s = len(pairs)
-        cuts = []
-        for c in cut_ranks(n, buckets):
-            pos = min(s - 1, max(0, math.ceil(c * s / n) - 1)) if frac < 1.0 else c - 1
-            cuts.append(pairs[pos])
-        cols.append(score_from_cuts(metric, id_col, cuts, types[metric], types[id_col]).alias(out_name))
-    return df.select("*", *cols)
+    finder = RankCutFinder(df, id_col, wanted, n)
+    rows = (
+        df.select(F.col(id_col).cast("string").alias("id"), *[F.col(m).cast("string").alias(m) for m in wanted])
+        .sample(fraction=min(1.0, sample_rows / n), seed=seed)
+        .collect()
+    )
+    ranks = cut_ranks(n, buckets)
+    bounds = [_around_cuts(rows, m, finder.types[m], finder.types[id_col], ranks, n) for m in wanted]
+    counts = finder._range_counts([(m, None, None, n) for m in wanted], bounds)
+    cuts = {}
+    for i, m in enumerate(wanted):
+        reached = list(accumulate(counts.get((i, k), 0) for k in range(len(bounds[i]))))
+        cuts[m] = [bounds[i][min(range(len(reached)), key=lambda k: abs(reached[k] - rank))] for rank in ranks]
+    return df.select(
+        "*",
+        *[score_from_cuts(m, id_col, cuts[m], finder.types[m], finder.types[id_col]).alias(o) for o, m in metrics.items()],
+    )
+
+
+def _around_cuts(
+    rows: list, metric: str, vtype: T.DataType, itype: T.DataType, ranks: list[int], n: int, each_side: int = 8
+) -> list[tuple]:
+    """Sampled pairs at and around the places of the cut ranks, in order."""
+    pairs = sorted(((_from_text(r[metric], vtype), _from_text(r["id"], itype)) for r in rows), key=cmp_to_key(_cmp))
+    size = len(pairs)
+    step = max(1, size // 500)
+    places = {
+        min(size - 1, max(0, math.ceil(rank * size / n) - 1 + k * step))
+        for rank in ranks
+        for k in range(-each_side, each_side + 1)
+    }
+    return [pairs[place] for place in sorted(places)]

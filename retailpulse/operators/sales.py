@@ -39,9 +39,11 @@ def geo_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
     Sales follow each order's region; churn follows each person's home region.
     """
-    geo = _valid(fact).groupBy(STATE).agg(
-        *_sales_measures(), F.median("lat").alias("avg_lat"), F.median("lng").alias("avg_lng")
-    )
+    sales = _valid(fact).groupBy(STATE).agg(*_sales_measures())
+    # Orders share the few points of their zips, so medians weigh counted points instead of buffering orders.
+    points = _valid(fact).groupBy(STATE, "lat", "lng").agg(F.count(F.lit(1)).alias("n"))
+    middle = points.groupBy(STATE).agg(*[F.percentile(c, 0.5, F.col("n")).alias(f"avg_{c}") for c in ("lat", "lng")])
+    geo = sales.join(middle, STATE)
     churn = customers.groupBy(STATE).agg(
         round_half_even(F.count_if("is_churned") / F.count(F.lit(1)), 4).alias("churn_rate")
     )
@@ -61,8 +63,10 @@ def geo_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def top_states(geo: DataFrame, k: int = 10) -> DataFrame:
-    return geo.orderBy(F.desc("total_sales"), STATE).limit(k).select(STATE, "total_sales")
+def top_states(fact: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` regions with the highest sales."""
+    sales = _valid(fact).groupBy(STATE).agg(F.sum("order_revenue").cast(MONEY).alias("total_sales"))
+    return sales.orderBy(F.desc("total_sales"), STATE).limit(k).select(STATE, "total_sales")
 
 
 def _kpi_values(fact: DataFrame, customers: DataFrame, config: AnalyticsConfig) -> DataFrame:

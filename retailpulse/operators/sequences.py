@@ -1,13 +1,12 @@
 """Numbering rows within groups in order, with the previous row's value, under any skew.
 
 ``row_number`` and ``lag`` over ``Window.partitionBy(group)`` put a whole group in
-one task. Here the rows are first cut into ranges of the global order key
-``(group, order...)`` at boundaries sampled from the data, so a group holding a
-large share of the rows spans several ranges. Per (range, group) a small
-aggregate gives the row count and the last order key; a window over each
-group's ranges (at most the number of ranges) turns them into the group's
-offset and previous value at the start of each range. The final window runs
-per (range, group), whose size is bounded by the range size.
+one task. Here Spark first range-partitions the rows by ``(group, order...)``, so a
+group holding a large share of the rows spans several ranges, and stores them with
+their range. Per (range, group) a small aggregate gives the row count and the last
+order key; a window over each group's ranges turns them into the group's offset and
+previous value at the start of each range. The final window runs per (range, group),
+whose size is bounded by the range size.
 
 When all rows fit one task's bound, a single range is used and this is the
 plain partitioned window.
@@ -16,34 +15,11 @@ plain partitioned window.
 from __future__ import annotations
 
 import math
-from functools import cmp_to_key
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranking import _cmp
-
-
-def _key(cols: list[str]) -> Column:
-    return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-
-
-def _lit_key(values: tuple, cols: list[str], df: DataFrame) -> Column:
-    return F.struct(
-        *[F.lit(v).cast(df.schema[c].dataType).alias(f"k{i}") for i, (v, c) in enumerate(zip(values, cols))]
-    )
-
-
-def _range_of(df: DataFrame, cols: list[str], bounds: list[tuple]) -> Column:
-    key = _key(cols)
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key > _lit_key(bounds[mid], cols, df), search(mid + 1, hi)).otherwise(search(lo, mid))
-
-    return search(0, len(bounds))
+from ..plans.storage import materialize
 
 
 def number_within_groups(
@@ -52,26 +28,18 @@ def number_within_groups(
     order: list[str],
     carry: str,
     max_task_rows: int = 1_000_000,
-    seed: int = 23,
 ) -> DataFrame:
     """Add ``seq`` (1-based position in the group by ``order``) and ``prev_<carry>``.
 
     ``order`` must make rows unique within a group; ``carry`` is the column whose
     previous-row value is wanted (null for the first row of a group).
     """
-    n = df.count()
-    ranges = max(1, math.ceil(n / max_task_rows))
-    cols = [group] + list(order)
+    ranges = max(1, math.ceil(df.count() / max_task_rows))
     if ranges == 1:
         w = Window.partitionBy(group).orderBy(*order)
         return df.withColumn("seq", F.row_number().over(w)).withColumn(f"prev_{carry}", F.lag(carry).over(w))
-    ranges = min(ranges, 1024)
-    frac = min(1.0, 32 * ranges / n)
-    sample = df.select(*cols).sample(fraction=frac, seed=seed).limit(64 * ranges).collect()
-    keys = sorted({tuple(r) for r in sample}, key=cmp_to_key(_cmp))
-    step = max(1, len(keys) // ranges)
-    bounds = sorted({keys[i] for i in range(step, len(keys), step)}, key=cmp_to_key(_cmp))
-    ranged = df.withColumn("_range", _range_of(df, cols, bounds))
+    # Stored, because a range's number is only known where the rows were partitioned.
+    ranged = materialize(df.repartitionByRange(ranges, group, *order).withColumn("_range", F.spark_partition_id()))
     last = F.max(F.struct(*[F.col(c) for c in order], F.col(carry).alias("_carry")))
     per = ranged.groupBy("_range", group).agg(F.count(F.lit(1)).alias("_c"), last.alias("_last"))
     wg = Window.partitionBy(group).orderBy("_range")

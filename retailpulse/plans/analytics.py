@@ -31,8 +31,11 @@ class OrderAnalytics:
         config: AnalyticsConfig = DEFAULT_CONFIG,
         snapshot: dt.datetime | None = None,
         share_fact: bool = False,
+        points: bool = True,
     ) -> None:
         self.spark = spark
+        # Reports without coordinates leave the zip points out and never read them.
+        self.points = points
         # Store the fact table once when a report reads it more than once.
         self.share_fact = share_fact
         self.tables = tables
@@ -47,8 +50,11 @@ class OrderAnalytics:
         config: AnalyticsConfig = DEFAULT_CONFIG,
         fmt: str = "parquet",
         share_fact: bool = False,
+        points: bool = True,
+        paths: dict[str, str] | None = None,
     ) -> "OrderAnalytics":
-        return cls(spark, read_raw_tables(spark, root, fmt), config, share_fact=share_fact)
+        """A run over the tables in ``root``; ``paths`` names single tables kept elsewhere."""
+        return cls(spark, read_raw_tables(spark, root, fmt, paths), config, share_fact=share_fact, points=points)
 
     @cached_property
     def clean_orders(self) -> DataFrame:
@@ -69,14 +75,14 @@ class OrderAnalytics:
     @cached_property
     def fact(self) -> DataFrame:
         fact = order_ops.build_fact_orders(
-            self.clean_orders, self.tables.shop_customers, self.order_revenue, self.zip_centroids, self.config
+            self.clean_orders,
+            self.tables.shop_customers,
+            self.order_revenue,
+            self.zip_centroids if self.points else None,
+            self.config,
         )
         return materialize(fact) if self.share_fact else fact
 
-    @cached_property
-    def metrics_lazy(self) -> DataFrame:
-        return customer_ops.customer_metrics(self.fact, self.config, self.snapshot)
-
     @cached_property
     def person_aggregates(self) -> DataFrame:
         """Per-person aggregates (plus the no-person group), materialised once."""
@@ -91,7 +97,7 @@ class OrderAnalytics:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        """Customer metrics over the stored aggregates, read by the score passes."""
+        """Customer metrics over the stored aggregates."""
         snapshot = self.snapshot if self.snapshot is not None else self._person_stats["latest"]
         return customer_ops.metrics_from_aggregates(self.person_aggregates, snapshot)
 
@@ -99,6 +105,11 @@ class OrderAnalytics:
     def n_persons(self) -> int:
         return int(self._person_stats["n"])
 
+    @cached_property
+    def customer_values(self) -> DataFrame:
+        """Metrics, churn flag and lifetime values, for reports that need no scores."""
+        return customer_ops.customer_clv(customer_ops.churn_flags(self.metrics, self.config), self.config)
+
     @cached_property
     def customers(self) -> DataFrame:
         """The customer table (metrics, scores, segment, churn, CLV)."""
@@ -121,6 +132,5 @@ class OrderAnalytics:
     def at_snapshot(self, snapshot: dt.datetime) -> "OrderAnalytics":
         """The same tables seen from an earlier snapshot: later orders are ignored."""
         other = OrderAnalytics(self.spark, self.tables, self.config, snapshot)
-        if "fact" in self.__dict__:
-            other.__dict__["fact"] = self.__dict__["fact"]
+        other.__dict__["fact"] = self.fact
         return other

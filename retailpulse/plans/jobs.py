@@ -21,15 +21,17 @@ from ..operators import cohorts as cohort_ops
 from ..operators import orders as order_ops
 from ..operators import quality as quality_ops
 from ..operators import sales as sales_ops
-from ..sources.readers import RawTables
+from ..sources.readers import RawTables, load_inputs_report
 from ..sources.schemas import REQUIRED_TABLES
 from ..sources.writers import write_csv_folder, write_table
 from .analytics import OrderAnalytics
-from .storage import file_state, materialize, new_run_id, path_exists
+from .storage import drops_intermediates, file_state, has_partitions, materialize, new_run_id, path_exists
 
 log = logging.getLogger("retailpulse.jobs")
 
 REPORT_TABLES = ("fact_orders", "dim_customers_rfm", "cohort_table", "geo_sales", "kpi_summary")
+
+
 class InputCheckError(ValueError):
     """Required inputs are absent or lack declared columns."""
 
@@ -71,17 +73,16 @@ def _downstream(run: OrderAnalytics, fact_path: str, fmt: str) -> dict[str, Data
 
 def _shared(run: OrderAnalytics) -> OrderAnalytics:
     """The run with its fact table stored once, for jobs that build several tables from it."""
-    return run if "fact" in run.__dict__ else run.with_fact(materialize(run.fact))
+    return run.with_fact(run.fact if "fact" in run.__dict__ else materialize(run.fact))
 
 
 def dashboard_tables(run: OrderAnalytics) -> dict[str, DataFrame]:
     """The ten tables behind the dashboard visuals."""
     run = _shared(run)
-    geo = sales_ops.geo_sales(run.fact, run.customers)
     c = run.customers
     return {
         "segment_counts": sales_ops.segment_counts(c),
-        "top_states": sales_ops.top_states(geo, 10),
+        "top_states": sales_ops.top_states(run.fact, 10),
         "churn_check": sales_ops.churn_check(c),
         "kpi_cards": sales_ops.kpi_cards(run.fact, c, run.config),
         "recency_frequency": sales_ops.recency_frequency(c),
@@ -93,11 +94,12 @@ def dashboard_tables(run: OrderAnalytics) -> dict[str, DataFrame]:
     }
 
 
+@drops_intermediates
 def run_order_analytics(run: OrderAnalytics, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Check inputs, build the five report tables and write each under ``out_dir``.
 
-    Returns (table_name, row_count). Rows read and dropped by order cleaning
-    and rows written per table are logged and written to ``_run_report``.
+    Returns (table_name, row_count). Rows read per input, rows dropped by order
+    cleaning and rows written per table are logged and written to ``_run_report``.
     """
     check_inputs(run.tables)
     fact_path = f"{out_dir}/fact_orders"
@@ -106,19 +108,13 @@ def run_order_analytics(run: OrderAnalytics, out_dir: str, fmt: str = "parquet")
         n = write_table(df, f"{out_dir}/{name}", fmt)
         written.append((name, n))
         log.info("wrote %s: %d rows", name, n)
-    cleaned = order_ops.cleaning_counts(run.tables.shop_orders).first().asDict()
-    report = [
-        {
-            "table_name": name,
-            "rows_written": n,
-            "rows_read": cleaned.get("rows_read") if name == "fact_orders" else None,
-            "rows_dropped": cleaned.get("rows_dropped") if name == "fact_orders" else None,
-        }
-        for name, n in written
-    ]
-    log.info("order cleaning: %s", cleaned)
+    dropped = order_ops.cleaning_counts(run.tables.shop_orders).first()["rows_dropped"]
+    report = [(name, None, None, n) for name, n in written]
+    for name, n, _ in load_inputs_report(run.spark, run.tables).collect():
+        report.append((name, n, dropped if name == "shop_orders" else 0, None))
+        log.info("read %s: %d rows, dropped %d", *report[-1][:3])
     run.spark.createDataFrame(
-        report, "table_name string, rows_written long, rows_read long, rows_dropped long"
+        report, "table_name string, rows_read long, rows_dropped long, rows_written long"
     ).coalesce(1).write.mode("overwrite").json(f"{out_dir}/_run_report")
     return _counts(run.spark, written)
 
@@ -155,6 +151,7 @@ def _write_manifest(spark: SparkSession, out_dir: str, record: dict) -> None:
     )
 
 
+@drops_intermediates
 def resume_order_analytics(
     run: OrderAnalytics, out_dir: str, fmt: str = "parquet", stop_after: int | None = None
 ) -> DataFrame:
@@ -203,6 +200,7 @@ def read_complete_table(spark: SparkSession, out_dir: str, name: str, fmt: str =
 # -- exports -------------------------------------------------------------------------------------
 
 
+@drops_intermediates
 def export_tables(run: OrderAnalytics, out_dir: str) -> DataFrame:
     """Write the five report tables as header-led CSV folders; returns rows written per table."""
     rows = [(name, write_csv_folder(df, f"{out_dir}/{name}")) for name, df in report_tables(_shared(run)).items()]
@@ -219,15 +217,19 @@ def partitioned_fact_export(run: OrderAnalytics, out_dir: str, months: list[str]
     fact = run.fact
     if months is not None:
         fact = fact.where(F.col("order_year_month").isin(*months))
+    fact = fact.hint("rebalance", "order_year_month")  # few files per month, however many tasks
     write_table(fact, path, "parquet", partition_by=["order_year_month"], dynamic_partitions=months is not None)
+    if not has_partitions(run.spark, path):
+        return run.spark.createDataFrame([], "order_year_month string, rows_written long")
     stored = run.spark.read.parquet(path)
     if months is not None:
         stored = stored.where(F.col("order_year_month").isin(*months))
-    return stored.groupBy(F.col("order_year_month").cast("string").alias("order_year_month")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows_written")
-    )
+    # Counted now, since the next export replaces the files.
+    counts = stored.groupBy(F.col("order_year_month").cast("string")).count().collect()
+    return run.spark.createDataFrame(counts, "order_year_month string, rows_written long")
 
 
+@drops_intermediates
 def refresh_dashboard_tables(run: OrderAnalytics, out_dir: str) -> DataFrame:
     """Rebuild and write the ten dashboard tables; returns their row counts."""
     rows = [(name, write_table(df, f"{out_dir}/{name}")) for name, df in dashboard_tables(run).items()]

@@ -25,19 +25,19 @@ from ..operators import sales as sales_ops
 from ..sources.readers import load_inputs_report, read_raw_tables
 from . import jobs
 from .analytics import OrderAnalytics
-from .storage import materialize, output_root
+from .storage import materialize, new_run_id, output_root
 
 BACKTEST_SNAPSHOT = dt.datetime(2018, 1, 1)
 log = logging.getLogger("retailpulse.queries")
 
 
-def _run(spark: SparkSession, folder: str, share_fact: bool = False) -> OrderAnalytics:
-    return OrderAnalytics.from_folder(spark, folder, share_fact=share_fact)
+def _run(spark: SparkSession, folder: str) -> OrderAnalytics:
+    return OrderAnalytics.from_folder(spark, folder)
 
 
-def _shared(spark: SparkSession, folder: str) -> OrderAnalytics:
-    """A run for reports reading the fact table twice (directly and through the customer table)."""
-    return _run(spark, folder, share_fact=True)
+def _sales(spark: SparkSession, folder: str, share_fact: bool = False) -> OrderAnalytics:
+    """A run for reports without coordinates; ``share_fact`` for those that read the fact table twice."""
+    return OrderAnalytics.from_folder(spark, folder, share_fact=share_fact, points=False)
 
 
 # -- inputs and order grain ---------------------------------------------------------------
@@ -84,12 +84,12 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per person with a valid sale: purchases, frequency, monetary, home place, recency, tenure, order value."""
-    return _run(spark, folder).metrics_lazy
+    return _sales(spark, folder).metrics
 
 
 def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Exact equal-count 1-5 recency, frequency and monetary scores over all persons, and their code."""
-    run = _run(spark, folder)
+    run = _sales(spark, folder)
     return customer_ops.rfm_scores(run.metrics, run.config, run.n_persons).select(
         "customer_unique_id", "recency_days", "frequency", "monetary", "R_score", "F_score", "M_score", "RFM_score"
     )
@@ -97,7 +97,7 @@ def rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     """RFM scores from cut points estimated on a bounded sample, for very large person tables."""
-    run = _run(spark, folder)
+    run = _sales(spark, folder)
     return customer_ops.approx_rfm_scores(run.metrics, run.config, run.n_persons).select(
         "customer_unique_id", "R_score", "F_score", "M_score"
     )
@@ -105,23 +105,23 @@ def approx_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's segment label from their three scores."""
-    return _run(spark, folder).customers.select(
+    return _sales(spark, folder).customers.select(
         "customer_unique_id", "R_score", "F_score", "M_score", "RFM_segment"
     )
 
 
 def churn_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Persons whose last valid purchase lies more than the churn window before the snapshot."""
-    run = _run(spark, folder)
-    return customer_ops.churn_flags(run.metrics_lazy, run.config).select(
+    run = _sales(spark, folder)
+    return customer_ops.churn_flags(run.metrics, run.config).select(
         "customer_unique_id", "last_purchase_date", "recency_days", "is_churned"
     )
 
 
 def customer_clv(spark: SparkSession, folder: str) -> DataFrame:
     """Historical and projected two-year lifetime value per person."""
-    run = _run(spark, folder)
-    flagged = customer_ops.churn_flags(run.metrics_lazy, run.config)
+    run = _sales(spark, folder)
+    flagged = customer_ops.churn_flags(run.metrics, run.config)
     return customer_ops.customer_clv(flagged, run.config).select(
         "customer_unique_id", "CLV_historical", "CLV_projected"
     )
@@ -129,12 +129,12 @@ def customer_clv(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_customers_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """The customer table: metrics, scores, segment, churn flag and lifetime values."""
-    return _run(spark, folder).customers
+    return _sales(spark, folder).customers
 
 
 def rfm_at_snapshot(spark: SparkSession, folder: str, snapshot: dt.datetime = BACKTEST_SNAPSHOT) -> DataFrame:
     """The customer table as it stood at ``snapshot`` (later orders ignored)."""
-    return _run(spark, folder).at_snapshot(snapshot).customers.select(
+    return _sales(spark, folder).at_snapshot(snapshot).customers.select(
         "customer_unique_id",
         "frequency",
         "monetary",
@@ -151,7 +151,7 @@ def rfm_at_snapshot(spark: SparkSession, folder: str, snapshot: dt.datetime = BA
 
 def segment_migration(spark: SparkSession, folder: str, snapshot: dt.datetime = BACKTEST_SNAPSHOT) -> DataFrame:
     """Persons per (segment at an earlier snapshot, segment now); absent earlier means ``new``."""
-    run = _shared(spark, folder)
+    run = _sales(spark, folder, share_fact=True)
     before = run.at_snapshot(snapshot).customers.select(
         "customer_unique_id", F.col("RFM_segment").alias("segment_before")
     )
@@ -165,13 +165,23 @@ def segment_migration(spark: SparkSession, folder: str, snapshot: dt.datetime =
 
 def person_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Per person: accounts, clean orders placed through them and regions spanned."""
-    run = _run(spark, folder)
+    run = _sales(spark, folder)
     return quality_ops.person_accounts(run.tables.shop_customers, run.clean_orders)
 
 
 def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's valid orders in sequence with whole days since the previous one."""
-    return customer_ops.repeat_purchase_intervals(_run(spark, folder).fact)
+    return customer_ops.repeat_purchase_intervals(_sales(spark, folder).fact)
+
+
+def repurchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders not yet followed by another, by days since the order; helps to choose the churn window."""
+    run = _sales(spark, folder, share_fact=True)
+    intervals = materialize(customer_ops.repeat_purchase_intervals(run.fact))
+    latest = customer_ops.valid_sales(run.fact).agg(F.max("order_purchase_timestamp")).first()[0]
+    if latest is None:
+        latest = BACKTEST_SNAPSHOT  # nobody bought, so there is nothing to measure
+    return customer_ops.repurchase_curve(intervals, latest)
 
 
 # -- cohorts --------------------------------------------------------------------------------
@@ -179,32 +189,32 @@ def repeat_purchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly retention per first-purchase cohort: buyers per month offset, size and rate."""
-    return _run(spark, folder).cohorts
+    return _sales(spark, folder).cohorts
 
 
 def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Cohort retention pivoted to one row per cohort and one column per month offset."""
-    return cohort_ops.cohort_matrix(_run(spark, folder).cohorts, 25)
+    return cohort_ops.cohort_matrix(_sales(spark, folder).cohorts, 25)
 
 
 def retention_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Per month offset: active persons over the size of cohorts old enough to reach it."""
-    return cohort_ops.retention_curve(_run(spark, folder).cohorts)
+    return cohort_ops.retention_curve(_sales(spark, folder).cohorts)
 
 
 def cumulative_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each cohort that bought again within k months."""
-    return cohort_ops.cumulative_retention(_run(spark, folder).fact)
+    return cohort_ops.cumulative_retention(_sales(spark, folder).fact)
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: buying persons, split into first-time and returning."""
-    return cohort_ops.monthly_active_customers(_run(spark, folder).fact)
+    return cohort_ops.monthly_active_customers(_sales(spark, folder).fact)
 
 
 def churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     """Churned share of each first-purchase cohort."""
-    return cohort_ops.churn_by_cohort(_run(spark, folder).customers)
+    return cohort_ops.churn_by_cohort(_sales(spark, folder).customer_values)
 
 
 # -- regions, months and KPIs -----------------------------------------------------------------
@@ -212,61 +222,60 @@ def churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def geo_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: sales, orders, persons, median point, order value and churn, largest first."""
-    run = _shared(spark, folder)
-    return sales_ops.geo_sales(run.fact, run.customers)
+    run = OrderAnalytics.from_folder(spark, folder, share_fact=True)
+    return sales_ops.geo_sales(run.fact, run.customer_values)
 
 
 def top_states(spark: SparkSession, folder: str) -> DataFrame:
     """The ten regions with the highest sales."""
-    run = _shared(spark, folder)
-    return sales_ops.top_states(sales_ops.geo_sales(run.fact, run.customers), 10)
+    return sales_ops.top_states(_sales(spark, folder).fact, 10)
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Eight headline metrics as (metric, value) rows."""
-    run = _shared(spark, folder)
-    return sales_ops.kpi_summary(run.fact, run.customers, run.config)
+    run = _sales(spark, folder, share_fact=True)
+    return sales_ops.kpi_summary(run.fact, run.customer_values, run.config)
 
 
 def kpi_cards(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI-card values as one wide row."""
-    run = _shared(spark, folder)
-    return sales_ops.kpi_cards(run.fact, run.customers, run.config)
+    run = _sales(spark, folder, share_fact=True)
+    return sales_ops.kpi_cards(run.fact, run.customer_values, run.config)
 
 
 def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase month: sales, orders, persons and average order value."""
-    return sales_ops.monthly_sales(_run(spark, folder).fact)
+    return sales_ops.monthly_sales(_sales(spark, folder).fact)
 
 
 def monthly_sales_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month change and running total of monthly sales."""
-    return sales_ops.monthly_sales_growth(sales_ops.monthly_sales(_run(spark, folder).fact))
+    return sales_ops.monthly_sales_growth(sales_ops.monthly_sales(_sales(spark, folder).fact))
 
 
 def state_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, orders and persons per region and month."""
-    return sales_ops.state_monthly_sales(_run(spark, folder).fact)
+    return sales_ops.state_monthly_sales(_sales(spark, folder).fact)
 
 
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales subtotals per region and month, per region, and overall, in one table."""
-    return sales_ops.sales_rollup(_run(spark, folder).fact)
+    return sales_ops.sales_rollup(_sales(spark, folder).fact)
 
 
 def order_status_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and revenue per order status as written, valid or not."""
-    return sales_ops.order_status_funnel(_run(spark, folder).fact)
+    return sales_ops.order_status_funnel(_sales(spark, folder).fact)
 
 
 def state_city_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales per region and normalised city name."""
-    return sales_ops.state_city_sales(_run(spark, folder).fact)
+    return sales_ops.state_city_sales(_sales(spark, folder).fact)
 
 
 def category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Valid sales by product category (English name when translated)."""
-    run = _run(spark, folder)
+    run = _sales(spark, folder)
     t = run.tables
     return sales_ops.category_sales(run.fact, t.order_items, t.or_empty("products"), t.or_empty("category_translation"))
 
@@ -283,43 +292,49 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment_ops.payment_mix(t.shop_orders, t.order_payments)
 
 
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from purchase to delivery, days promised and the late share, per region and purchase month."""
+    t = read_raw_tables(spark, folder)
+    return fulfilment_ops.delivery_delays(t.shop_orders, t.shop_customers)
+
+
 # -- customer-table reports -------------------------------------------------------------------
 
 
 def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Persons per segment, largest first."""
-    return sales_ops.segment_counts(_run(spark, folder).customers)
+    return sales_ops.segment_counts(_sales(spark, folder).customers)
 
 
 def churn_check(spark: SparkSession, folder: str) -> DataFrame:
     """Churned, active and total persons with the unrounded churn rate."""
-    return sales_ops.churn_check(_run(spark, folder).customers)
+    return sales_ops.churn_check(_sales(spark, folder).customer_values)
 
 
 def recency_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Person counts per (recency days, frequency) pair."""
-    return sales_ops.recency_frequency(_run(spark, folder).customers)
+    return sales_ops.recency_frequency(_sales(spark, folder).customer_values)
 
 
 def segment_clv(spark: SparkSession, folder: str) -> DataFrame:
     """Per segment: persons, CLV totals and means, and share of historical CLV."""
-    return sales_ops.segment_clv(_run(spark, folder).customers)
+    return sales_ops.segment_clv(_sales(spark, folder).customers)
 
 
 def rfm_score_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Persons per occurring score triple with its segment."""
-    return sales_ops.rfm_score_matrix(_run(spark, folder).customers)
+    return sales_ops.rfm_score_matrix(_sales(spark, folder).customers)
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten persons with the highest historical lifetime value."""
-    return sales_ops.top_customers(_run(spark, folder).customers, 10, "CLV_historical")
+    return sales_ops.top_customers(_sales(spark, folder).customers, 10, "CLV_historical")
 
 
 def clv_deciles(spark: SparkSession, folder: str) -> DataFrame:
     """Ten exact equal-count groups by historical CLV with size, range, total and share."""
-    run = _run(spark, folder)
-    return sales_ops.clv_deciles(materialize(run.customers), run.n_persons, run.config.rank_selection_rows)
+    run = _sales(spark, folder)
+    return sales_ops.clv_deciles(materialize(run.customer_values), run.n_persons, run.config.rank_selection_rows)
 
 
 # -- approximate variants for very large inputs -----------------------------------------------
@@ -327,12 +342,12 @@ def clv_deciles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_customers_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct buying persons per month from a sketch (exact for small months)."""
-    return approx_ops.approx_distinct_customers_monthly(_run(spark, folder).fact)
+    return approx_ops.approx_distinct_customers_monthly(_sales(spark, folder).fact)
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: approximate median, 90th and 99th percentile of order revenue."""
-    return approx_ops.approx_order_value_quantiles(_run(spark, folder).fact)
+    return approx_ops.approx_order_value_quantiles(_sales(spark, folder).fact)
 
 
 def approx_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,6 +381,11 @@ def _out(spark: SparkSession, name: str) -> str:
     return f"{output_root(spark)}/{name}"
 
 
+def _run_out(spark: SparkSession, name: str) -> str:
+    """Output folder of one call, for jobs whose result reads what they wrote."""
+    return f"{_out(spark, name)}/{new_run_id()}"
+
+
 def dedupe_raw_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Writes de-duplicated copies under the output folder; returns rows removed per table."""
     return jobs.dedupe_raw_tables(read_raw_tables(spark, folder), _out(spark, "dedupe_raw_tables"))
@@ -375,28 +395,28 @@ def validate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Order rows breaking a rule (bad purchase time, unknown status or account, repeats), one row per rule; writes quarantine, clean rows and counts per rule."""
     t = read_raw_tables(spark, folder)
     q = quality_ops.validate_orders(t.shop_orders, t.shop_customers)
-    return jobs.write_quarantine(q, _out(spark, "validate"), "shop_orders")
+    return jobs.write_quarantine(q, _run_out(spark, "validate"), "shop_orders")
 
 
 def validate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Account rows with missing or malformed place data, conflicting copies or repeats; writes quarantine and clean rows."""
     t = read_raw_tables(spark, folder)
     q = quality_ops.validate_customers(t.shop_customers)
-    return jobs.write_quarantine(q, _out(spark, "validate"), "shop_customers")
+    return jobs.write_quarantine(q, _run_out(spark, "validate"), "shop_customers")
 
 
 def validate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Order lines with unreadable or negative money, unknown orders or repeats; writes quarantine and clean rows."""
     t = read_raw_tables(spark, folder)
     q = quality_ops.validate_order_lines(t.order_items, t.shop_orders)
-    return jobs.write_quarantine(q, _out(spark, "validate"), "order_items")
+    return jobs.write_quarantine(q, _run_out(spark, "validate"), "order_items")
 
 
 def validate_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Payments with unreadable or non-positive values, unknown types or orders, or repeats; writes quarantine and clean rows."""
     t = read_raw_tables(spark, folder)
     q = quality_ops.validate_payments(t.order_payments, t.shop_orders)
-    return jobs.write_quarantine(q, _out(spark, "validate"), "order_payments")
+    return jobs.write_quarantine(q, _run_out(spark, "validate"), "order_payments")
 
 
 # -- jobs that write report tables ----------------------------------------------------------------
@@ -542,11 +562,10 @@ MODEL_CUTOFF = dt.datetime(2018, 4, 1)
 def incremental_customer_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Customer table from state stored for orders before the cutoff plus the later orders as a batch."""
     from .incremental import incremental_customer_refresh as refresh
-    from .storage import new_run_id
 
-    run = _run(spark, folder)
-    root = f"{_out(spark, 'incremental_customer_refresh')}/{new_run_id()}"
-    return refresh(run.fact, root, REFRESH_CUTOFF, run.config).select(
+    run = _sales(spark, folder)
+    root = _run_out(spark, "incremental_customer_refresh")
+    return refresh(materialize(run.fact), root, REFRESH_CUTOFF, run.config).select(
         "customer_unique_id",
         "frequency",
         "monetary",
@@ -562,10 +581,9 @@ def incremental_customer_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Fact table kept by merging quarterly batches and a re-sent year by order id."""
     from .incremental import upsert_fact_orders as upsert
-    from .storage import new_run_id
 
-    run = _run(spark, folder)
-    path = f"{_out(spark, 'upsert_fact_orders')}/{new_run_id()}/fact_orders"
+    run = _sales(spark, folder)
+    path = f"{_run_out(spark, 'upsert_fact_orders')}/fact_orders"
     return upsert(run, path).select(
         "order_id",
         "customer_unique_id",
@@ -584,18 +602,18 @@ def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Persons in four clusters of standardised log RFM features."""
     from ..operators.models import rfm_kmeans_segments as kmeans
 
-    return kmeans(_run(spark, folder).customers)
+    return kmeans(_sales(spark, folder).customers)
 
 
 def churn_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learned probability that an active person makes no valid purchase in the next 180 days."""
     from ..operators.models import churn_prediction_model as model
 
-    return model(_run(spark, folder).fact, MODEL_CUTOFF)
+    return model(_sales(spark, folder).fact, MODEL_CUTOFF)
 
 
 def clv_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     """Learned forecast of each active person's valid revenue in the next 180 days."""
     from ..operators.models import clv_forecast_model as model
 
-    return model(_run(spark, folder).fact, MODEL_CUTOFF)
+    return model(_sales(spark, folder).fact, MODEL_CUTOFF)

@@ -34,9 +34,9 @@ SELECT 'order_items' AS table_name, 'seller_id' AS column_name, CAST(count(*) AS
 UNION ALL
 SELECT 'order_items' AS table_name, 'shipping_limit_date' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(shipping_limit_date) AS BIGINT) AS n_nulls, CAST(count(DISTINCT shipping_limit_date) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE shipping_limit_date IS NOT NULL AND NOT ((regexp_full_match(shipping_limit_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND substr(shipping_limit_date, 1, 4) <> '0000') AND try_strptime(shipping_limit_date, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS BIGINT) AS n_unreadable FROM order_items
 UNION ALL
-SELECT 'order_items' AS table_name, 'price' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(price) AS BIGINT) AS n_nulls, CAST(count(DISTINCT price) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE price IS NOT NULL AND NOT (regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(price AS DECIMAL(18,2)) IS NOT NULL)) AS BIGINT) AS n_unreadable FROM order_items
+SELECT 'order_items' AS table_name, 'price' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(price) AS BIGINT) AS n_nulls, CAST(count(DISTINCT price) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE price IS NOT NULL AND NOT regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?')) AS BIGINT) AS n_unreadable FROM order_items
 UNION ALL
-SELECT 'order_items' AS table_name, 'freight_value' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(freight_value) AS BIGINT) AS n_nulls, CAST(count(DISTINCT freight_value) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE freight_value IS NOT NULL AND NOT (regexp_full_match(freight_value, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(freight_value AS DECIMAL(18,2)) IS NOT NULL)) AS BIGINT) AS n_unreadable FROM order_items
+SELECT 'order_items' AS table_name, 'freight_value' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(freight_value) AS BIGINT) AS n_nulls, CAST(count(DISTINCT freight_value) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE freight_value IS NOT NULL AND NOT regexp_full_match(freight_value, '-?[0-9]+(\.[0-9]+)?')) AS BIGINT) AS n_unreadable FROM order_items
 UNION ALL
 SELECT 'order_payments' AS table_name, 'order_id' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(order_id) AS BIGINT) AS n_nulls, CAST(count(DISTINCT order_id) AS BIGINT) AS n_distinct, CAST(NULL AS BIGINT) AS n_unreadable FROM order_payments
 UNION ALL
@@ -46,7 +46,7 @@ SELECT 'order_payments' AS table_name, 'payment_type' AS column_name, CAST(count
 UNION ALL
 SELECT 'order_payments' AS table_name, 'payment_installments' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(payment_installments) AS BIGINT) AS n_nulls, CAST(count(DISTINCT payment_installments) AS BIGINT) AS n_distinct, CAST(NULL AS BIGINT) AS n_unreadable FROM order_payments
 UNION ALL
-SELECT 'order_payments' AS table_name, 'payment_value' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(payment_value) AS BIGINT) AS n_nulls, CAST(count(DISTINCT payment_value) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE payment_value IS NOT NULL AND NOT (regexp_full_match(payment_value, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(payment_value AS DECIMAL(18,2)) IS NOT NULL)) AS BIGINT) AS n_unreadable FROM order_payments
+SELECT 'order_payments' AS table_name, 'payment_value' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(payment_value) AS BIGINT) AS n_nulls, CAST(count(DISTINCT payment_value) AS BIGINT) AS n_distinct, CAST(count(*) FILTER (WHERE payment_value IS NOT NULL AND NOT regexp_full_match(payment_value, '-?[0-9]+(\.[0-9]+)?')) AS BIGINT) AS n_unreadable FROM order_payments
 UNION ALL
 SELECT 'geolocation' AS table_name, 'geolocation_zip_code_prefix' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(geolocation_zip_code_prefix) AS BIGINT) AS n_nulls, CAST(count(DISTINCT geolocation_zip_code_prefix) AS BIGINT) AS n_distinct, CAST(NULL AS BIGINT) AS n_unreadable FROM geolocation
 UNION ALL

@@ -9,11 +9,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_DIR_CONF = "retailpulse.output.dir"
 
+#: Intermediate tables of the job that is running, if it drops them at its end.
+_stored: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("stored", default=None)
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, setting it from ``spark.checkpoint.dir`` if needed."""
@@ -41,9 +47,29 @@ def materialize(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/retailpulse-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if (stored := _stored.get()) is not None:
+        stored.append((spark, path))
     return spark.read.parquet(path)
 
 
+def drops_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For jobs that have written all they compute when they return: remove the tables they materialised."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        made: list[tuple[SparkSession, str]] = []
+        token = _stored.set(made)
+        try:
+            return job(*args, **kwargs)
+        finally:
+            _stored.reset(token)
+            for spark, path in made:
+                hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+                hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+    return run
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs called without an explicit location write their tables.
 

@@ -35,8 +35,24 @@ def write_table(
 MONEY_DOUBLE_COLUMNS = ("avg_order_value", "CLV_historical", "CLV_projected")
 
 
+#: Metrics of a (metric, value) table that hold money.
+MONEY_METRICS = ("total_sales", "average_order_value", "avg_clv_historical", "avg_clv_projected")
+
+
+def _metric_text() -> F.Column:
+    """A metric's value without an exponent: money with two decimals, counts whole, rates as they are."""
+    value = F.col("value")
+    return (
+        F.when(F.col("metric").isin(*MONEY_METRICS), value.cast("decimal(38,2)").cast("string"))
+        .when(value == F.rint(value), value.cast("decimal(38,0)").cast("string"))
+        .otherwise(value.cast("string"))
+    )
+
+
 def csv_ready(df: DataFrame) -> DataFrame:
     """Money (decimals and the money doubles) as two-decimal numbers; other columns as they are."""
+    if df.columns == ["metric", "value"]:
+        return df.select("metric", _metric_text().alias("value"))
     cols = []
     for f in df.schema.fields:
         money_double = isinstance(f.dataType, T.DoubleType) and f.name in MONEY_DOUBLE_COLUMNS
@@ -56,6 +72,7 @@ def write_csv_folder(df: DataFrame, path: str) -> int:
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
         .option("nullValue", "")
+        .option("lineSep", "\n")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -65,11 +82,18 @@ def write_csv_folder(df: DataFrame, path: str) -> int:
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv_folder` back with the table's schema."""
+    """Read a folder written by :func:`write_csv_folder` back with the table's schema.
+
+    An empty field is null and a quoted empty one is empty text; the mark for null is a
+    character that no export holds. Quoted text may span lines.
+    """
     return (
         spark.read.option("header", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .option("nullValue", "")
+        .option("nullValue", "\uffff")
+        .option("emptyValue", "")
+        .option("multiLine", True)
+        .option("lineSep", "\n")
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

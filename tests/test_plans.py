@@ -25,3 +25,16 @@ def test_order_scan_reads_only_needed_columns(spark):
     plan = reports.fact_orders(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.splitlines() if "shop_orders.parquet" in line and "ReadSchema" in line]
     assert scan and "order_approved_at" not in scan[0] and "order_purchase_timestamp" in scan[0]
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["top_states", "kpi_summary", "kpi_cards", "churn_check", "recency_frequency", "churn_by_cohort", "monthly_sales"],
+)
+def test_reports_skip_scores_and_points_they_do_not_return(spark, monkeypatch, name):
+    def unwanted(*args, **kwargs):
+        raise AssertionError("computed for nothing")
+
+    monkeypatch.setattr("retailpulse.operators.customers.rfm_scores", unwanted)
+    monkeypatch.setattr("retailpulse.operators.orders.zip_centroids", unwanted)
+    assert getattr(reports, name)(spark, data_dir("sf0.001")).count() > 0
