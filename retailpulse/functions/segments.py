@@ -5,17 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Segment labels, in rule order; the last one is the fallback.
-SEGMENT_LABELS = (
-    "Champions",
-    "Loyal Customers",
-    "New / Promising",
-    "At Risk (High Value)",
-    "At Risk",
-    "Lost / Hibernating",
-    "Needs Attention",
-)
-
 
 def segment_label(r: Column | str = "R_score", f: Column | str = "F_score", m: Column | str = "M_score") -> Column:
     r = F.col(r) if isinstance(r, str) else r

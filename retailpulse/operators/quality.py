@@ -157,7 +157,11 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         )
         values = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
         # A row without weight for each column, so that an empty table has its rows too.
-        none = df.sparkSession.createDataFrame([(c, None, 0) for c in cols], "column_name string, v string, n long")
+        none = df.sparkSession.range(0, 1, 1, 1).select(
+            F.explode(F.array(*map(F.lit, cols))).alias("column_name"),
+            F.lit(None).cast("string").alias("v"),
+            F.lit(0).cast("bigint").alias("n"),
+        )
         values = values.unionByName(none)
         unreadable = F.lit(None).cast("boolean")
         for c, kind in checks.items():
