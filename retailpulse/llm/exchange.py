@@ -72,6 +72,11 @@ class Tally:
         if self.size > self.limit:
             self.limit = max(self.limit, 2 * len(self.sums()[0]))
 
+    @property
+    def is_large(self) -> bool:
+        """Whether more than a million names were left when it last added up."""
+        return self.limit > 1 << 21
+
     def sums(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Sorted names with their sums so far."""
         if not self.waiting:

@@ -12,11 +12,12 @@ counts from which these texts are deleted. Scores then use all training counts.
 A text's tokens are its words, with A-Z in lower case, and an end, which also
 stands before the first word.
 
-All words of the corpus are counted. Tables that every task holds are bounded by
-arithmetic, not by a cut at some size: at most ``2**18`` words can have a share
-of ``2**-18`` of all tokens, and likewise for pairs. Rarer words are looked up in
-the full counts by an exchange; rarer pairs count as not seen, which leaves their
-share to the other two estimates.
+All words and all pairs of neighbours are counted, so the counts grow with the
+corpus. They stay spread over partitions. Every task also holds the frequent words
+and pairs, in tables bounded by arithmetic: at most ``2**18`` words can have a share
+of ``2**-18`` of all tokens. What a task does not find there it looks up in the
+full counts by an exchange. As preceding words, those too rare for the table count
+as one word.
 
 Defined results: a null text is empty and has only its end; without training
 texts every token has probability 1; rows that share an id (or have none) are
@@ -37,18 +38,19 @@ from retailpulse.llm.exchange import PACKED, Tally, deliver, pack, partitions_of
 from retailpulse.llm.words import Words, mix, sliced_words
 from retailpulse.plans.storage import materialize
 
-#: Least share of all tokens, as a power of two: of words that every task knows, of words that open
-#: or close a counted pair, and of pairs.
-WORD_SHARE, CONTEXT_SHARE, PAIR_SHARE = 18, 14, 20
+#: Least share of all tokens, as a power of two, of the words and pairs that every task holds.
+WORD_SHARE, PAIR_SHARE = 18, 20
 #: One in so many training texts is deleted from the counts to learn the weights.
 DELETED_EVERY = 8
-#: Buckets of preceding words: rare ones, then by the power of two of their share.
-BUCKETS = CONTEXT_SHARE + 2
 ROUNDS = 50
 #: The end of a text, among the words' keys.
 END = np.uint64(0x656E64)
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-COUNTS, LOOKUPS, SUMS = 0, 1, 2
+#: Kinds of message: counts of words, of pairs of frequent words and of pairs that end in a rarer word;
+#: events of deleted texts; questions for a pair and for a rarer word; and, from SUMS on, sums by column.
+WORDS, PAIRS, RARE_PAIRS, EVENTS, ASK_PAIR, ASK_WORD, SUMS = range(7)
+#: Bits of a rarer pair's name that hold the preceding word; the rest are the word's own highest bits.
+CONTEXT_BITS = np.uint64(20)
 
 
 class Counts(NamedTuple):
@@ -65,23 +67,36 @@ class Counts(NamedTuple):
         at = np.minimum(np.searchsorted(self.names, names), len(self.names) - 1)
         return np.where(self.names[at] == names, at, -1)
 
+    def of(self, names: np.ndarray) -> np.ndarray:
+        """Count of each name in all training texts."""
+        return np.append(self.all, 0)[self.find(names)]
+
 
 class Model(NamedTuple):
     tokens: int
     deleted_tokens: int
     distinct: int
     words: Counts
-    buckets: np.ndarray  # of each of ``words`` as preceding word
+    contexts: np.ndarray  # count of each of ``words`` as preceding word, then of all rarer ones together
+    buckets: np.ndarray  # of each of ``contexts``
     pairs: Counts
     weights: np.ndarray  # by bucket: of pairs, words and the equal share
 
-    def pair_names(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """A number for each pair of positions in ``words``, 0 unless both are frequent enough to be counted."""
-        frequent = (before >= 0) & (after >= 0) & (self.buckets[before] > 0) & (self.buckets[after] > 0)
-        return np.where(frequent, before * len(self.words.names) + after + 1, 0).astype(np.uint64)
+    def read(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For all tokens: key, text, position of the preceding word in ``contexts``, and of the token in ``words``."""
+        keys, texts = with_ends(words)
+        at = self.words.find(keys)
+        # Before each text's first word stands an end: that of the text before it, or the last one.
+        return keys, texts, np.roll(np.where(at >= 0, at, len(self.words.names)), 1), at
+
+    def pair_names(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A number for each pair of positions."""
+        return (contexts * len(self.words.names) + words).astype(np.uint64)
 
-    def bucket_of(self, before: np.ndarray) -> np.ndarray:
-        return np.where(before >= 0, self.buckets[before], 0)
+    def probability(self, contexts: np.ndarray, pair_counts: np.ndarray, word_counts: np.ndarray) -> np.ndarray:
+        weights = self.weights[self.buckets[contexts]]
+        follows = pair_counts / np.maximum(1, self.contexts[contexts])
+        return weights[:, 0] * follows + weights[:, 1] * (word_counts / max(1, self.tokens)) + weights[:, 2] / (self.distinct + 1)
 
 
 def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -90,12 +105,13 @@ def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.keys, ends, END), np.repeat(np.arange(len(ends)), words.sizes + 1)
 
 
-def _neighbours(words: Words, model: Model) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For all tokens: key, text, and the positions of the preceding word and of the token in the model's words."""
-    keys, texts = with_ends(words)
-    at = model.words.find(keys)
-    # Before each text's first word stands an end: that of the text before it, or the last one.
-    return keys, texts, np.roll(at, 1), at
+def rare_pair_names(contexts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return keys >> CONTEXT_BITS << CONTEXT_BITS | contexts.astype(np.uint64)
+
+
+def word_places(names: np.ndarray, partitions: np.uint64) -> np.ndarray:
+    """Partitions of words' keys. Names of pairs that end in a rarer word go where that word goes."""
+    return mix(names >> CONTEXT_BITS) % partitions
 
 
 def _word_counts(training: DataFrame) -> DataFrame:
@@ -110,14 +126,14 @@ def _word_counts(training: DataFrame) -> DataFrame:
                 keys, texts = with_ends(words)
                 tally.add(keys, np.ones(len(keys), np.int64), deleted[words.rows][texts])
         names, all_, gone = tally.sums()
-        yield pack(COUNTS, mix(names) % partitions, names, all_, gone)
+        yield pack(WORDS, word_places(names, partitions), names, all_, gone)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
         for _, *arrays in unpack(batches):
             tally.add(*arrays)
         names, all_, gone = tally.sums()
-        yield pack(COUNTS, mix(names) % partitions, names, all_, gone)
+        yield pack(WORDS, word_places(names, partitions), names, all_, gone)
 
     return materialize(deliver(training.select("text", "deleted").mapInArrow(count, PACKED), add, PACKED))
 
@@ -137,7 +153,7 @@ def _frequent(counts: DataFrame, least: float) -> Counts:
         for _, *arrays in unpack(batches):
             names, all_, gone = arrays
             chosen = all_ >= least
-            yield pack(COUNTS, np.zeros(int(chosen.sum()), np.int64), names[chosen], all_[chosen], gone[chosen])
+            yield pack(WORDS, np.zeros(int(chosen.sum()), np.int64), names[chosen], all_[chosen], gone[chosen])
 
     return _collected(counts.mapInArrow(choose, PACKED))
 
@@ -156,35 +172,6 @@ def _totals(counts: DataFrame) -> tuple[int, int, int]:
     return tuple(int(x or 0) for x in sums.first())
 
 
-def _pair_counts(training: DataFrame, model: Model) -> Counts:
-    """Pairs of frequent words with a share of at least ``2**-PAIR_SHARE``."""
-    shared = training.sparkSession.sparkContext.broadcast(model)
-    partitions = np.uint64(partitions_of(training))
-    least = model.tokens / 2**PAIR_SHARE
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
-        for batch in batches:
-            deleted = np.asarray(batch.column(1).cast(pa.int64()))
-            for words in sliced_words(batch.column(0), LOWER):
-                _, texts, before, at = _neighbours(words, shared.value)
-                pairs = shared.value.pair_names(before, at)
-                seen = pairs > 0
-                tally.add(pairs[seen], np.ones(int(seen.sum()), np.int64), deleted[words.rows][texts[seen]])
-        names, all_, gone = tally.sums()
-        yield pack(COUNTS, mix(names) % partitions, names, all_, gone)
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally = Tally()
-        for _, *arrays in unpack(batches):
-            tally.add(*arrays)
-        names, all_, gone = tally.sums()
-        chosen = all_ >= least
-        yield pack(COUNTS, np.zeros(int(chosen.sum()), np.int64), names[chosen], all_[chosen], gone[chosen])
-
-    return _collected(deliver(training.select("text", "deleted").mapInArrow(count, PACKED), add, PACKED))
-
-
 def _bins(values: np.ndarray) -> np.ndarray:
     """Quarter powers of two, from 1; 0 for 0."""
     return np.where(values > 0, np.ceil(4 * np.log2(np.maximum(values, 2.0**-60))) + 250, 0).astype(np.int64)
@@ -194,89 +181,100 @@ def _bin_value(bins: np.ndarray) -> np.ndarray:
     return np.where(bins > 0, 2.0 ** ((bins - 250.5) / 4), 0)
 
 
-def _deleted_events(training: DataFrame, counts: DataFrame, model: Model) -> np.ndarray:
-    """Tokens of the deleted texts by bucket and by the estimates that the other texts give them.
+def _pair_counts(training: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
+    """Packed counts of all pairs, and the events of the deleted texts.
 
-    Rows of bucket, pair estimate, word estimate and number. Rare words get their estimates from the
-    full counts, in the same proportions after every bucket.
+    An event is a token of a deleted text, with the bucket of its preceding word and the estimates that
+    the other texts give it. Both follow from the counts, so the texts are not read again for them.
     """
     shared = training.sparkSession.sparkContext.broadcast(model)
-    remaining = max(1, model.tokens - model.deleted_tokens)
-    rare = 1000
+    partitions = np.uint64(partitions_of(training))
 
-    def observe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        kept_words, kept_pairs = model.words.all - model.words.deleted, model.pairs.all - model.pairs.deleted
-        tally = Tally()
+    def packed(known: Tally, rare: Tally) -> Iterator[pa.RecordBatch]:
+        names, *sums = known.sums()
+        yield pack(PAIRS, mix(names) % partitions, names, *sums)
+        names, *sums = rare.sums()
+        yield pack(RARE_PAIRS, word_places(names, partitions), names, *sums)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, known, rare = shared.value, Tally(), Tally()
         for batch in batches:
+            deleted = np.asarray(batch.column(1).cast(pa.int64()))
             for words in sliced_words(batch.column(0), LOWER):
-                _, _, before, at = _neighbours(words, model)
-                pair = model.pairs.find(model.pair_names(before, at))
-                follows = np.zeros(len(at))
-                seen = pair >= 0
-                follows[seen] = kept_pairs[pair[seen]] / np.maximum(1, kept_words[before[seen]])
-                alone = np.where(at >= 0, _bins(kept_words[at] / remaining), rare)
-                event = (model.bucket_of(before) * 1024 + _bins(follows)) * 1024 + alone
-                tally.add(event.astype(np.uint64), np.ones(len(event), np.int64), np.zeros(len(event), np.int64))
-        names, number, _ = tally.sums()
-        yield pa.RecordBatch.from_arrays([pa.array(names.astype(np.int64)), pa.array(number)], ["event", "number"])
-
-    def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, *arrays in unpack(batches):
-            _, all_, gone = arrays
-            chosen = (all_ < model.tokens / 2**WORD_SHARE) & (gone > 0)
-            found = np.bincount(_bins((all_ - gone)[chosen] / remaining), gone[chosen])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(len(found))), pa.array(found.astype(np.int64))], ["event", "number"]
-            )
+                keys, texts, before, at = model.read(words)
+                gone, one, seen = deleted[words.rows][texts], np.ones(len(keys), np.int64), at >= 0
+                known.add(model.pair_names(before[seen], at[seen]), one[seen], gone[seen])
+                rare.add(rare_pair_names(before[~seen], keys[~seen]), one[~seen], gone[~seen])
+                if known.is_large or rare.is_large:
+                    yield from packed(known, rare)
+                    known, rare = Tally(), Tally()
+        yield from packed(known, rare)
 
-    schema = "event long, number long"
-    total = lambda frame: np.array(
-        [tuple(row) for row in frame.groupBy("event").agg(F.sum("number")).collect()], np.int64
-    ).reshape(-1, 2)
-    events = total(training.where("deleted").select("text").mapInArrow(observe, schema))
-    spread = total(counts.mapInArrow(rare_words, schema))
-    spread = spread[spread[:, 1] > 0]
-    rows = []
-    for event, number in events:
-        bucket, follows, alone = event >> 20, event >> 10 & 1023, event & 1023
-        if alone != rare:
-            rows.append((bucket, _bin_value(follows), _bin_value(alone), number))
-        elif len(spread):
-            shares = spread[:, 1] / spread[:, 1].sum()
-            rows += [(bucket, 0.0, _bin_value(bin_), number * share) for bin_, share in zip(spread[:, 0], shares)]
-    return np.array(rows, float).reshape(-1, 4)
-
-
-def learn_weights(events: np.ndarray, equal_share: float) -> np.ndarray:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, tallies = shared.value, {WORDS: Tally(), PAIRS: Tally(), RARE_PAIRS: Tally()}
+        for kind, *arrays in unpack(batches):
+            tallies[kind].add(*arrays)
+        yield from packed(tallies[PAIRS], tallies[RARE_PAIRS])
+        words, known, rare = (Counts(*tally.sums()) for tally in tallies.values())
+        context, word = np.divmod(known.names.astype(np.int64), max(1, len(model.words.names)))
+        # A rarer word's count, found by the bits that its pairs' names keep.
+        whole = np.searchsorted(words.names >> CONTEXT_BITS, rare.names >> CONTEXT_BITS)
+        events = Tally()
+        for pairs, context, left in (
+            (known, context, (model.words.all - model.words.deleted)[word]),
+            (rare, (rare.names & np.uint64((1 << 20) - 1)).astype(np.int64), (words.all - words.deleted)[whole]),
+        ):
+            seen = pairs.deleted > 0
+            follows = (pairs.all - pairs.deleted)[seen] / np.maximum(1, _left(model)[context[seen]])
+            alone = left[seen] / max(1, model.tokens - model.deleted_tokens)
+            names = (model.buckets[context[seen]] * 1024 + _bins(follows)) * 1024 + _bins(alone)
+            events.add(names.astype(np.uint64), pairs.deleted[seen], pairs.deleted[seen])
+        names, *sums = events.sums()
+        yield pack(EVENTS, np.zeros(len(names), np.int64), names, *sums)
+
+    messages = training.select("text", "deleted").mapInArrow(count, PACKED).union(counts)
+    return materialize(deliver(messages, add, PACKED))
+
+
+def _left(model: Model) -> np.ndarray:
+    """Counts of the preceding words outside the deleted texts."""
+    deleted = np.append(model.words.deleted, model.deleted_tokens - model.words.deleted.sum())
+    return model.contexts - deleted
+
+
+def learn_weights(events: Counts, buckets: int, equal_share: float) -> np.ndarray:
     """Mixture weights by bucket that make ``events`` most likely, by expectation-maximisation.
 
     Each estimate is given one more event than it has, so no weight becomes 0.
     """
-    weights = np.full((BUCKETS, 3), 1 / 3)
-    bucket, number = events[:, 0].astype(int), events[:, 3]
-    estimates = np.column_stack([events[:, 1], events[:, 2], np.full(len(events), equal_share)])
+    weights = np.full((buckets, 3), 1 / 3)
+    names, number = events.names.astype(np.int64), events.all
+    bucket, follows, alone = names >> 20, _bin_value(names >> 10 & 1023), _bin_value(names & 1023)
+    estimates = np.column_stack([follows, alone, np.full(len(names), equal_share)])
     for _ in range(ROUNDS):
         parts = weights[bucket] * estimates
         parts *= (number / parts.sum(axis=1))[:, None]
-        totals = np.column_stack([np.bincount(bucket, part, BUCKETS) for part in parts.T]) + 1
+        totals = np.column_stack([np.bincount(bucket, part, buckets) for part in parts.T]) + 1
         weights = totals / totals.sum(axis=1, keepdims=True)
     return weights
 
 
-def learn_model(training: DataFrame) -> tuple[Model, DataFrame]:
-    """The model and the full word counts, from a column ``text`` (binary) and a flag ``deleted``."""
+def learn_model(training: DataFrame, word_share: int = WORD_SHARE, pair_share: int = PAIR_SHARE) -> tuple[Model, DataFrame]:
+    """The model and the full counts, from a column ``text`` (binary) and a flag ``deleted``."""
     counts = _word_counts(training)
     tokens, deleted, distinct = _totals(counts)
-    words = _frequent(counts, max(1, tokens / 2**WORD_SHARE))
-    share = words.all / max(1, tokens) * 2**CONTEXT_SHARE
-    buckets = np.where(share >= 1, np.log2(np.maximum(share, 1)).astype(int) + 1, 0)
+    words = _frequent(counts, max(1, tokens / 2**word_share))
+    contexts = np.append(words.all, tokens - words.all.sum())
+    share = contexts[:-1] * 2**word_share / max(1, tokens)
+    buckets = np.append(np.log2(np.maximum(share, 1)).astype(int) + 1, 0)  # rare ones, then by the power of two of the share
     none = Counts(*Tally().sums())
-    model = Model(tokens, deleted, distinct, words, buckets, none, np.tile([0.0, 0.0, 1.0], (BUCKETS, 1)))
-    if tokens:
-        model = model._replace(pairs=_pair_counts(training, model))
-        model = model._replace(weights=learn_weights(_deleted_events(training, counts, model), 1 / (distinct + 1)))
-    return model, counts
+    model = Model(tokens, deleted, distinct, words, contexts, buckets, none, np.tile([0.0, 0.0, 1.0], (word_share + 2, 1)))
+    if not tokens:
+        return model, counts
+    pairs = _pair_counts(training, counts, model)
+    frequent = _frequent(pairs.where(F.col("kind") == PAIRS), tokens / 2**pair_share)
+    weights = learn_weights(_collected(pairs.where(F.col("kind") == EVENTS)), word_share + 2, 1 / (distinct + 1))
+    return model._replace(pairs=frequent, weights=weights), counts.union(pairs.where(F.col("kind") != EVENTS))
 
 
 def _send_sums(column: int, values: np.ndarray, owners: np.ndarray, owned: np.ndarray, partitions: int) -> pa.RecordBatch:
@@ -288,60 +286,60 @@ def _scores(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """Per id: ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
     shared = texts.sparkSession.sparkContext.broadcast(model)
     partitions = np.uint64(partitions_of(texts))
-    tokens, equal = max(1, model.tokens), 1 / (model.distinct + 1)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        if not len(model.words.names):  # nothing was learned, so there is no word to find
-            model = model._replace(buckets=np.zeros(1, int), words=Counts(np.zeros(1, np.uint64), *np.zeros((2, 1), int)))
         for batch in batches:
             ids = batch.column(0)
-            has_id = np.asarray(ids.is_valid())
+            has_id = np.asarray(ids.is_valid()).astype(np.int64)
             numbers = np.asarray(ids.fill_null(0))
             for words in sliced_words(batch.column(1), LOWER):
-                keys, text, before, at = _neighbours(words, model)
-                bucket, known = model.bucket_of(before), at >= 0
-                pair = model.pairs.find(model.pair_names(before, at)[known])
-                follows = np.zeros(len(pair))
-                seen = pair >= 0
-                follows[seen] = model.pairs.all[pair[seen]] / model.words.all[before[known][seen]]
-                count, weights = model.words.all[at[known]], model.weights[bucket[known]]
-                mixed = weights[:, 0] * follows + weights[:, 1] * (count / tokens) + weights[:, 2] * equal
-                size = len(words.sizes)
+                keys, text, before, at = model.read(words)
+                owners, owned, size = numbers[words.rows], has_id[words.rows], len(words.sizes)
+                known = at >= 0
+                count, pairs = model.words.all[at[known]], model.pair_names(before[known], at[known])
+                pair = model.pairs.find(pairs)
+                found = pair >= 0
+                score = np.log10(model.probability(before[known][found], model.pairs.all[pair[found]], count[found]))
                 sums = np.column_stack([
                     words.sizes + 1.0,
                     np.bincount(text[known], minlength=size),
                     np.bincount(text[known], np.log10(count + 1), size),
-                    np.bincount(text[known], np.log10(mixed), size),
+                    np.bincount(text[known][found], score, size),
                 ])
-                owners, owned = numbers[words.rows], has_id[words.rows]
                 for column, values in enumerate(sums.T.copy()):
-                    yield _send_sums(column, values.view(np.uint64), owners, owned.astype(np.int64), partitions)
-                rare = ~known
-                owner = text[rare]
-                place = bucket[rare] * 2 + owned[owner]
-                yield pack(LOOKUPS, mix(keys[rare]) % partitions, keys[rare], owners[owner], place)
+                    yield _send_sums(column, values.view(np.uint64), owners, owned, partitions)
+                owner = text[known][~found]
+                yield pack(ASK_PAIR, mix(pairs[~found]) % partitions, pairs[~found], owners[owner], owned[owner])
+                rare, owner = keys[~known], text[~known]
+                yield pack(ASK_WORD, word_places(rare, partitions), rare, owners[owner], before[~known] * 2 + owned[owner])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tally, asked = Tally(), []
+        model, tallies, asked = shared.value, {WORDS: Tally(), PAIRS: Tally(), RARE_PAIRS: Tally()}, {ASK_PAIR: [], ASK_WORD: []}
         for kind, *arrays in unpack(batches):
-            if kind == COUNTS:
-                tally.add(*arrays)
-            elif kind == LOOKUPS:
-                asked.append(arrays)
+            if kind in tallies:
+                tallies[kind].add(*arrays)
+            elif kind in asked:
+                asked[kind].append(arrays)
             else:
                 yield _send_sums(kind - SUMS, *arrays, partitions)
-        if asked:
-            keys, owners, place = map(np.concatenate, zip(*asked))
-            found = Counts(*tally.sums())
-            at = found.find(keys)
-            count = np.where(at >= 0, found.all[at] if len(found.all) else 0, 0)
-            weights = shared.value.weights[place >> 1]
-            mixed = weights[:, 1] * (count / tokens) + weights[:, 2] * equal
-            texts, text = np.unique(owners * 2 + (place & 1), return_inverse=True)
-            for column, values in enumerate((count > 0, np.log10(count + 1), np.log10(mixed)), 1):
+        words, pairs, rare_pairs = (Counts(*tally.sums()) for tally in tallies.values())
+
+        def send(owners: np.ndarray, owned: np.ndarray, columns: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+            texts, text = np.unique(owners * 2 + owned, return_inverse=True)
+            for column, values in columns.items():
                 yield _send_sums(column, np.bincount(text, values, len(texts)).view(np.uint64), texts >> 1, texts & 1, partitions)
 
+        if asked[ASK_PAIR]:
+            names, owners, owned = map(np.concatenate, zip(*asked[ASK_PAIR]))
+            context, word = np.divmod(names.astype(np.int64), len(model.words.names))
+            yield from send(owners, owned, {3: np.log10(model.probability(context, pairs.of(names), model.words.all[word]))})
+        if asked[ASK_WORD]:
+            keys, owners, place = map(np.concatenate, zip(*asked[ASK_WORD]))
+            context, count = place >> 1, words.of(keys)
+            score = np.log10(model.probability(context, rare_pairs.of(rare_pair_names(context, keys)), count))
+            yield from send(owners, place & 1, {1: count > 0, 2: np.log10(count + 1), 3: score})
+
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrived = [(np.full(len(owners), kind - SUMS), values.view(float), owners * 2 + owned)
                    for kind, values, owners, owned in unpack(batches)]
@@ -364,9 +362,18 @@ def _scores(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     )
 
 
-def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    training: Column,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    word_share: int = WORD_SHARE,
+    pair_share: int = PAIR_SHARE,
+) -> DataFrame:
     """Score all ``docs`` by a model of those for which ``training`` holds.
 
+    Every task holds at most ``2**word_share`` words (18 at most) and ``2**pair_share`` pairs.
+
     Per ``id`` (a whole number): ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` of the
     model, ``base_score`` with every count raised by one, and ``score``, both as log10 of the probability.
     """
@@ -377,5 +384,5 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         (F.pmod(F.xxhash64(text), F.lit(DELETED_EVERY)) == 0).alias("deleted"),
         F.coalesce(training, F.lit(False)).alias("training"),
     )
-    model, counts = learn_model(rows.where("training"))
+    model, counts = learn_model(rows.where("training"), word_share, pair_share)
     return _scores(rows, model, counts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))

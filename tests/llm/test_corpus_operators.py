@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -173,6 +174,31 @@ def test_text_probabilities(docs, empty):
     assert lm_scoring.score_texts(empty, F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("share", [18, 7])  # all words in every task's table, then most of them looked up
+def test_scores_mix_counts_of_all_pairs(docs, share):
+    training = F.col("doc_id") % 3 != 0
+    scores = {r.id: r.score for r in lm_scoring.score_texts(docs, training, word_share=share, pair_share=share).collect()}
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.where(training).select(text.cast("binary").alias("text"), (F.pmod(F.xxhash64(text), F.lit(8)) == 0).alias("deleted"))
+    weights = lm_scoring.learn_model(rows, share, share)[0].weights
+    assert np.allclose(weights.sum(axis=1), 1)
+    texts = {i: [None, *(t or "").encode().translate(lm_scoring.LOWER).split(), None] for i, t, *_ in corpus()}
+    words = Counter(w for i, t in texts.items() if i % 3 for w in t[1:])
+    total = sum(words.values())
+    context = lambda w: w if words[w] >= max(1, total / 2**share) else "rare"
+    contexts = Counter({"rare": 0})
+    for word, n in words.items():
+        contexts[context(word)] += n
+    pairs = Counter((context(v), w) for i, t in texts.items() if i % 3 for v, w in zip(t, t[1:]))
+    for i, tokens in texts.items():
+        score = 0
+        for v, w in zip(map(context, tokens), tokens[1:]):
+            bucket = 0 if v == "rare" else int(np.log2(contexts[v] * 2**share / total)) + 1
+            estimates = pairs[v, w] / max(1, contexts[v]), words[w] / total, 1 / (len(words) + 1)
+            score += np.log10(weights[bucket] @ estimates)
+        assert scores[i] == pytest.approx(score)
+
+
 def test_bpe_matches_the_tokenizer(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     content, tokenizer = bpe.read_vocabulary(path), Tokenizer.from_file(path)
