@@ -6,42 +6,24 @@ bounded, stated error for one-pass, fixed-size aggregation buffers elsewhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
 from ..functions.columns import pad_zip
 from .customers import PERSON
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
-# Below this sketch estimate a month is recounted exactly (a few hundred persons at most).
-EXACT_BELOW = 1000
+# The sketch keeps 2**14 persons a month: exact up to there, then with a relative standard deviation below 1%.
+SKETCH_BITS = 14
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
-# Zips with fewer points than this get the exact (interpolated) median.
-EXACT_MEDIAN_BELOW = 50
 
 
 def approx_distinct_customers_monthly(fact: DataFrame) -> DataFrame:
-    """Distinct buying persons per month from a HyperLogLog++ sketch.
-
-    Months whose estimate is small are recounted exactly over their own rows
-    (a semi-join with the bounded set of small months), so small counts are exact.
-    """
-    rows = fact.where(F.col("is_valid_sale") & F.col(PERSON).isNotNull()).select("order_year_month", PERSON)
-    est = rows.groupBy("order_year_month").agg(
-        F.approx_count_distinct(PERSON, DISTINCT_RSD).alias("approx_customers")
-    )
-    small = est.where(F.col("approx_customers") < EXACT_BELOW).select("order_year_month")
-    exact = (
-        rows.join(F.broadcast(small), "order_year_month", "left_semi")
-        .groupBy("order_year_month")
-        .agg(F.count_distinct(PERSON).alias("exact"))
-    )
-    return est.join(exact, "order_year_month", "left").select(
-        "order_year_month", F.coalesce("exact", "approx_customers").cast("bigint").alias("approx_customers")
-    )
+    """Distinct buying persons per month from a theta sketch, in one pass; exact for small months."""
+    rows = fact.where(F.col("is_valid_sale") & F.col(PERSON).isNotNull())
+    persons = F.theta_sketch_estimate(F.theta_sketch_agg(PERSON, SKETCH_BITS))
+    return rows.groupBy("order_year_month").agg(persons.cast("bigint").alias("approx_customers"))
 
 
 def approx_order_value_quantiles(fact: DataFrame) -> DataFrame:
@@ -62,20 +44,19 @@ def approx_order_value_quantiles(fact: DataFrame) -> DataFrame:
 
 
 def approx_zip_centroids(geolocation: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Median point per zip: exact for zips with few points, quantile summary for the rest."""
-    pts = geolocation.select(
-        pad_zip("geolocation_zip_code_prefix", config.zip_width).alias("zip"),
-        F.col("geolocation_lat").alias("lat"),
-        F.col("geolocation_lng").alias("lng"),
-    ).where(F.col("zip").isNotNull())
-    sizes = pts.groupBy("zip").agg(F.count(F.lit(1)).alias("n"))
-    small = sizes.where(F.col("n") < EXACT_MEDIAN_BELOW).select("zip")
-    large = sizes.where(F.col("n") >= EXACT_MEDIAN_BELOW).select("zip")
-    exact = pts.join(small, "zip", "left_semi").groupBy("zip").agg(
-        F.median("lat").alias("lat"), F.median("lng").alias("lng")
-    )
-    approx = pts.join(large, "zip", "left_semi").groupBy("zip").agg(
-        F.percentile_approx("lat", 0.5, QUANTILE_ACCURACY).alias("lat"),
-        F.percentile_approx("lng", 0.5, QUANTILE_ACCURACY).alias("lng"),
+    """Median point per zip from quantile summaries, in one pass.
+
+    The summary of a zip with few points holds them all. There the second position asked for is the
+    upper of the two middle points, or the middle one again, so the mean of both is the exact median.
+    """
+    middle = [0.5, 0.5 + 1 / QUANTILE_ACCURACY]
+
+    def median(column: str) -> Column:
+        found = F.percentile_approx(column, middle, QUANTILE_ACCURACY)
+        return ((found[0] + found[1]) / 2).cast("double")
+
+    return (
+        geolocation.groupBy(pad_zip("geolocation_zip_code_prefix", config.zip_width).alias("zip"))
+        .agg(median("geolocation_lat").alias("lat"), median("geolocation_lng").alias("lng"))
+        .where(F.col("zip").isNotNull())
     )
-    return exact.unionByName(approx).select("zip", F.col("lat").cast("double"), F.col("lng").cast("double"))

@@ -2,9 +2,8 @@
 
 ``run_order_analytics`` is the whole job: check inputs, build the five report
 tables and write each as its own table. ``resume_order_analytics`` is the same
-job made restartable: each table is published with a completion manifest, and
-a restart keeps finished tables and rewrites unfinished ones, so no table
-holds rows twice.
+job made restartable: each run writes a table to a folder of its own and publishes
+it with a manifest once it is complete. A restart keeps published tables.
 """
 
 from __future__ import annotations
@@ -129,15 +128,19 @@ def input_fingerprint(run: OrderAnalytics) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
-MANIFEST_SCHEMA = "table_name string, status string, row_count long, fingerprint string, run_id string"
+MANIFEST_SCHEMA = "table_name string, row_count long, fingerprint string, run_id string"
 
 
 def _manifest_path(out_dir: str, name: str) -> str:
     return f"{out_dir}/_manifest/{name}"
 
 
+def _version_path(out_dir: str, record: dict) -> str:
+    return f"{out_dir}/{record['table_name']}/{record['run_id']}"
+
+
 def read_manifest(spark: SparkSession, out_dir: str, name: str) -> dict | None:
-    """The completion record of one output table, or None when absent or unreadable."""
+    """The record of one output table's published version, or None when absent or unreadable."""
     path = _manifest_path(out_dir, name)
     if not path_exists(spark, path):
         return None
@@ -157,44 +160,40 @@ def resume_order_analytics(
 ) -> DataFrame:
     """The whole job, restartable after a stop at any point.
 
-    Per table: a table whose manifest says ``complete`` for the same inputs is
-    kept; otherwise its manifest is first marked ``writing``, the table is
-    rewritten with overwrite (dropping any part files of a stopped attempt) and
-    only then marked ``complete``. Readers trust a table only when its manifest
-    is complete. ``stop_after`` stops after that many tables, to rehearse a stop.
+    A table that is published for the same inputs is kept. Any other is written to a
+    new folder, and only then does its manifest name that folder; until then readers get the
+    version before. Earlier versions stay on disk. ``stop_after`` stops after that many
+    tables, to rehearse a stop.
     """
     check_inputs(run.tables)
     spark = run.spark
     fp = input_fingerprint(run)
     run_id = new_run_id()
-    out = []
-    fact_path = f"{out_dir}/fact_orders"
+    published: dict[str, dict] = {}
     downstream = None
     for i, name in enumerate(REPORT_TABLES):
         if stop_after is not None and i >= stop_after:
             raise RuntimeError(f"stopped before {name}")
-        if name == "fact_orders":
-            df = run.fact
-        else:
-            downstream = downstream or _downstream(run, fact_path, fmt)
-            df = downstream[name]
-        m = read_manifest(spark, out_dir, name)
-        if m and m["status"] == "complete" and m["fingerprint"] == fp:
-            out.append((name, int(m["row_count"])))
-            continue
-        _write_manifest(spark, out_dir, dict(table_name=name, status="writing", row_count=None, fingerprint=fp, run_id=run_id))
-        n = write_table(df, f"{out_dir}/{name}", fmt)
-        _write_manifest(spark, out_dir, dict(table_name=name, status="complete", row_count=n, fingerprint=fp, run_id=run_id))
-        out.append((name, n))
-    return _counts(spark, out)
+        record = read_manifest(spark, out_dir, name)
+        if not record or record["fingerprint"] != fp:
+            if name == "fact_orders":
+                df = run.fact
+            else:
+                downstream = downstream or _downstream(run, _version_path(out_dir, published["fact_orders"]), fmt)
+                df = downstream[name]
+            record = dict(table_name=name, row_count=None, fingerprint=fp, run_id=run_id)
+            record["row_count"] = write_table(df, _version_path(out_dir, record), fmt)
+            _write_manifest(spark, out_dir, record)
+        published[name] = record
+    return _counts(spark, [(name, int(record["row_count"])) for name, record in published.items()])
 
 
 def read_complete_table(spark: SparkSession, out_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read an output table only if its manifest marks it complete."""
-    m = read_manifest(spark, out_dir, name)
-    if not m or m["status"] != "complete":
+    """The published version of an output table."""
+    record = read_manifest(spark, out_dir, name)
+    if not record:
         raise FileNotFoundError(f"{name} under {out_dir} is not complete")
-    return spark.read.format(fmt).load(f"{out_dir}/{name}")
+    return spark.read.format(fmt).load(_version_path(out_dir, record))
 
 
 # -- exports -------------------------------------------------------------------------------------

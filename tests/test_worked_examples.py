@@ -7,7 +7,9 @@ from decimal import Decimal
 
 import pytest
 
-from retailpulse.operators import customers, fulfilment, orders, quality
+from retailpulse.config import UNKNOWN_PLACE
+from retailpulse.operators import cohorts, customers, fulfilment, orders, quality, sales
+from retailpulse.sources.readers import RawTables
 from retailpulse.sources.schemas import RAW_SCHEMAS
 from retailpulse.sources.writers import read_csv_folder, write_csv_folder
 
@@ -80,3 +82,77 @@ def test_repurchase_curve(spark):
     intervals = spark.createDataFrame(rows, "customer_unique_id string, order_purchase_timestamp timestamp_ntz, days_since_previous int")
     got = sorted(tuple(r) for r in customers.repurchase_curve(intervals, day(10)).collect())
     assert got == [(2, 3, 1, 0, pytest.approx(2 / 3)), (6, 2, 0, 1, pytest.approx(2 / 3)), (7, 1, 0, 1, pytest.approx(2 / 3))]
+
+
+def test_category_sales(spark):
+    fact = spark.createDataFrame([("o1", True), ("o1", True), ("o2", True), ("o3", False)], "order_id string, is_valid_sale boolean")
+    lines = raw(
+        spark, "order_items",
+        {"order_id": "o1", "product_id": "toy", "price": "10.00", "freight_value": "1.50"},
+        {"order_id": "o1", "product_id": "toy", "price": "5.00"},
+        {"order_id": "o2", "product_id": "odd", "price": "n/a", "freight_value": "2.00"},
+        {"order_id": "o2", "product_id": "gone", "price": "3.00", "freight_value": "0"},
+        {"order_id": "o3", "product_id": "toy", "price": "99.00", "freight_value": "9.00"},
+    )
+    products = raw(
+        spark, "products",
+        {"product_id": "toy", "product_category_name": "brinquedos"}, {"product_id": "odd", "product_category_name": "outros"},
+    )
+    names = raw(spark, "category_translation", {"product_category_name": "brinquedos", "product_category_name_english": "toys"})
+    got = {r.category: (r.n_lines, r.n_orders, float(r.items_value), float(r.freight_value))
+           for r in sales.category_sales(fact, lines, products, names).collect()}
+    assert got == {"toys": (2, 1, 15.0, 1.5), "outros": (1, 1, 0.0, 2.0), "unknown": (1, 1, 3.0, 0.0)}
+
+
+def test_person_accounts(spark):
+    account = lambda person, name, state: {"customer_unique_id": person, "customer_id": name, "customer_state": state}
+    accounts = raw(
+        spark, "shop_customers",
+        account("p", "c1", "SP"), account("p", "c1", "SP"), account("p", "c2", "RJ"), account("q", "c3", None),
+    )
+    bought = spark.createDataFrame([("c1", "o1"), ("c1", "o1"), ("c2", "o2"), ("c9", "o3")], "customer_id string, order_id string")
+    got = {tuple(r) for r in quality.person_accounts(accounts, bought).collect()}
+    assert got == {("p", 2, 2, 2), ("q", 1, 0, 0)}
+
+
+def test_zip_coverage(spark):
+    account = lambda name, state, zip_: {"customer_id": name, "customer_state": state, "customer_zip_code_prefix": zip_}
+    accounts = raw(
+        spark, "shop_customers",
+        account("c1", "SP", "7197"), account("c1", "SP", "99999"), account("c2", "SP", "99999"), account("c3", None, None),
+    )
+    zips = spark.createDataFrame([("07197",)], "zip string")
+    got = {tuple(r) for r in quality.zip_coverage(accounts, zips).collect()}
+    assert got == {("SP", 2, 1, 1, 0.5), (UNKNOWN_PLACE, 1, 0, 1, 0.0)}
+
+
+def test_referential_integrity(spark):
+    order = lambda name, account: {"order_id": name, "customer_id": account}
+    tables = RawTables({
+        "shop_customers": raw(spark, "shop_customers", {"customer_id": "c", "customer_zip_code_prefix": "7197"}),
+        "shop_orders": raw(spark, "shop_orders", order("o1", "c"), order("o2", "x"), order("o3", "x"), order("o4", None)),
+        "order_items": raw(
+            spark, "order_items",
+            {"order_id": "o1", "product_id": "p"}, {"order_id": "y", "product_id": "p"}, {"order_id": "z"},
+        ),
+        "order_payments": raw(spark, "order_payments", {"order_id": "y"}, {"order_id": "y"}),
+    })
+    found = quality.referential_integrity(tables, spark.createDataFrame([("07197",)], "zip string"))
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {
+        "orders_to_customers": (3, 2, 1),
+        "items_to_orders": (3, 2, 2),
+        "payments_to_orders": (2, 2, 1),
+        "items_to_products": (2, 2, 1),
+        "customers_to_geolocation": (1, 0, 0),
+        "products_to_translation": (0, 0, 0),
+    }
+
+
+def test_cumulative_retention(spark):
+    bought = [("a", 1), ("a", 3), ("b", 1), ("b", 2), ("b", 3), ("c", 1), ("d", 3)]  # person and month
+    fact = spark.createDataFrame(
+        [(person, dt.datetime(2018, month, 5), True) for person, month in bought],
+        "customer_unique_id string, order_purchase_timestamp timestamp_ntz, is_valid_sale boolean",
+    )
+    got = sorted(tuple(r) for r in cohorts.cumulative_retention(fact).collect())
+    assert got == [("2018-01", 1, 1, 3, 0.3333), ("2018-01", 2, 2, 3, 0.6667)]
