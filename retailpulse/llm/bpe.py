@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from retailpulse.llm.pretokens import pieces, split
 
 #: Words and arcs that a worker remembers; it starts afresh beyond that.
-REMEMBERED = 200_000
+REMEMBERED, REMEMBERED_ARCS = 100_000, 200_000
 #: Texts whose ids are held at a time.
 TOGETHER = 500
 
@@ -103,7 +103,7 @@ class Automaton:
         key = state << 32 | token
         known = self.arcs.get(key)
         if known is None:
-            if len(self.arcs) > REMEMBERED:
+            if len(self.arcs) > REMEMBERED_ARCS:
                 self.arcs.clear()
             known = self.arcs[key] = not self._is_cut(state, token)
         return known

@@ -35,7 +35,7 @@ SAMPLE_PASSAGES = 32
 SAMPLE_CHARS = 1000
 BLOCK = 512
 #: Bytes of text that are parsed together.
-TOGETHER = 1 << 22
+TOGETHER = 1 << 20
 LETTER = regex.compile(r"\p{L}")
 #: ASCII other than lower-case letters separates words.
 SPACES = bytes(b if b >= 0x80 or 0x61 <= b <= 0x7A else 0x20 for b in range(256))
