@@ -20,8 +20,8 @@ full counts by an exchange. As preceding words, those too rare for the table cou
 as one word.
 
 Defined results: a null text is empty and has only its end; without training
-texts every token has probability 1; rows that share an id (or have none) are
-scored together, as one row; an empty input gives an empty result.
+texts every token has probability 1; every row gets the score of its own text, also
+if it shares its id or has none; an empty input gives an empty result.
 """
 
 from __future__ import annotations
@@ -277,25 +277,26 @@ def learn_model(training: DataFrame, word_share: int = WORD_SHARE, pair_share: i
     return model._replace(pairs=frequent, weights=weights), counts.union(pairs.where(F.col("kind") != EVENTS))
 
 
-def _send_sums(column: int, values: np.ndarray, owners: np.ndarray, owned: np.ndarray, partitions: int) -> pa.RecordBatch:
-    """Message of one column's sums to the partition of their texts' ids; ``owned`` is 0 for texts without an id."""
-    return pack(SUMS + column, mix(owners.astype(np.uint64)) % np.uint64(partitions), values, owners, owned)
+def _send_sums(column: int, values: np.ndarray, owners: np.ndarray, partitions: np.uint64) -> pa.RecordBatch:
+    """Message of one column's sums to the partition of their rows' keys."""
+    return pack(SUMS + column, mix(owners.view(np.uint64)) % partitions, values.view(np.uint64), owners, np.zeros_like(owners))
 
 
 def _scores(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """Per id: ``n_tokens``, ``n_known``, ``base_score`` and ``score``."""
+    """Per row: ``id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
+
+    Sums are kept by ``key``; equal rows share one, so theirs are divided by the number of these rows.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
     partitions = np.uint64(partitions_of(texts))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            ids = batch.column(0)
-            has_id = np.asarray(ids.is_valid()).astype(np.int64)
-            numbers = np.asarray(ids.fill_null(0))
+            row_keys = np.asarray(batch.column(0))
             for words in sliced_words(batch.column(1), LOWER):
                 keys, text, before, at = model.read(words)
-                owners, owned, size = numbers[words.rows], has_id[words.rows], len(words.sizes)
+                owners, size = row_keys[words.rows], len(words.sizes)
                 known = at >= 0
                 count, pairs = model.words.all[at[known]], model.pair_names(before[known], at[known])
                 pair = model.pairs.find(pairs)
@@ -306,13 +307,14 @@ def _scores(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
                     np.bincount(text[known], minlength=size),
                     np.bincount(text[known], np.log10(count + 1), size),
                     np.bincount(text[known][found], score, size),
+                    np.ones(size),
                 ])
                 for column, values in enumerate(sums.T.copy()):
-                    yield _send_sums(column, values.view(np.uint64), owners, owned, partitions)
-                owner = text[known][~found]
-                yield pack(ASK_PAIR, mix(pairs[~found]) % partitions, pairs[~found], owners[owner], owned[owner])
-                rare, owner = keys[~known], text[~known]
-                yield pack(ASK_WORD, word_places(rare, partitions), rare, owners[owner], before[~known] * 2 + owned[owner])
+                    yield _send_sums(column, values, owners, partitions)
+                owner = owners[text[known][~found]]
+                yield pack(ASK_PAIR, mix(pairs[~found]) % partitions, pairs[~found], owner, np.zeros_like(owner))
+                rare = keys[~known]
+                yield pack(ASK_WORD, word_places(rare, partitions), rare, owners[text[~known]], before[~known])
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, tallies, asked = shared.value, {WORDS: Tally(), PAIRS: Tally(), RARE_PAIRS: Tally()}, {ASK_PAIR: [], ASK_WORD: []}
@@ -322,38 +324,37 @@ def _scores(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
             elif kind in asked:
                 asked[kind].append(arrays)
             else:
-                yield _send_sums(kind - SUMS, *arrays, partitions)
+                yield _send_sums(kind - SUMS, *arrays[:2], partitions)
         words, pairs, rare_pairs = (Counts(*tally.sums()) for tally in tallies.values())
 
-        def send(owners: np.ndarray, owned: np.ndarray, columns: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-            texts, text = np.unique(owners * 2 + owned, return_inverse=True)
+        def send(owners: np.ndarray, columns: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+            rows, row = np.unique(owners, return_inverse=True)
             for column, values in columns.items():
-                yield _send_sums(column, np.bincount(text, values, len(texts)).view(np.uint64), texts >> 1, texts & 1, partitions)
+                yield _send_sums(column, np.bincount(row, values, len(rows)), rows, partitions)
 
         if asked[ASK_PAIR]:
-            names, owners, owned = map(np.concatenate, zip(*asked[ASK_PAIR]))
+            names, owners, _ = map(np.concatenate, zip(*asked[ASK_PAIR]))
             context, word = np.divmod(names.astype(np.int64), len(model.words.names))
-            yield from send(owners, owned, {3: np.log10(model.probability(context, pairs.of(names), model.words.all[word]))})
+            yield from send(owners, {3: np.log10(model.probability(context, pairs.of(names), model.words.all[word]))})
         if asked[ASK_WORD]:
-            keys, owners, place = map(np.concatenate, zip(*asked[ASK_WORD]))
-            context, count = place >> 1, words.of(keys)
+            keys, owners, context = map(np.concatenate, zip(*asked[ASK_WORD]))
+            count = words.of(keys)
             score = np.log10(model.probability(context, rare_pairs.of(rare_pair_names(context, keys)), count))
-            yield from send(owners, place & 1, {1: count > 0, 2: np.log10(count + 1), 3: score})
+            yield from send(owners, {1: count > 0, 2: np.log10(count + 1), 3: score})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrived = [(np.full(len(owners), kind - SUMS), values.view(float), owners * 2 + owned)
-                   for kind, values, owners, owned in unpack(batches)]
+        arrived = [(np.full(len(owners), kind - SUMS), values.view(float), owners) for kind, values, owners, _ in unpack(batches)]
         if arrived:
             column, values, owners = map(np.concatenate, zip(*arrived))
-            texts, text = np.unique(owners, return_inverse=True)
-            totals = np.bincount(text * 4 + column, values, 4 * len(texts)).reshape(-1, 4)
-            ids = pa.array(texts >> 1, mask=(texts & 1) == 0)
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, totals.T.copy())], ["id", "tokens", "known", "base", "score"])
+            rows, row = np.unique(owners, return_inverse=True)
+            totals = np.bincount(row * 5 + column, values, 5 * len(rows)).reshape(-1, 5)
+            totals = totals[:, :4] / totals[:, 4:]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, totals.T.copy())], ["key", "tokens", "known", "base", "score"])
 
-    messages = texts.select("id", "text").mapInArrow(look, PACKED).union(counts)
-    sums = deliver(deliver(messages, answer, PACKED), add, "id long, tokens double, known double, base double, score double")
+    messages = texts.select("key", "text").mapInArrow(look, PACKED).union(counts)
+    sums = deliver(deliver(messages, answer, PACKED), add, "key long, tokens double, known double, base double, score double")
     every = float(np.log10(model.tokens + model.distinct + 1))
-    return sums.select(
+    return texts.select("id", "key").join(sums, "key").select(
         "id",
         F.col("tokens").cast("long").alias("n_tokens"),
         F.col("known").cast("long").alias("n_known"),
@@ -374,12 +375,13 @@ def score_texts(
 
     Every task holds at most ``2**word_share`` words (18 at most) and ``2**pair_share`` pairs.
 
-    Per ``id`` (a whole number): ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` of the
+    Per row, with its ``id`` (a whole number): ``n_tokens``, ``n_known`` (seen in training), ``train_tokens`` of the
     model, ``base_score`` with every count raised by one, and ``score``, both as log10 of the probability.
     """
-    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    id_, text = F.col(id_col).cast("long"), F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(
-        F.col(id_col).cast("long").alias("id"),
+        id_.alias("id"),
+        F.xxhash64(id_, text).alias("key"),
         text.cast("binary").alias("text"),
         (F.pmod(F.xxhash64(text), F.lit(DELETED_EVERY)) == 0).alias("deleted"),
         F.coalesce(training, F.lit(False)).alias("training"),

@@ -174,6 +174,13 @@ def test_text_probabilities(docs, empty):
     assert lm_scoring.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_rows_that_share_an_id_are_scored_apart(spark):
+    rows = [(1, "a b a"), (1, "b"), (1, "b"), (None, "a b a"), (None, "c"), (2, "b"), (3, "c")]
+    scores = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    assert sorted((r.id or 0, r.n_tokens) for r in scores) == [(0, 2), (0, 4), (1, 2), (1, 2), (1, 4), (2, 2), (3, 2)]
+    assert len({round(r.score, 9) for r in scores}) == len({text for _, text in rows})
+
+
 @pytest.mark.parametrize("share", [18, 7])  # all words in every task's table, then most of them looked up
 def test_scores_mix_counts_of_all_pairs(docs, share):
     training = F.col("doc_id") % 3 != 0
