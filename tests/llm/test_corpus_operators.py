@@ -189,20 +189,16 @@ def test_scores_mix_counts_of_all_pairs(docs, share):
     rows = docs.where(training).select(text.cast("binary").alias("text"), (F.pmod(F.xxhash64(text), F.lit(8)) == 0).alias("deleted"))
     weights = lm_scoring.learn_model(rows, share, share)[0].weights
     assert np.allclose(weights.sum(axis=1), 1)
+    assert np.allclose(weights, lm_scoring.learn_model(rows, 12, 12)[0].weights)
     texts = {i: [None, *(t or "").encode().translate(lm_scoring.LOWER).split(), None] for i, t, *_ in corpus()}
     words = Counter(w for i, t in texts.items() if i % 3 for w in t[1:])
     total = sum(words.values())
-    context = lambda w: w if words[w] >= max(1, total / 2**share) else "rare"
-    contexts = Counter({"rare": 0})
-    for word, n in words.items():
-        contexts[context(word)] += n
-    pairs = Counter((context(v), w) for i, t in texts.items() if i % 3 for v, w in zip(t, t[1:]))
+    pairs = Counter((v, w) for i, t in texts.items() if i % 3 for v, w in zip(t, t[1:]))
     for i, tokens in texts.items():
         score = 0
-        for v, w in zip(map(context, tokens), tokens[1:]):
-            bucket = 0 if v == "rare" else int(np.log2(contexts[v] * 2**share / total)) + 1
-            estimates = pairs[v, w] / max(1, contexts[v]), words[w] / total, 1 / (len(words) + 1)
-            score += np.log10(weights[bucket] @ estimates)
+        for v, w in zip(tokens, tokens[1:]):
+            estimates = pairs[v, w] / max(1, words[v]), words[w] / total, 1 / (len(words) + 1)
+            score += np.log10(weights[words[v].bit_length()] @ estimates)
         assert scores[i] == pytest.approx(score)
 
 
