@@ -1,7 +1,7 @@
 """Judge page addresses by host rules and by a weighted vocabulary.
 
-An address that a rule fits gets the rule's verdict. Any other is searched for
-the vocabulary with an Aho-Corasick automaton: one strict term, or several
+An address that a rule fits gets the rule's verdict. All that follows ``://`` in an
+address, with its query and fragment, is searched for the vocabulary with an Aho-Corasick automaton: one strict term, or several
 different soft terms, block it. A term counts only as a whole word, that is with
 no letter or digit on either side, so ``bets`` is not found in ``alphabets``.
 
@@ -55,6 +55,11 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, ADDRESS, 2), F.lit(""))
 
 
+def address_of(url: Column) -> Column:
+    """All that follows the first ``://``."""
+    return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), F.lit(""))
+
+
 def fitting_rule(host: str, path: str, rules: dict[str, list[Rule]]) -> Rule | None:
     """The longest rule for ``host`` or a parent domain whose path begins ``path``."""
     labels = host.split(".")
@@ -105,17 +110,17 @@ def judge_urls(
         by_host.setdefault(rule.host, []).append(rule)
 
     @F.pandas_udf("rule string, weight int, verdict string")
-    def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+    def judge(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         terms = build_vocabulary(strict, soft, soft_limit)
-        for hosts, paths in batches:
+        for hosts, paths, addresses in batches:
             judged = []
-            for host, path in zip(hosts, paths):
+            for host, path, address in zip(hosts, paths, addresses):
                 rule = fitting_rule(host, path, by_host)
-                weight = vocabulary_weight(host + path.lower(), terms)
+                weight = vocabulary_weight(address.lower(), terms)
                 blocked = "block" if weight >= soft_limit else "allow"
                 judged.append((rule.text if rule else None, weight, rule.verdict if rule else blocked))
             yield pd.DataFrame(judged, columns=["rule", "weight", "verdict"])
 
     url = F.col(url_col).cast("string")
-    parts = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"))
-    return parts.withColumn("judged", judge("host", "path")).select(id_col, "host", "path", "judged.*")
+    parts = pages.select(F.col(id_col), host_of(url).alias("host"), path_of(url).alias("path"), address_of(url).alias("address"))
+    return parts.withColumn("judged", judge("host", "path", "address")).select(id_col, "host", "path", "judged.*")

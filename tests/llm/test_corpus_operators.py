@@ -88,6 +88,15 @@ def test_urls(spark):
     ]
 
 
+def test_vocabulary_is_searched_in_query_and_fragment(spark):
+    urls = ["http://x.org/search?q=porn", "http://x.org#Casino", "http://x.org/free?a=1#bets", "http://x.org/free?q=alphabets",
+            "http://x.org/?next=http://y.org/xxx", "http://x.com/?q=porn"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = url_filter.judge_urls(pages, [url_filter.Rule("com", "/", "allow")]).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block", "block", "block", "allow", "block", "allow"]
+    assert [r.path for r in found] == ["/search", "", "/free", "/free", "/", "/"]
+
+
 def test_token_counts_are_best_cuts():
     ranks = {bytes([b]): b for b in range(256)} | {b"ab": 3, b"abc": 300, b"bc": 1, b"cab": 40}
     counter = token_counts.UnigramCounter(ranks)
