@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from retailpulse.llm import (
     bpe,
     exact_dedup,
+    fill_in_middle,
     language_id,
     lm_scoring,
     mixing,
@@ -126,3 +127,13 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.label_copies(_read(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256")
     )
+
+
+def middles_moved_last(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of the result and of the text restored."""
+    moved = fill_in_middle.rearrange(_read(spark, folder, "documents"))
+    return moved.select(
+        F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("text", "form"), 256).alias("restored_sha256"),
+    )
