@@ -15,6 +15,7 @@ from retailpulse.llm import (
     lm_scoring,
     mixing,
     simhash,
+    spelling,
     substring_dedup,
     token_counts,
     topk_search,
@@ -137,3 +138,8 @@ def middles_moved_last(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("text", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.restored("text", "form"), 256).alias("restored_sha256"),
     )
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Long words of all documents, each with the more frequent word that it most likely misspells."""
+    return spelling.group_variants(spelling.count_words(_read(spark, folder, "documents")))
