@@ -11,6 +11,7 @@ from retailpulse.llm import (
     bpe,
     exact_dedup,
     fill_in_middle,
+    html_text,
     language_id,
     lm_scoring,
     mixing,
@@ -143,3 +144,9 @@ def middles_moved_last(spark: SparkSession, folder: str) -> DataFrame:
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Long words of all documents, each with the more frequent word that it most likely misspells."""
     return spelling.group_variants(spelling.count_words(_read(spark, folder, "documents")))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article on each web page as plain text."""
+    texts = html_text.extract_text(_read(spark, folder, "pages"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
