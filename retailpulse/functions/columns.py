@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(18,2)"
 # Money as written may have more decimals; totals are rounded to cents, single values are not.
-MONEY_AS_WRITTEN = "decimal(28,10)"
+# It has as many digits before the dot as MONEY: a longer amount can't be stated and counts as unreadable.
+MONEY_AS_WRITTEN = "decimal(26,10)"
 
 # A time text counts only in exactly this layout (the layout of the exports).
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -54,16 +55,35 @@ def ntz_literal(value: dt.datetime) -> Column:
 
 
 def parse_money(c: Column | str) -> Column:
-    """Plain decimal text to its value; null or unreadable text is null."""
+    """Plain decimal text to its value; null, unreadable text and amounts of over 16 digits before the dot are null."""
     c = _col(c)
     return F.when(c.rlike(DECIMAL_PATTERN), c.try_cast(MONEY_AS_WRITTEN))
 
 
 def money_or_zero(c: Column | str) -> Column:
-    """Money text as its value, with unreadable or missing text counted as 0. Cast the sums to ``MONEY``."""
+    """Money text as its value, with unreadable or missing text counted as 0.
+
+    Bring sums to ``MONEY`` with :func:`as_money`.
+    """
     return F.coalesce(parse_money(c), F.lit(0).cast(MONEY_AS_WRITTEN))
 
 
+def as_money(total: Column) -> Column:
+    """A total in ``MONEY``. One too large for it stands as the largest amount that it holds, and stops no job."""
+    largest = F.lit("9999999999999999.99").cast(MONEY)
+    return F.coalesce(total.try_cast(MONEY), F.when(total > 0, largest).when(total < 0, -largest))
+
+
+def is_negative_amount(c: Column | str) -> Column:
+    """Whether text is a plain decimal number below 0, however small or long; false for null."""
+    return is_plain_decimal(c) & _col(c).rlike("^-.*[1-9]")
+
+
+def is_positive_amount(c: Column | str) -> Column:
+    """Whether text is a plain decimal number above 0, however small or long; false for null."""
+    return is_plain_decimal(c) & _col(c).rlike("^[^-]*[1-9]")
+
+
 def is_plain_decimal(c: Column | str) -> Column:
     """Whether text is a plain decimal number of any length; false for null."""
     return F.coalesce(_col(c).rlike(DECIMAL_PATTERN), F.lit(False))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, ntz_literal, round_half_even, whole_days
+from ..functions.columns import as_money, ntz_literal, round_half_even, whole_days
 from ..functions.segments import segment_label
 from ..plans.storage import materialize
 from .ranking import approx_rank_buckets, exact_rank_buckets
@@ -72,7 +72,7 @@ def person_aggregates(fact: DataFrame, snapshot: dt.datetime | None = None) -> D
             F.min("order_purchase_timestamp").alias("first_purchase_date"),
             F.max("order_purchase_timestamp").alias("last_purchase_date"),
             F.count_distinct("order_id").cast("bigint").alias("frequency"),
-            F.sum("order_revenue").cast(MONEY).alias("monetary"),
+            as_money(F.sum("order_revenue")).alias("monetary"),
             F.min(
                 F.struct(
                     F.col("order_purchase_timestamp").alias("ts"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, money_or_zero, month_label, parse_timestamp
+from ..functions.columns import as_money, money_or_zero, month_label, parse_timestamp
 from .orders import clean_orders
 
 
@@ -28,8 +28,8 @@ def seller_performance(orders: DataFrame, items: DataFrame, config: AnalyticsCon
     return lines.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("order_id").alias("n_orders"),
-        F.sum("price").cast(MONEY).alias("items_value"),
-        F.sum("freight").cast(MONEY).alias("freight_value"),
+        as_money(F.sum("price")).alias("items_value"),
+        as_money(F.sum("freight")).alias("freight_value"),
         F.count("late").alias("n_handovers"),
         F.count_if("late").alias("n_late"),
         F.avg(F.col("late").cast("int")).alias("late_share"),
@@ -44,7 +44,7 @@ def payment_mix(orders: DataFrame, payments: DataFrame, config: AnalyticsConfig
     return paid.groupBy("payment_type", band.alias("installment_band")).agg(
         F.count(F.lit(1)).alias("n_payments"),
         F.count_distinct("order_id").alias("n_orders"),
-        F.sum(money_or_zero("payment_value")).cast(MONEY).alias("amount"),
+        as_money(F.sum(money_or_zero("payment_value"))).alias("amount"),
     )
 
 

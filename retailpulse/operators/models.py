@@ -25,7 +25,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import MONEY, ntz_literal, whole_days
+from ..functions.columns import as_money, ntz_literal, whole_days
 from ..plans.storage import materialize
 
 PERSON = "customer_unique_id"
@@ -118,7 +118,7 @@ def history_features(fact: DataFrame, cutoff: dt.datetime, horizon_days: int = 1
         F.greatest(F.count_distinct(before("order_id")), F.lit(1)).cast("double").alias("n_orders"),
         F.greatest(F.sum(before("order_revenue")), F.lit(0)).cast("double").alias("spend"),
         F.sum(before("n_items")).cast("double").alias("items"),
-        F.coalesce(F.sum(F.when(later, F.col("order_revenue"))), F.lit(0)).cast(MONEY).alias("future_revenue"),
+        as_money(F.coalesce(F.sum(F.when(later, F.col("order_revenue"))), F.lit(0))).alias("future_revenue"),
         (F.count_if(later) == 0).alias("no_purchase"),
     )
     return per.where(F.col("last_ts").isNotNull()).select(

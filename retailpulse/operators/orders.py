@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, money_or_zero, month_label, pad_zip, parse_timestamp
+from ..functions.columns import MONEY, as_money, money_or_zero, month_label, pad_zip, parse_timestamp
 from .medians import exact_medians
 
 ORDER_TIME_COLUMNS = (
@@ -98,24 +98,22 @@ def revenue_components(items: DataFrame, payments: DataFrame) -> DataFrame:
     zero = F.lit(0).cast(MONEY)
     return billed.join(paid, "order_id", "full").select(
         "order_id",
-        F.coalesce(F.col("paid_total"), zero).cast(MONEY).alias("paid_total"),
-        F.coalesce(F.col("billed_total"), zero).cast(MONEY).alias("billed_total"),
+        F.coalesce(as_money(F.col("paid_total")), zero).alias("paid_total"),
+        F.coalesce(as_money(F.col("billed_total")), zero).alias("billed_total"),
         F.coalesce(F.col("n_payments"), F.lit(0)).cast("bigint").alias("n_payments"),
         F.coalesce(F.col("n_items"), F.lit(0)).cast("bigint").alias("n_items"),
     )
 
 
+def preferred_total(paid: str, billed: str) -> Column:
+    """The paid total when above 0, else the billed one."""
+    return F.when(F.col(paid) > 0, F.col(paid)).otherwise(F.col(billed))
+
+
 def order_revenue(items: DataFrame, payments: DataFrame) -> DataFrame:
     """One revenue figure per order: the paid total when above 0, else price plus freight."""
     comp = revenue_components(items, payments)
-    return comp.select(
-        "order_id",
-        F.when(F.col("paid_total") > 0, F.col("paid_total"))
-        .otherwise(F.col("billed_total"))
-        .cast(MONEY)
-        .alias("order_revenue"),
-        "n_items",
-    )
+    return comp.select("order_id", preferred_total("paid_total", "billed_total").alias("order_revenue"), "n_items")
 
 
 def account_places(customers: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -161,7 +159,7 @@ def build_fact_orders(
         month_label(ts).alias("order_year_month"),
         F.year(ts).alias("order_year"),
         F.month(ts).alias("order_month"),
-        F.coalesce(F.col("order_revenue"), F.lit(0).cast(MONEY)).cast(MONEY).alias("order_revenue"),
+        F.coalesce(F.col("order_revenue"), F.lit(0)).cast(MONEY).alias("order_revenue"),
         F.coalesce(F.col("n_items"), F.lit(0)).cast("bigint").alias("n_items"),
         F.coalesce(F.col("customer_city"), unknown).alias("customer_city"),
         F.coalesce(F.col("customer_state"), unknown).alias("customer_state"),

@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import KNOWN_ORDER_STATUSES, KNOWN_PAYMENT_TYPES, UNKNOWN_PLACE
-from ..functions.columns import ZIP_PATTERN, is_plain_decimal, is_readable_timestamp, pad_zip, parse_money
+from ..functions.columns import (
+    ZIP_PATTERN,
+    is_negative_amount,
+    is_plain_decimal,
+    is_positive_amount,
+    is_readable_timestamp,
+    pad_zip,
+)
 from ..plans.storage import materialize
 from ..sources.schemas import MONEY_TEXT_COLUMNS, TIME_TEXT_COLUMNS
 
@@ -109,11 +116,10 @@ def validate_customers(customers: DataFrame) -> Quarantine:
 
 def validate_order_lines(items: DataFrame, orders: DataFrame) -> Quarantine:
     g = _flag_unknown(group_copies(items), "order_id", orders, "order_id", "_unknown_order")
-    price, freight = parse_money("price"), parse_money("freight_value")
     rules = {
         "bad_price": ~is_plain_decimal("price"),
         "bad_freight": ~is_plain_decimal("freight_value"),
-        "negative_amount": F.coalesce(price < 0, F.lit(False)) | F.coalesce(freight < 0, F.lit(False)),
+        "negative_amount": is_negative_amount("price") | is_negative_amount("freight_value"),
         "unknown_order": F.col("_unknown_order"),
     }
     out = ["order_id", "order_item_id", "price", "freight_value"]
@@ -122,10 +128,9 @@ def validate_order_lines(items: DataFrame, orders: DataFrame) -> Quarantine:
 
 def validate_payments(payments: DataFrame, orders: DataFrame) -> Quarantine:
     g = _flag_unknown(group_copies(payments), "order_id", orders, "order_id", "_unknown_order")
-    value = parse_money("payment_value")
     rules = {
         "bad_value": ~is_plain_decimal("payment_value"),
-        "non_positive_value": F.coalesce(value <= 0, F.lit(False)),
+        "non_positive_value": is_plain_decimal("payment_value") & ~is_positive_amount("payment_value"),
         "unknown_type": ~F.coalesce(F.col("payment_type").isin(*KNOWN_PAYMENT_TYPES), F.lit(False)),
         "unknown_order": F.col("_unknown_order"),
     }

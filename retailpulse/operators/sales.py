@@ -7,12 +7,16 @@ of the orders is combined map-side before its shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, money_or_zero, month_number_from_label, round_half_even, safe_ratio
+from ..functions.columns import MONEY, as_money, money_or_zero, month_label, month_number_from_label, round_half_even, safe_ratio
 from .customers import PERSON
+from .orders import clean_orders, preferred_total
 from .ranking import exact_rank_buckets
 
 STATE = "customer_state"
@@ -24,7 +28,7 @@ def _valid(fact: DataFrame) -> DataFrame:
 
 def _sales_measures():
     return [
-        F.sum("order_revenue").cast(MONEY).alias("total_sales"),
+        as_money(F.sum("order_revenue")).alias("total_sales"),
         F.count_distinct("order_id").cast("bigint").alias("total_orders"),
         F.count_distinct(PERSON).cast("bigint").alias("unique_customers"),
     ]
@@ -65,7 +69,7 @@ def geo_sales(fact: DataFrame, customers: DataFrame) -> DataFrame:
 
 def top_states(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` regions with the highest sales."""
-    sales = _valid(fact).groupBy(STATE).agg(F.sum("order_revenue").cast(MONEY).alias("total_sales"))
+    sales = _valid(fact).groupBy(STATE).agg(as_money(F.sum("order_revenue")).alias("total_sales"))
     return sales.orderBy(F.desc("total_sales"), STATE).limit(k).select(STATE, "total_sales")
 
 
@@ -73,8 +77,8 @@ def _kpi_values(fact: DataFrame, customers: DataFrame, config: AnalyticsConfig)
     people = customers.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("is_churned").alias("churned"),
-        F.sum(F.col("CLV_historical").cast(MONEY)).alias("clv_h"),
-        F.sum(F.col("CLV_projected").cast(MONEY)).alias("clv_p"),
+        F.sum(as_money(F.col("CLV_historical"))).alias("clv_h"),
+        F.sum(as_money(F.col("CLV_projected"))).alias("clv_p"),
     )
     person_kpis = people.select(
         F.struct(
@@ -149,13 +153,63 @@ def state_monthly_sales(fact: DataFrame) -> DataFrame:
     return _valid(fact).groupBy(STATE, "order_year_month").agg(*_sales_measures())
 
 
+def repeated_row_impact(
+    orders: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    config: AnalyticsConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Per month, how far repeated rows overstate valid sales: by orders and accounts, and by lines and payments.
+
+    Equal rows are grouped once with their number of copies. Sums with and without
+    the copies then come from the same pass.
+    """
+    copies = F.count(F.lit(1)).alias("copies")
+
+    def totals(rows: DataFrame, name: str, *amounts: str) -> DataFrame:
+        amount = reduce(add, map(money_or_zero, amounts))
+        different = rows.where(F.col("order_id").isNotNull()).groupBy(*rows.columns).agg(copies)
+        return different.groupBy("order_id").agg(
+            as_money(F.sum(amount * F.col("copies"))).alias(f"{name}_all"), as_money(F.sum(amount)).alias(f"{name}_once")
+        )
+
+    both = totals(items, "billed", "price", "freight_value").join(totals(payments, "paid", "payment_value"), "order_id", "full")
+    revenue = both.fillna(0).select(
+        "order_id", preferred_total("paid_all", "billed_all").alias("all"), preferred_total("paid_once", "billed_once").alias("once")
+    )
+    accounts = customers.groupBy("customer_id").agg(copies)
+    bought = (
+        clean_orders(orders)
+        .where(F.col("order_status").isin(*config.valid_statuses))
+        .groupBy("order_id", "customer_id", month_label("order_purchase_timestamp").alias("order_year_month"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .join(accounts, "customer_id", "left")
+        .groupBy("order_id")
+        .agg(F.min("order_year_month").alias("order_year_month"), F.sum(F.col("rows") * F.coalesce("copies", F.lit(1))).alias("rows"))
+    )
+    zero = F.lit(0).cast(MONEY)
+    sales = bought.join(revenue, "order_id", "left").groupBy("order_year_month").agg(
+        F.sum(F.coalesce("all", zero) * F.col("rows")).alias("reported"),
+        F.sum(F.coalesce("all", zero)).alias("counted_once"),
+        F.sum(F.coalesce("once", zero)).alias("net"),
+    )
+    return sales.select(
+        "order_year_month",
+        as_money(F.col("reported")).alias("reported_sales"),
+        as_money(F.col("reported") - F.col("counted_once")).alias("from_orders"),
+        as_money(F.col("counted_once") - F.col("net")).alias("from_amounts"),
+        as_money(F.col("net")).alias("net_sales"),
+    )
+
+
 def sales_rollup(fact: DataFrame) -> DataFrame:
     """Region-month, region and grand-total sales in one grouping-sets table."""
     agg = (
         _valid(fact)
         .rollup(STATE, "order_year_month")
         .agg(
-            F.sum("order_revenue").cast(MONEY).alias("total_sales"),
+            as_money(F.sum("order_revenue")).alias("total_sales"),
             F.count_distinct("order_id").cast("bigint").alias("total_orders"),
             F.grouping_id().alias("gid"),
         )
@@ -175,7 +229,7 @@ def monthly_sales_growth(monthly: DataFrame) -> DataFrame:
     )
     return (
         m.join(prev, "mn", "left")
-        .withColumn("running_sales", running.cast(MONEY))
+        .withColumn("running_sales", as_money(running))
         .select(
             "order_year_month",
             "total_sales",
@@ -196,7 +250,7 @@ def order_status_funnel(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_status").agg(
         F.bool_or("is_valid_sale").alias("is_valid_sale"),
         F.count_distinct("order_id").cast("bigint").alias("n_orders"),
-        F.sum("order_revenue").cast(MONEY).alias("revenue"),
+        as_money(F.sum("order_revenue")).alias("revenue"),
     )
 
 
@@ -227,8 +281,8 @@ def category_sales(fact: DataFrame, items: DataFrame, products: DataFrame, trans
     return cat.groupBy("category").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_distinct("order_id").cast("bigint").alias("n_orders"),
-        F.sum("p").cast(MONEY).alias("items_value"),
-        F.sum("f").cast(MONEY).alias("freight_value"),
+        as_money(F.sum("p")).alias("items_value"),
+        as_money(F.sum("f")).alias("freight_value"),
     )
 
 
@@ -245,7 +299,7 @@ def revenue_reconciliation(components: DataFrame) -> DataFrame:
         "order_id",
         "paid_total",
         "billed_total",
-        (F.col("paid_total") - F.col("billed_total")).cast(MONEY).alias("difference"),
+        as_money(F.col("paid_total") - F.col("billed_total")).alias("difference"),
         "n_payments",
         "n_items",
         kind.alias("reconciliation"),
@@ -281,10 +335,10 @@ def segment_clv(customers: DataFrame) -> DataFrame:
     """Per segment: persons, CLV totals and means, and share of all historical CLV."""
     seg = customers.groupBy("RFM_segment").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_customers"),
-        F.sum(F.col("CLV_historical").cast(MONEY)).alias("h"),
-        F.sum(F.col("CLV_projected").cast(MONEY)).alias("p"),
+        F.sum(as_money(F.col("CLV_historical"))).alias("h"),
+        F.sum(as_money(F.col("CLV_projected"))).alias("p"),
     )
-    grand = customers.select(F.sum(F.col("CLV_historical").cast(MONEY))).scalar()
+    grand = customers.select(F.sum(as_money(F.col("CLV_historical")))).scalar()
     return seg.select(
         "RFM_segment",
         "n_customers",
@@ -325,14 +379,14 @@ def clv_deciles(customers: DataFrame, n: int | None = None, max_task_rows: int =
         n=n,
         max_task_rows=max_task_rows,
     )
-    grand = customers.select(F.sum(F.col("CLV_historical").cast(MONEY))).scalar()
+    grand = customers.select(F.sum(as_money(F.col("CLV_historical")))).scalar()
     return (
         ranked.groupBy("decile")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("n_customers"),
             F.min("CLV_historical").alias("min_clv"),
             F.max("CLV_historical").alias("max_clv"),
-            F.sum(F.col("CLV_historical").cast(MONEY)).alias("t"),
+            F.sum(as_money(F.col("CLV_historical"))).alias("t"),
         )
         .select(
             "decile",

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, AnalyticsConfig
-from ..functions.columns import MONEY, ntz_literal, round_half_even, whole_days
+from ..functions.columns import MONEY, as_money, ntz_literal, round_half_even, whole_days
 from ..operators import customers as customer_ops
 from ..operators import orders as order_ops
 from .storage import materialize, path_exists
@@ -47,7 +47,7 @@ def person_increments(valid_rows: DataFrame) -> DataFrame:
             F.min("order_purchase_timestamp").alias("first_ts"),
             F.max("order_purchase_timestamp").alias("last_ts"),
             F.count_distinct("order_id").cast("bigint").alias("frequency"),
-            F.sum("order_revenue").cast(MONEY).alias("monetary"),
+            as_money(F.sum("order_revenue")).alias("monetary"),
             F.min(_home()).alias("home"),
         )
     )
@@ -95,9 +95,7 @@ class CustomerState:
             F.least("first_ts", "b_first_ts").alias("first_ts"),
             F.greatest("last_ts", "b_last_ts").alias("last_ts"),
             (F.coalesce("frequency", zero) + F.coalesce("b_frequency", zero)).cast("bigint").alias("frequency"),
-            (F.coalesce("monetary", zero.cast(MONEY)) + F.coalesce("b_monetary", zero.cast(MONEY)))
-            .cast(MONEY)
-            .alias("monetary"),
+            as_money(F.coalesce("monetary", zero.cast(MONEY)) + F.coalesce("b_monetary", zero.cast(MONEY))).alias("monetary"),
             F.least("home", "b_home").alias("home"),
         )
         batch_latest = valid.agg(F.max("order_purchase_timestamp").alias("b"))

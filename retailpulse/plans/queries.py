@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from ..operators import cohorts as cohort_ops
 from ..operators import customers as customer_ops
 from ..operators import fulfilment as fulfilment_ops
+from ..operators import lines as line_ops
 from ..operators import orders as order_ops
 from ..operators import approximate as approx_ops
+from ..operators import places as place_ops
 from ..operators import quality as quality_ops
 from ..operators import sales as sales_ops
 from ..sources.readers import load_inputs_report, read_raw_tables
@@ -258,6 +260,12 @@ def state_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales_ops.state_monthly_sales(_sales(spark, folder).fact)
 
 
+def repeated_row_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, how far repeated rows of the exports overstate valid sales, by cause."""
+    t = read_raw_tables(spark, folder)
+    return sales_ops.repeated_row_impact(t.shop_orders, t.shop_customers, t.order_items, t.order_payments)
+
+
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sales subtotals per region and month, per region, and overall, in one table."""
     return sales_ops.sales_rollup(_sales(spark, folder).fact)
@@ -280,6 +288,19 @@ def category_sales(spark: SparkSession, folder: str) -> DataFrame:
     return sales_ops.category_sales(run.fact, t.order_items, t.or_empty("products"), t.or_empty("category_translation"))
 
 
+def order_line_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with their share of the order's revenue, for drill-downs that add up to headline sales."""
+    t = read_raw_tables(spark, folder)
+    products, names = t.or_empty("products"), t.or_empty("category_translation")
+    return line_ops.order_line_facts(t.shop_orders, t.order_items, t.order_payments, products, names)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same valid orders, and how much more often than chance."""
+    t = read_raw_tables(spark, folder)
+    return line_ops.products_bought_together(t.shop_orders, t.order_items)
+
+
 def seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, orders, sales and late hand-overs per seller, over valid orders."""
     t = read_raw_tables(spark, folder)
@@ -365,6 +386,12 @@ def zip_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality_ops.zip_coverage(run.tables.shop_customers, run.zip_centroids)
 
 
+def nearest_zip_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer zips without a known point, with the point of the nearest known zip."""
+    run = _run(spark, folder)
+    return place_ops.nearest_zip_points(run.tables.shop_customers, run.zip_centroids)
+
+
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched rows and keys for each link between the raw tables."""
     run = _run(spark, folder)

@@ -24,14 +24,14 @@ zip_centroids AS (
 ),
 billed AS (
     SELECT order_id,
-           sum(coalesce(CASE WHEN regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DECIMAL(28,10)) END, 0)
-             + coalesce(CASE WHEN regexp_full_match(freight_value, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(freight_value AS DECIMAL(28,10)) END, 0)) AS billed_total,
+           sum(coalesce(CASE WHEN regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DECIMAL(26,10)) END, 0)
+             + coalesce(CASE WHEN regexp_full_match(freight_value, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(freight_value AS DECIMAL(26,10)) END, 0)) AS billed_total,
            count(*) AS n_items
     FROM order_items WHERE order_id IS NOT NULL GROUP BY order_id
 ),
 paid AS (
     SELECT order_id,
-           sum(coalesce(CASE WHEN regexp_full_match(payment_value, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(payment_value AS DECIMAL(28,10)) END, 0)) AS paid_total,
+           sum(coalesce(CASE WHEN regexp_full_match(payment_value, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(payment_value AS DECIMAL(26,10)) END, 0)) AS paid_total,
            count(*) AS n_payments
     FROM order_payments WHERE order_id IS NOT NULL GROUP BY order_id
 ),

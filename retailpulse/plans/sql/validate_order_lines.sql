@@ -1,6 +1,6 @@
 g AS (
-    SELECT *, CASE WHEN regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DECIMAL(28,10)) END AS p,
-              CASE WHEN regexp_full_match(freight_value, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(freight_value AS DECIMAL(28,10)) END AS f
+    SELECT *, CASE WHEN regexp_full_match(price, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(price AS DOUBLE) END AS p,
+              CASE WHEN regexp_full_match(freight_value, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(freight_value AS DOUBLE) END AS f
     FROM (SELECT *, count(*) AS copies FROM order_items GROUP BY ALL)
 ),
 marks AS (

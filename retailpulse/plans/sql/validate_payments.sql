@@ -1,5 +1,5 @@
 g AS (
-    SELECT *, CASE WHEN regexp_full_match(payment_value, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(payment_value AS DECIMAL(28,10)) END AS v
+    SELECT *, CASE WHEN regexp_full_match(payment_value, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(payment_value AS DOUBLE) END AS v
     FROM (SELECT *, count(*) AS copies FROM order_payments GROUP BY ALL)
 ),
 marks AS (

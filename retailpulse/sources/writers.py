@@ -57,7 +57,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         money_double = isinstance(f.dataType, T.DoubleType) and f.name in MONEY_DOUBLE_COLUMNS
         if isinstance(f.dataType, T.DecimalType) or money_double:
-            cols.append(F.col(f.name).cast("decimal(18,2)").alias(f.name))
+            cols.append(F.col(f.name).cast("decimal(38,2)").alias(f.name))
         else:
             cols.append(F.col(f.name))
     return df.select(*cols)
