@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..config import DEFAULT_CONFIG, AnalyticsConfig
 from ..operators import cohorts as cohort_ops
 from ..operators import orders as order_ops
 from ..operators import quality as quality_ops
 from ..operators import sales as sales_ops
-from ..sources.readers import RawTables, load_inputs_report
+from ..sources.readers import RawTables, load_inputs_report, read_raw_tables
 from ..sources.schemas import REQUIRED_TABLES
 from ..sources.writers import write_csv_folder, write_table
 from .analytics import OrderAnalytics
@@ -148,7 +149,7 @@ def read_manifest(spark: SparkSession, out_dir: str, name: str) -> dict | None:
     return rows[0].asDict() if len(rows) == 1 else None
 
 
-def _write_manifest(spark: SparkSession, out_dir: str, record: dict) -> None:
+def write_manifest(spark: SparkSession, out_dir: str, record: dict) -> None:
     spark.createDataFrame([record], MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").json(
         _manifest_path(out_dir, record["table_name"])
     )
@@ -183,7 +184,7 @@ def resume_order_analytics(
                 df = downstream[name]
             record = dict(table_name=name, row_count=None, fingerprint=fp, run_id=run_id)
             record["row_count"] = write_table(df, _version_path(out_dir, record), fmt)
-            _write_manifest(spark, out_dir, record)
+            write_manifest(spark, out_dir, record)
         published[name] = record
     return _counts(spark, [(name, int(record["row_count"])) for name, record in published.items()])
 
@@ -206,6 +207,28 @@ def export_tables(run: OrderAnalytics, out_dir: str) -> DataFrame:
     return _counts(run.spark, rows, "rows_written")
 
 
+@drops_intermediates
+def run_csv_exports(
+    spark: SparkSession, folder: str, files: dict[str, str], out_dir: str, config: AnalyticsConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The whole job from CSV exports: build the five report tables and write them as header-led CSV.
+
+    ``files`` maps each table to the name of its file in ``folder``. A required file that is missing, or
+    lacks declared columns, stops the job before it writes. Returns (stage, table_name, row_count) for
+    rows ``read`` per file, ``dropped`` by order cleaning and ``written`` per report table.
+    """
+    paths = {name: f"{folder.rstrip('/')}/{file}" for name, file in files.items()}
+    tables = read_raw_tables(spark, folder, "csv", paths)
+    check_inputs(tables)
+    # Parsed once: each report reads the columns that it needs from the stored copy.
+    stored = {name: materialize(df) for name, df in tables.present().items()}
+    rows = [("read", name, df.count()) for name, df in stored.items()]
+    rows.append(("dropped", "shop_orders", order_ops.cleaning_counts(stored["shop_orders"]).first()["rows_dropped"]))
+    written = export_tables(OrderAnalytics(spark, RawTables(stored), config), out_dir)
+    rows += [("written", r.table_name, r.rows_written) for r in written.collect()]
+    return spark.createDataFrame(rows, "stage string, table_name string, row_count long")
+
+
 def partitioned_fact_export(run: OrderAnalytics, out_dir: str, months: list[str] | None = None) -> DataFrame:
     """Write order facts partitioned by purchase month, replacing an earlier export.
 

@@ -584,6 +584,7 @@ def streaming_late_order_audit(
 
 REFRESH_CUTOFF = dt.datetime(2018, 6, 1)
 MODEL_CUTOFF = dt.datetime(2018, 4, 1)
+FORECAST_FROM = "2018-08"
 
 
 def incremental_customer_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -644,3 +645,10 @@ def clv_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     from ..operators.models import clv_forecast_model as model
 
     return model(_sales(spark, folder).fact, MODEL_CUTOFF)
+
+
+def sales_forecast_model(spark: SparkSession, folder: str, first_month: str = FORECAST_FROM) -> DataFrame:
+    """Learned forecast of each region's sales in the three months from ``first_month``."""
+    from ..operators.forecast import sales_forecast_model as model
+
+    return model(_sales(spark, folder, share_fact=True).fact, first_month)

@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from .schemas import ALL_TABLES, RAW_SCHEMAS, REQUIRED_TABLES
 
 
+#: Reads text as it was written. An empty field is null and a quoted empty one is empty text (the mark for null
+#: is a character that no export holds). As quoted text may span lines, each file is read by one task:
+#: a large table is best exported as several files.
+CSV_OPTIONS = {
+    "header": True,
+    "nullValue": "\uffff",
+    "emptyValue": "",
+    "multiLine": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 class MissingInputError(FileNotFoundError):
     """A required raw table does not exist at its source path."""
 
@@ -80,17 +94,9 @@ def bind_schema(df: DataFrame, name: str) -> tuple[DataFrame, list[str]]:
 
 
 def _read_one(spark: SparkSession, path: str, fmt: str) -> DataFrame:
-    reader = spark.read
-    if fmt == "csv":
-        # Text as exported: every column read as a string, bound by header name.
-        reader = (
-            reader.option("header", True)
-            .option("escape", '"')
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-        )
-    return reader.format(fmt).load(path)
+    # Text as exported: every column of a CSV file is read as a string and bound by header name.
+    options = CSV_OPTIONS if fmt == "csv" else {}
+    return spark.read.options(**options).format(fmt).load(path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .readers import CSV_OPTIONS
+
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -82,22 +84,6 @@ def write_csv_folder(df: DataFrame, path: str) -> int:
 
 
 def read_csv_folder(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by :func:`write_csv_folder` back with the table's schema.
-
-    An empty field is null and a quoted empty one is empty text; the mark for null is a
-    character that no export holds. Quoted text may span lines.
-    """
-    return (
-        spark.read.option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .option("nullValue", "\uffff")
-        .option("emptyValue", "")
-        .option("multiLine", True)
-        .option("lineSep", "\n")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(path)
-    )
+    """Read a folder written by :func:`write_csv_folder` back with the table's schema."""
+    options = CSV_OPTIONS | {"lineSep": "\n", "timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "enforceSchema": False}
+    return spark.read.options(**options).schema(schema).csv(path)
