@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+import re
 from collections import Counter
+from urllib.parse import unquote
 
 import numpy as np
 import pytest
@@ -62,6 +64,16 @@ def test_exact_copies(docs, empty):
     assert exact_dedup.drop_copies(empty).count() == 0
 
 
+def test_unique_texts_pass_the_filter(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), F.greatest(F.col("id") - 9_999, F.lit(0))).alias("text"))
+    twice = rows.union(rows.where("doc_id >= 30000").selectExpr("doc_id + 10000", "text"))
+    unique, grouped = exact_dedup._split(twice, "doc_id", "text", False, exact_dedup.FILTER_BITS)
+    assert unique.count() + grouped.count() == 50_000
+    assert 30_000 <= grouped.count() < 30_000 + 20_000 / 50  # 10,000 equal rows, 10,000 pairs and hardly any other
+    small, most = exact_dedup._split(twice, "doc_id", "text", False, 15)  # a full filter sends more rows the other way
+    assert small.count() + most.count() == 50_000 and most.count() > grouped.count()
+
+
 def test_mix_meets_limits(docs, empty):
     plan = mixing.plan_mix(docs, (5, 2, 1), 1.5, 2).collect()
     sizes = {r.source: r.source_size for r in plan}
@@ -88,13 +100,48 @@ def test_urls(spark):
     ]
 
 
+def plain_weight(address, vocabulary):
+    """Different terms of an address, each looked for by itself."""
+    address = unquote(address).lower()
+    spots = lambda term: [m.start() for m in re.finditer(f"(?={re.escape(term)})", address)]
+    word = lambda at, end: not (at and address[at - 1].isalnum()) and not address[end : end + 1].isalnum()
+    return sum(weight for term, weight in vocabulary.items() if any(word(at, at + len(term)) for at in spots(term)))
+
+
+def test_weights_equal_a_search_for_each_term(spark):
+    rng = random.Random(6)
+    parts = ["free", "bets", "bet", "s", "-", "/", ".", "%2D", "%22", "?q=", "porn", "PORN", "é", "%C3%A9", "2", "ads", "%61ds", "track", "_", "%"]
+    urls = ["http://" + "".join(rng.choices(parts, k=8)) for _ in range(600)]
+    table = spark.createDataFrame([("Free", 4), ("bets", 6), ("bet", 6), ("porn", 10), ("ads", 6), ("free-bet", 3), ("", 9), (None, 1), ("é", 4)], "term string, weight int")
+    vocabulary = url_filter.read_vocabulary(table)
+    assert vocabulary == {"free": 4, "bets": 6, "bet": 6, "porn": 10, "ads": 6, "free-bet": 3, "é": 4}
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = {r.page_id: (r.weight, r.verdict) for r in url_filter.judge_urls(pages, vocabulary=vocabulary).collect()}
+    weights = [plain_weight(url[7:], vocabulary) for url in urls]
+    assert found == {i: (w, "block" if w >= 10 else "allow") for i, w in enumerate(weights)}
+    assert 0 < sum(w >= 10 for w in weights) < len(urls)
+    assert url_filter.judge_urls(pages.where("false")).count() == 0
+
+
+def test_ordinary_addresses_are_allowed(spark):
+    """Addresses made up in the manner of ordinary sites, not used to choose the terms."""
+    paths = """news.example/2021/05/free-track-day-for-schools essex.example/middlesex/farm-shop shop.example/cart?coupon=SPRING&track=1
+    library.example/loans/renew?item=9 bank.example/student-loan/winner-stories run.example/track-and-field/results
+    garden.example/how-to/grow-girls-love-tomatoes health.example/diet/mediterranean cinema.example/win-a-free-ticket
+    docs.example/api/click-events code.example/issue-tracker/42 dairy.example/farm/visit-free music.example/track/7?autoplay=free
+    town.example/pharmacy-opening-hours vet.example/cheap-tips recipes.example/poker-night-snacks museum.example/free-entry#track
+    uni.example/admissions/loan-office blog.example/dating-the-rocks/geology sport.example/lottery-funding/athletes""".split()
+    pages = spark.createDataFrame(list(enumerate("https://" + path for path in paths)), "page_id int, url string")
+    assert [paths[r.page_id] for r in url_filter.judge_urls(pages).where("verdict = 'block'").collect()] == []
+
+
 def test_vocabulary_is_searched_in_query_and_fragment(spark):
-    urls = ["http://x.org/search?q=porn", "http://x.org#Casino", "http://x.org/free?a=1#bets", "http://x.org/free?q=alphabets",
+    urls = ["http://x.org/search?q=porn", "http://x.org/search?q=%22porn%22", "http://x.org#Casino", "http://x.org/free?a=1#bets", "http://x.org/free?q=alphabets",
             "http://x.org/?next=http://y.org/xxx", "http://x.com/?q=porn"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
     found = url_filter.judge_urls(pages, [url_filter.Rule("com", "/", "allow")]).orderBy("page_id").collect()
-    assert [r.verdict for r in found] == ["block", "block", "block", "allow", "block", "allow"]
-    assert [r.path for r in found] == ["/search", "", "/free", "/free", "/", "/"]
+    assert [r.verdict for r in found] == ["block", "block", "block", "block", "allow", "block", "allow"]
+    assert [r.path for r in found] == ["/search", "/search", "", "/free", "/free", "/", "/"]
 
 
 def test_token_counts_are_best_cuts():
@@ -155,6 +202,35 @@ def test_language(spark, empty):
     assert language_id.keep_identified(empty, language_id.learn_languages(empty)).count() == 0
 
 
+def test_phrases_are_the_longest_of_the_sample():
+    rng = random.Random(8)
+    words = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(n))
+    samples = {"a": words("abcd", 80).encode(), "b": words("bcde", 300).encode()}
+    texts = [words("abcdez", rng.randint(1, 200)).encode() for _ in range(40)] + [b"", b"z"]
+
+    def phrases(text, sample):
+        count = 0
+        for block in (text[at : at + language_id.BLOCK] for at in range(0, len(text), language_id.BLOCK)):
+            while block:
+                size = next(n for n in range(len(block), -1, -1) if block[:n] in sample)
+                block, count = block[max(1, size) :], count + 1
+        return count
+
+    found = language_id.phrase_counts(texts, language_id.build_languages(samples))
+    plain = np.array([[phrases(text, sample) for sample in samples.values()] for text in texts])
+    assert (found == plain).all()
+
+
+def test_a_tiny_sample_takes_no_documents(spark):
+    rng = random.Random(9)
+    make = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(60))
+    rows = [(i, make(["th", "er", "on"] if i % 2 else ["ei", "sch", "un"]), "en" if i % 2 else "de") for i in range(80)]
+    frame = spark.createDataFrame(rows, "doc_id int, text string, lang string")
+    tiny = frame.union(spark.createDataFrame([(90, "ok", "xx")], frame.schema))
+    identify = lambda labelled: {r.row.doc_id: r.lang_pred for r in language_id.identify_documents(frame, language_id.learn_languages(labelled)).collect()}
+    assert identify(tiny) == identify(frame) == {i: lang for i, _, lang in rows}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(4)
     vectors = rng.integers(-5, 6, (300, 40))
