@@ -7,17 +7,37 @@ shuffles a few large rows instead of one for each word.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PACKED = "part int, kind int, names binary, first binary, second binary"
 
 
+#: Text whose words are sent to one partition, as all that arrives there is held in a task's memory.
+PARTITION_BYTES = 1 << 26
+
+_needed: ContextVar[int] = ContextVar("needed", default=1)
+
+
 def partitions_of(frame: DataFrame) -> int:
-    """The session's number of shuffle partitions: what arrives at one of them must fit in a task's memory."""
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Partitions of an exchange: the session's number, or more if :func:`dealt_by_size` says so."""
+    return max(_needed.get(), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+@contextmanager
+def dealt_by_size(texts: DataFrame, text_col: str = "text") -> Iterator[None]:
+    """Exchanges planned within have enough partitions for all ``texts``, so a task's memory doesn't grow with the corpus."""
+    size = texts.agg(F.sum(F.octet_length(text_col).cast("long"))).first()[0] or 0
+    token = _needed.set(-(-size // PARTITION_BYTES))
+    try:
+        yield
+    finally:
+        _needed.reset(token)
 
 
 def pack(kind: int, parts: np.ndarray, names: np.ndarray, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
@@ -47,9 +67,9 @@ def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray,
             yield kind, numbers[0], numbers[1].view(np.int64), numbers[2].view(np.int64)
 
 
-def deliver(messages: DataFrame, run: Callable, schema: str) -> DataFrame:
+def deliver(messages: DataFrame, run: Callable, schema: str, partitions: int | None = None) -> DataFrame:
     """Send packed rows to the partitions they name, and let ``run`` turn all rows of a partition into others."""
-    return messages.repartitionById(partitions_of(messages), "part").mapInArrow(run, schema)
+    return messages.repartitionById(partitions or partitions_of(messages), "part").mapInArrow(run, schema)
 
 
 def group_starts(values: np.ndarray) -> np.ndarray:

@@ -35,7 +35,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retailpulse.llm.exchange import PACKED, Tally, deliver, pack, partitions_of, unpack
+from retailpulse.llm.exchange import PACKED, Tally, dealt_by_size, deliver, pack, partitions_of, unpack
 from retailpulse.llm.words import Words, mix, sliced_words
 from retailpulse.plans.storage import materialize
 
@@ -51,6 +51,8 @@ LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvw
 WORDS, PAIRS, END_PAIRS, START_PAIRS, RARE_PAIRS = range(5)
 #: Events of deleted texts, and those that still lack their word's count.
 EVENTS, OPEN_EVENTS = 5, 6
+#: Tasks that add up the events.
+EVENT_PARTS = 8
 #: Questions for each kind of pair, and for the word after a rarer one; sums by column.
 ASK_PAIR, ASK_END, ASK_START, ASK_RARE, ASK_WORD, SUMS = range(7, 13)
 #: Bits of a half-rare pair's name that hold the frequent word; the rest are the rarer word's own highest bits.
@@ -121,7 +123,10 @@ def with_ends(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def half_rare_names(frequent: np.ndarray, rarer: np.ndarray) -> np.ndarray:
-    """Names of pairs of a frequent word's position and a rarer word's key."""
+    """Names of pairs of a frequent word's position and the first 44 bits of a rarer word's key.
+
+    From about ten million different words on, a few rarer words share these bits, and the counts of their pairs.
+    """
     return rarer >> PLACE_BITS << PLACE_BITS | frequent.astype(np.uint64)
 
 
@@ -208,7 +213,7 @@ def _event_counts(pairs: np.ndarray, before: np.ndarray, words: np.ndarray, numb
     names = (bucket_of(before) * 1024 + _bins(pairs / np.maximum(1, before))) * 1024 + _bins(words / max(1, tokens))
     events.add(names.astype(np.uint64), number, number)
     names, *sums = events.sums()
-    return pack(EVENTS, np.zeros(len(names), np.int64), names, *sums)
+    return pack(EVENTS, names % np.uint64(EVENT_PARTS), names, *sums)
 
 
 def _pair_counts(training: DataFrame, counts: DataFrame, model: Model) -> DataFrame:
@@ -308,6 +313,15 @@ def _closed_events(pairs: DataFrame, counts: DataFrame, model: Model) -> DataFra
     return deliver(pairs.where(F.col("kind") == OPEN_EVENTS).union(counts), close, PACKED)
 
 
+def _added_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The events of all tasks that have the same name, so that no more rows remain than there are names."""
+    tally = Tally()
+    for _, *arrays in unpack(batches):
+        tally.add(*arrays)
+    names, *sums = tally.sums()
+    yield pack(EVENTS, names % np.uint64(EVENT_PARTS), names, *sums)
+
+
 def learn_weights(events: Counts, equal_share: float) -> np.ndarray:
     """Mixture weights by bucket that make ``events`` most likely, by expectation-maximisation.
 
@@ -336,7 +350,7 @@ def learn_model(training: DataFrame, word_share: int = WORD_SHARE, pair_share: i
     pairs = _pair_counts(training, counts, model)
     frequent = _frequent(pairs.where(F.col("kind") == PAIRS), tokens / 2**pair_share)
     events = pairs.where(F.col("kind") == EVENTS).union(_closed_events(pairs, counts, model))
-    weights = learn_weights(_collected(events), 1 / (distinct + 1))
+    weights = learn_weights(_collected(deliver(events, _added_up, PACKED, EVENT_PARTS)), 1 / (distinct + 1))
     return model._replace(pairs=frequent, weights=weights), counts.union(pairs.where(F.col("kind") <= RARE_PAIRS))
 
 
@@ -495,5 +509,7 @@ def score_texts(
         (F.pmod(F.xxhash64(text), F.lit(DELETED_EVERY)) == 0).alias("deleted"),
         F.coalesce(training, F.lit(False)).alias("training"),
     )
-    model, counts = learn_model(rows.where("training"), word_share, pair_share)
-    return _scores(rows, model, counts).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+    with dealt_by_size(rows):
+        model, counts = learn_model(rows.where("training"), word_share, pair_share)
+        scores = _scores(rows, model, counts)
+    return scores.withColumn("train_tokens", F.lit(model.tokens).cast("long"))

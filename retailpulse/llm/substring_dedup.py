@@ -40,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailpulse.llm.exchange import PACKED, deliver, group_starts, pack, partitions_of, unpack
+from retailpulse.llm.exchange import PACKED, dealt_by_size, deliver, group_starts, pack, partitions_of, unpack
 from retailpulse.llm.words import Words, mix, sliced_words, text_tag
 
 WIDTH = 13
@@ -299,5 +299,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, id_col: str = "doc_id",
                 [id_col, "n_words", "n_removed", "kept"],
             )
 
-    found = texts.join(repeated_windows(texts, width), "id", "left").select("id", "text", "spans")
+    with dealt_by_size(texts):
+        repeats = repeated_windows(texts, width)
+    found = texts.join(repeats, "id", "left").select("id", "text", "spans")
     return found.mapInArrow(cut, f"`{id_col}` long, n_words long, n_removed long, kept string")

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from retailpulse.llm import (
-    bpe, exact_dedup, language_id, lm_scoring, mixing, simhash, substring_dedup, token_counts, topk_search, url_filter,
+    bpe, exact_dedup, exchange, language_id, lm_scoring, mixing, simhash, substring_dedup, token_counts, topk_search, url_filter,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, size int, row int"
@@ -259,6 +259,22 @@ def test_text_probabilities(docs, empty):
     assert lm_scoring.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_large_corpora_are_dealt_to_more_partitions(docs, empty, monkeypatch):
+    plain = sorted(lm_scoring.score_texts(docs, F.lit(True)).collect(), key=repr)
+    kept = sorted(substring_dedup.remove_repeats(docs).collect())
+    session = exchange.partitions_of(docs)
+    size = sum(len((text or "").encode()) for _, text, *_ in corpus())
+    monkeypatch.setattr(exchange, "PARTITION_BYTES", 10_000)
+    with exchange.dealt_by_size(docs):
+        assert exchange.partitions_of(docs) == -(-size // 10_000) > session
+    with exchange.dealt_by_size(empty):
+        assert exchange.partitions_of(docs) == session
+    assert exchange.partitions_of(docs) == session
+    assert sorted(substring_dedup.remove_repeats(docs).collect()) == kept
+    again = sorted(lm_scoring.score_texts(docs, F.lit(True)).collect(), key=repr)
+    assert [r[:4] for r in again] == [r[:4] for r in plain] and np.allclose([r.score for r in again], [r.score for r in plain])
+
+
 def test_rows_that_share_an_id_are_scored_apart(spark):
     rows = [(1, "a b a"), (1, "b"), (1, "b"), (None, "a b a"), (None, "c"), (2, "b"), (3, "c")]
     scores = lm_scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
