@@ -30,6 +30,8 @@ from ..plans.storage import materialize
 
 PERSON = "customer_unique_id"
 FEATURES = ("f_recency", "f_frequency", "f_monetary")
+#: Each round lowers the total distance, so it ends well before; a bound for ties in the last digit.
+MOST_ROUNDS = 1000
 HOLDOUT_DIGITS = ("0", "1", "2", "3")
 
 
@@ -72,12 +74,20 @@ def _nearest(centers: list[list[float]]) -> Column:
 
 
 def rfm_kmeans_segments(customers: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """Four clusters of persons at a Lloyd fixed point, numbered by ascending centroid recency."""
+    """Four clusters of persons at a Lloyd fixed point, numbered by ascending centroid recency.
+
+    If there are no more than ``k`` different points, each is a cluster.
+    """
     feats = materialize(rfm_features(customers))
+    result = lambda centers: feats.select(PERSON, _nearest(centers).cast("int").alias("cluster"), *FEATURES)
+    points = sorted(list(p) for p in feats.select(*FEATURES).distinct().limit(k + 1).collect())
+    if len(points) <= k:
+        return result(points or [[0.0] * len(FEATURES)])
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(feats)
     model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-9, initMode="k-means||").fit(vec)
     centers = sorted((list(map(float, c)) for c in model.clusterCenters()), key=lambda c: c[0])
-    while True:
+    centers += [centers[-1]] * (k - len(centers))  # empty ones move to far points below
+    for _ in range(MOST_ROUNDS):
         assigned = feats.withColumn("cluster", _nearest(centers))
         rows = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in FEATURES]).collect()
         means = {r["cluster"]: [r[c] for c in FEATURES] for r in rows}
@@ -94,7 +104,7 @@ def rfm_kmeans_segments(customers: DataFrame, k: int = 4, seed: int = 7) -> Data
         centers = new
         if moved <= 1e-12:
             break
-    return feats.select(PERSON, _nearest(centers).cast("int").alias("cluster"), *FEATURES)
+    return result(centers)
 
 
 # -- supervised models ------------------------------------------------------------------------------

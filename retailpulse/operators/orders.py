@@ -73,6 +73,12 @@ def zip_centroids(geolocation: DataFrame, config: AnalyticsConfig = DEFAULT_CONF
     return exact_medians(points, "zip", ["lat", "lng"])
 
 
+def known_zips(geolocation: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The zips that have a point, without the points."""
+    zips = geolocation.select(pad_zip("geolocation_zip_code_prefix", config.zip_width).alias("zip"))
+    return zips.where(F.col("zip").isNotNull()).distinct()
+
+
 def revenue_components(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order: paid and billed totals with payment and line counts.
 

@@ -169,9 +169,10 @@ def quarter_batches(orders_clean: DataFrame, resend_year: int = 2018) -> list[Da
 def upsert_fact_orders(run, table_path: str) -> DataFrame:
     """Apply the quarterly batches and the re-sent year to a stored fact table; return it."""
     spark = run.spark
-    # Revenue and zip points are looked up by every batch: store them once.
-    revenue, zips = materialize(run.order_revenue), materialize(run.zip_centroids)
-    for batch in quarter_batches(run.clean_orders):
+    # Every batch reads the clean orders and looks up revenue and zip points: store them once.
+    orders, revenue = materialize(run.clean_orders), materialize(run.order_revenue)
+    zips = materialize(run.zip_centroids) if run.points else None
+    for batch in quarter_batches(orders):
         fact = order_ops.build_fact_orders(batch, run.tables.shop_customers, revenue, zips, run.config)
         upsert_fact_batch(spark, table_path, fact)
     return spark.read.parquet(table_path)

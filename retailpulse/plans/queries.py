@@ -382,8 +382,8 @@ def approx_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 def zip_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per region: accounts whose zip has a known point, and the coverage share."""
-    run = _run(spark, folder)
-    return quality_ops.zip_coverage(run.tables.shop_customers, run.zip_centroids)
+    t = read_raw_tables(spark, folder)
+    return quality_ops.zip_coverage(t.shop_customers, order_ops.known_zips(t.geolocation))
 
 
 def nearest_zip_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,8 +394,8 @@ def nearest_zip_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Unmatched rows and keys for each link between the raw tables."""
-    run = _run(spark, folder)
-    return quality_ops.referential_integrity(run.tables, run.zip_centroids)
+    t = read_raw_tables(spark, folder)
+    return quality_ops.referential_integrity(t, order_ops.known_zips(t.geolocation))
 
 
 def column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,7 +471,7 @@ def partitioned_fact_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ten dashboard tables; rows per table."""
-    return jobs.refresh_dashboard_tables(_run(spark, folder), _out(spark, "refresh_dashboard_tables"))
+    return jobs.refresh_dashboard_tables(_sales(spark, folder), _out(spark, "refresh_dashboard_tables"))
 
 
 # -- streaming ----------------------------------------------------------------------------------------
@@ -502,11 +502,11 @@ def _stream_dir(spark: SparkSession, name: str, folder: str, orders_folder: str
     return f"{_out(spark, name)}/{hashlib.sha1(key.encode()).hexdigest()[:12]}"
 
 
-def _static(spark: SparkSession, folder: str):
+def _static(spark: SparkSession, folder: str, points: bool = False):
     from ..streaming.orders import StaticSide
 
-    side = ("shop_customers", "order_items", "order_payments", "geolocation")
-    return StaticSide.build(read_raw_tables(spark, folder, tables=side))
+    side = ("shop_customers", "order_items", "order_payments", *(["geolocation"] if points else []))
+    return StaticSide.build(read_raw_tables(spark, folder, tables=side), points=points)
 
 
 def streaming_fact_orders(
@@ -516,7 +516,7 @@ def streaming_fact_orders(
     from ..streaming import orders as so
 
     base = _stream_dir(spark, "streaming_fact_orders", folder, orders_folder)
-    so.stream_fact_orders(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/facts", f"{base}/_checkpoint")
+    so.stream_fact_orders(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder, points=True), f"{base}/facts", f"{base}/_checkpoint")
     return spark.read.parquet(f"{base}/facts").select(*FACT_STREAM_COLUMNS)
 
 
@@ -536,8 +536,8 @@ def _sales_state(spark: SparkSession, name: str, folder: str, pattern: str, orde
     from ..streaming import orders as so
 
     base = _stream_dir(spark, name, folder, orders_folder)
-    so.stream_sales_state(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
-    return f"{base}/state"
+    so.stream_sales_state(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/totals", f"{base}/_progress")
+    return f"{base}/totals"
 
 
 def streaming_monthly_sales(
@@ -565,8 +565,8 @@ def streaming_cohort_retention(
     from ..streaming import orders as so
 
     base = _stream_dir(spark, "streaming_cohort_retention", folder, orders_folder)
-    so.stream_cohort_state(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/state", f"{base}/_checkpoint")
-    return so.cohort_view(spark, f"{base}/state")
+    so.stream_cohort_state(so.order_stream(spark, orders_folder or folder, pattern), _static(spark, folder), f"{base}/months", f"{base}/_progress")
+    return so.cohort_view(spark, f"{base}/months")
 
 
 def streaming_late_order_audit(
@@ -630,7 +630,7 @@ def rfm_kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Persons in four clusters of standardised log RFM features."""
     from ..operators.models import rfm_kmeans_segments as kmeans
 
-    return kmeans(_sales(spark, folder).customers)
+    return kmeans(_sales(spark, folder).metrics)
 
 
 def churn_prediction_model(spark: SparkSession, folder: str) -> DataFrame:

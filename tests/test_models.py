@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from conftest import data_dir
 
+from retailpulse.operators.models import rfm_kmeans_segments
 from retailpulse.plans import queries as reports
 
 
@@ -48,3 +49,13 @@ def test_kmeans_is_a_fixed_point(spark):
     d = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(-1)
     assert (d[np.arange(len(x)), k] <= d.min(axis=1) * (1 + 1e-6) + 1e-12).all()
     assert (np.diff(centers[:, 0]) >= 0).all()
+
+
+@pytest.mark.parametrize("points", [[], [1], [1, 2], [1, 1, 1, 1, 1], [1, 2, 3, 3, 3, 3], [1, 2, 3, 4, 4, 5, 5]])
+def test_clusters_of_few_persons(spark, points):
+    rows = [(f"p{i}", n, n, float(n)) for i, n in enumerate(points)]
+    persons = spark.createDataFrame(rows, "customer_unique_id string, recency_days int, frequency long, monetary double")
+    found = {r.customer_unique_id: (r.cluster, r.f_recency) for r in rfm_kmeans_segments(persons).collect()}
+    assert len(found) == len(points) and len({cluster for cluster, _ in found.values()}) == min(4, len(set(points)))
+    by_recency = sorted(found.values(), key=lambda x: x[1])
+    assert [cluster for cluster, _ in by_recency] == sorted(cluster for cluster, _ in by_recency)

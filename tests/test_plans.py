@@ -38,3 +38,21 @@ def test_reports_skip_scores_and_points_they_do_not_return(spark, monkeypatch, n
     monkeypatch.setattr("retailpulse.operators.customers.rfm_scores", unwanted)
     monkeypatch.setattr("retailpulse.operators.orders.zip_centroids", unwanted)
     assert getattr(reports, name)(spark, data_dir("sf0.001")).count() > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["zip_coverage", "referential_integrity", "category_sales", "refresh_dashboard_tables", "upsert_fact_orders",
+     "streaming_monthly_sales", "streaming_kpi_summary", "streaming_cohort_retention", "streaming_churn_watch"],
+)
+def test_jobs_without_coordinates_find_no_points(spark, monkeypatch, name):
+    def unwanted(*args, **kwargs):
+        raise AssertionError("computed for nothing")
+
+    monkeypatch.setattr("retailpulse.operators.orders.zip_centroids", unwanted)
+    assert getattr(reports, name)(spark, data_dir("sf0.001")).count() > 0
+
+
+def test_clusters_need_no_scores(spark, monkeypatch):
+    monkeypatch.setattr("retailpulse.operators.customers.rfm_scores", lambda *args, **kwargs: 1 / 0)
+    assert reports.rfm_kmeans_segments(spark, data_dir("sf0.001")).count() > 0
