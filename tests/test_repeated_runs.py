@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from retailpulse.functions.columns import parse_money, parse_timestamp
 from retailpulse.operators import cohorts, fulfilment
 from retailpulse.plans import jobs
+from retailpulse.plans import queries as reports
 from retailpulse.plans.analytics import OrderAnalytics
 from retailpulse.plans.storage import has_partitions
 from retailpulse.sources.readers import RawTables, read_raw_tables
@@ -42,10 +43,26 @@ def test_input_replaced_in_place_is_noticed(spark, scratch):
 def test_stream_state_survives_an_empty_batch(spark, scratch):
     state = BatchState(spark, scratch)
     keys = spark.createDataFrame([("a",)], "k string")
-    assert state.new_keys("keys", keys.limit(0), 0).count() == 0
+    state.put("keys", keys.limit(0), 0)
     assert not has_partitions(spark, state.path("keys")) and state.all("keys", "k string").count() == 0
-    assert state.new_keys("keys", keys, 1).count() == 1
-    assert state.all("keys", "k string").count() == 1
+    for _ in range(2):  # a replayed batch replaces its own rows
+        state.put("keys", keys, 1)
+        assert state.all("keys", "k string").count() == 1
+    assert state.earlier("keys", 1).count() == 0 and state.earlier("keys", 2).count() == 1
+
+
+def test_orders_sent_again_in_a_later_batch_are_counted_once(spark, scratch):
+    source = data_dir("sf0.001")
+    orders = spark.read.parquet(f"{source}/shop_orders.parquet").limit(200).coalesce(1)
+    months = []
+    for _ in range(2):
+        orders.write.mode("append").parquet(f"{scratch}/arrivals")
+        found = reports.streaming_monthly_sales(spark, source, pattern="part-*.parquet", orders_folder=f"{scratch}/arrivals")
+        months.append({r.order_year_month: r for r in found.collect()})
+    first, again = months
+    assert first and first.keys() == again.keys()
+    for month, r in first.items():
+        assert again[month][1:] == (2 * r.total_sales, r.total_orders, r.unique_customers)
 
 
 def test_offset_without_buyers_has_rate_zero(spark):
