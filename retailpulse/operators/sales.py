@@ -73,23 +73,24 @@ def top_states(fact: DataFrame, k: int = 10) -> DataFrame:
     return sales.orderBy(F.desc("total_sales"), STATE).limit(k).select(STATE, "total_sales")
 
 
-def _kpi_values(fact: DataFrame, customers: DataFrame, config: AnalyticsConfig) -> DataFrame:
+def person_kpis(customers: DataFrame) -> DataFrame:
+    """One row: persons in the customer table (``n``), their churn rate and mean lifetime values."""
     people = customers.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if("is_churned").alias("churned"),
         F.sum(as_money(F.col("CLV_historical"))).alias("clv_h"),
         F.sum(as_money(F.col("CLV_projected"))).alias("clv_p"),
     )
-    person_kpis = people.select(
-        F.struct(
-            round_half_even(safe_ratio("churned", "n"), 4).alias("churn_rate"),
-            round_half_even(safe_ratio("clv_h", "n"), 2).alias("clv_h"),
-            round_half_even(safe_ratio("clv_p", "n"), 2).alias("clv_p"),
-        )
-    ).scalar()
-    churn_rate = person_kpis.getField("churn_rate")
-    clv_h = person_kpis.getField("clv_h")
-    clv_p = person_kpis.getField("clv_p")
+    return people.select(
+        "n",
+        round_half_even(safe_ratio("churned", "n"), 4).alias("churn_rate"),
+        round_half_even(safe_ratio("clv_h", "n"), 2).alias("avg_clv_historical"),
+        round_half_even(safe_ratio("clv_p", "n"), 2).alias("avg_clv_projected"),
+    )
+
+
+def sales_kpis(fact: DataFrame) -> DataFrame:
+    """One row: total sales, orders, persons and mean order value of the valid fact rows."""
     sales = _valid(fact).agg(
         F.sum("order_revenue").alias("s"),
         F.count_distinct("order_id").alias("o"),
@@ -100,10 +101,14 @@ def _kpi_values(fact: DataFrame, customers: DataFrame, config: AnalyticsConfig)
         F.col("o").cast("bigint").alias("total_orders"),
         F.col("u").cast("bigint").alias("unique_customers"),
         round_half_even(safe_ratio("s", "o"), 2).alias("average_order_value"),
-        churn_rate.alias("churn_rate"),
-        clv_h.alias("avg_clv_historical"),
-        clv_p.alias("avg_clv_projected"),
-        F.lit(config.churn_window_days).alias("churn_window_days"),
+    )
+
+
+def _kpi_values(fact: DataFrame, customers: DataFrame, config: AnalyticsConfig) -> DataFrame:
+    names = ("churn_rate", "avg_clv_historical", "avg_clv_projected")
+    persons = person_kpis(customers).select(F.struct(*names)).scalar()
+    return sales_kpis(fact).select(
+        "*", *[persons.getField(c).alias(c) for c in names], F.lit(config.churn_window_days).alias("churn_window_days")
     )
 
 

@@ -95,6 +95,11 @@ class OrderAnalytics:
             F.count("customer_unique_id").alias("n"), F.max("last_purchase_date").alias("latest")
         ).first()
 
+    @property
+    def latest_purchase(self) -> dt.datetime | None:
+        """Time of the latest valid purchase, also of orders without a person."""
+        return self._person_stats["latest"]
+
     @cached_property
     def metrics(self) -> DataFrame:
         """Customer metrics over the stored aggregates."""

@@ -20,7 +20,9 @@ from ..config import DEFAULT_CONFIG, AnalyticsConfig
 from ..operators import cohorts as cohort_ops
 from ..operators import orders as order_ops
 from ..operators import quality as quality_ops
+from ..operators import restatement
 from ..operators import sales as sales_ops
+from ..operators.history import segment_history
 from ..sources.readers import RawTables, load_inputs_report, read_raw_tables
 from ..sources.schemas import REQUIRED_TABLES
 from ..sources.writers import write_csv_folder, write_table
@@ -197,6 +199,41 @@ def read_complete_table(spark: SparkSession, out_dir: str, name: str, fmt: str =
     return spark.read.format(fmt).load(_version_path(out_dir, record))
 
 
+def publish_table(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write a table to a new folder and make it the published version; returns it as stored. Earlier versions stay."""
+    spark = df.sparkSession
+    record = dict(table_name=name, row_count=None, fingerprint=None, run_id=new_run_id())
+    record["row_count"] = write_table(df, _version_path(out_dir, record))
+    write_manifest(spark, out_dir, record)
+    return spark.read.parquet(_version_path(out_dir, record))
+
+
+# -- histories -----------------------------------------------------------------------------------
+
+SALES_VERSIONS = "monthly_sales_versions"
+
+
+@drops_intermediates
+def restate_monthly_sales(fact: DataFrame, arrivals: DataFrame, out_dir: str, through: str | None = None) -> DataFrame:
+    """Close all months up to ``through`` (``yyyy-MM``) that are still open, and restate those closed before.
+
+    A month gets a new version whenever orders of it have arrived since; versions published by earlier runs stay as
+    they are. Returns all versions, which :func:`retailpulse.operators.restatement.sales_as_known` reads.
+    """
+    spark = fact.sparkSession
+    known = read_manifest(spark, out_dir, SALES_VERSIONS)
+    published = read_complete_table(spark, out_dir, SALES_VERSIONS) if known else spark.createDataFrame([], restatement.VERSIONS)
+    arrived = materialize(restatement.sales_by_arrival(fact, arrivals))
+    new = restatement.next_versions(arrived, published, through)
+    return publish_table(published.unionByName(new).coalesce(1), out_dir, SALES_VERSIONS)  # a row per pair of months
+
+
+@drops_intermediates
+def build_segment_history(fact: DataFrame, out_dir: str, config: AnalyticsConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Score all persons at every month end, and write since when each has been in which segment."""
+    return publish_table(segment_history(fact, config), out_dir, "segment_history")
+
+
 # -- exports -------------------------------------------------------------------------------------
 
 

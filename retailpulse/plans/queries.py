@@ -17,14 +17,16 @@ from pyspark.sql import functions as F
 
 from ..operators import cohorts as cohort_ops
 from ..operators import customers as customer_ops
+from ..operators import drivers as driver_ops
 from ..operators import fulfilment as fulfilment_ops
+from ..operators import history as history_ops
 from ..operators import lines as line_ops
 from ..operators import orders as order_ops
 from ..operators import approximate as approx_ops
 from ..operators import places as place_ops
 from ..operators import quality as quality_ops
 from ..operators import sales as sales_ops
-from ..sources.readers import load_inputs_report, read_raw_tables
+from ..sources.readers import load_inputs_report, read_raw_tables, table_path
 from . import jobs
 from .analytics import OrderAnalytics
 from .storage import materialize, new_run_id, output_root
@@ -219,6 +221,22 @@ def churn_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return cohort_ops.churn_by_cohort(_sales(spark, folder).customer_values)
 
 
+def churn_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn trend: customers, churned share, newly churned and won back, per month end."""
+    t = read_raw_tables(spark, folder)
+    return history_ops.churn_history(t.shop_orders, t.shop_customers)
+
+
+def churn_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of persons who bought again, by region, payment type, category and delivery of their first order."""
+    run = _sales(spark, folder, share_fact=True)
+    t = run.tables
+    intervals = customer_ops.repeat_purchase_intervals(run.fact)
+    firsts = driver_ops.first_orders(intervals, run.metrics, run.latest_purchase or BACKTEST_SNAPSHOT, run.config)
+    products, names = t.or_empty("products"), t.or_empty("category_translation")
+    return driver_ops.churn_drivers(firsts, t.shop_orders, t.order_items, t.order_payments, products, names)
+
+
 # -- regions, months and KPIs -----------------------------------------------------------------
 
 
@@ -474,6 +492,17 @@ def refresh_dashboard_tables(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_dashboard_tables(_sales(spark, folder), _out(spark, "refresh_dashboard_tables"))
 
 
+def restate_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of monthly sales: at the month's end, and after each month in which orders of it arrived late."""
+    arrivals = spark.read.parquet(table_path(folder, "order_arrivals"))
+    return jobs.restate_monthly_sales(_sales(spark, folder).fact, arrivals, _run_out(spark, "restate_monthly_sales"))
+
+
+def build_segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Since when each person has been in which RFM segment, from month-end scores; writes the history."""
+    return jobs.build_segment_history(_sales(spark, folder).fact, _out(spark, "build_segment_history"))
+
+
 # -- streaming ----------------------------------------------------------------------------------------
 
 FACT_STREAM_COLUMNS = (

@@ -17,6 +17,7 @@ RAW_TABLES = (
     "geolocation",
     "products",
     "category_translation",
+    "order_arrivals",
 )
 
 
