@@ -681,3 +681,11 @@ def sales_forecast_model(spark: SparkSession, folder: str, first_month: str = FO
     from ..operators.forecast import sales_forecast_model as model
 
     return model(_sales(spark, folder, share_fact=True).fact, first_month)
+
+
+def delivery_promise_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery time promised to each new order, learned so that nine in ten orders keep it."""
+    from ..operators.promises import delivery_promise_model as model
+
+    t = read_raw_tables(spark, folder)
+    return model(t.shop_orders, t.shop_customers, t.order_items, t.or_empty("products"), MODEL_CUTOFF)
