@@ -49,8 +49,16 @@ def reference_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """One self-contained statement: the shared definitions, then the report's query."""
-    body = _read(name)
-    parts = [_strip_comments(c).strip().rstrip(",") for c in _chain()]
+    return with_definitions(_read(name))
+
+
+def with_definitions(body: str, **persons: tuple[str, str]) -> str:
+    """A statement that may use the shared definitions.
+
+    ``persons`` adds customer tables of other times: the prefix of their names with the filter on sales and the snapshot.
+    """
+    extra_persons = [_persons(prefix, *values) for prefix, values in persons.items()]
+    parts = [_strip_comments(c).strip().rstrip(",") for c in (*_chain(), *extra_persons)]
     if _SPLIT in body:
         extra, body = body.split(_SPLIT, 1)
         parts.append(extra.strip().rstrip(","))
