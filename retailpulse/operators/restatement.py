@@ -23,12 +23,12 @@ def sales_by_arrival(fact: DataFrame, arrivals: DataFrame) -> DataFrame:
     read = arrivals.select("order_id", parse_timestamp("arrived_at").alias("at")).where("at is not null")
     first = read.groupBy("order_id").agg(month_label(F.min("at")).alias("arrived"))
     known = F.greatest(MONTH, "arrived")  # skips nulls
+    # Added up per order first, where the facts already lie together by order: only sums of months move after that.
+    orders = valid_sales(fact).groupBy("order_id", MONTH).agg(F.sum("order_revenue").alias("sales"))
     return (
-        valid_sales(fact)
-        .select("order_id", MONTH, "order_revenue")
-        .join(first, "order_id", "left")
+        orders.join(first, "order_id", "left")
         .groupBy(MONTH, known.alias(KNOWN))
-        .agg(F.count_distinct("order_id").alias("new_orders"), as_money(F.sum("order_revenue")).alias("new_sales"))
+        .agg(F.count(F.lit(1)).alias("new_orders"), as_money(F.sum("sales")).alias("new_sales"))
     )
 
 
