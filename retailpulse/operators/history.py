@@ -18,6 +18,7 @@ from .orders import clean_orders
 from .sequences import number_within_groups
 
 MONTH = "m"  # months since year 0
+NUMBER = "person"  # a person's place in the order of all ids
 
 
 def month_end(month: Column) -> Column:
@@ -74,28 +75,38 @@ def churn_history(orders: DataFrame, customers: DataFrame, config: AnalyticsConf
     )
 
 
-def _month_end_metrics(fact: DataFrame) -> DataFrame:
-    """Every person's recency, frequency and monetary at each month end from their first purchase on."""
+def _numbered_persons(active: DataFrame, max_task_rows: int) -> DataFrame:
+    """Persons with a number that has the order of their ids and takes a fraction of the room."""
+    persons = active.select(PERSON, F.lit(0).alias("all")).distinct()
+    return number_within_groups(persons, "all", [PERSON], PERSON, max_task_rows).select(PERSON, F.col("seq").alias(NUMBER))
+
+
+def _buying_amounts(fact: DataFrame) -> DataFrame:
+    """Each person's months with a valid purchase: the last purchase, orders and revenue of each."""
     bought = F.col("order_purchase_timestamp")
-    active = materialize(
+    return (
         valid_sales(fact)
         .where(F.col(PERSON).isNotNull())
         .groupBy(PERSON, month_number(bought).alias(MONTH))
         .agg(F.max(bought).alias("last"), F.count_distinct("order_id").alias("orders"), F.sum("order_revenue").alias("spent"))
     )
+
+
+def _month_end_metrics(active: DataFrame) -> DataFrame:
+    """Every person's recency, frequency and monetary at each month end from their first purchase on."""
     latest = active.select(F.max(MONTH)).scalar()
-    of_person = Window.partitionBy(PERSON).orderBy(MONTH)
+    of_person = Window.partitionBy(NUMBER).orderBy(MONTH)
     so_far = of_person.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # What holds after a purchase holds at every month end before the next one.
     until = F.coalesce(F.lead(MONTH).over(of_person) - 1, latest)
     standing = active.select(
-        PERSON,
+        NUMBER,
         "last",
         F.sum("orders").over(so_far).alias("frequency"),
         as_money(F.sum("spent").over(so_far)).alias("monetary"),
         F.sequence(F.col(MONTH), until).alias("months"),
     )
-    months = standing.select(PERSON, "last", "frequency", "monetary", F.explode("months").alias(MONTH))
+    months = standing.select(NUMBER, "last", "frequency", "monetary", F.explode("months").alias(MONTH))
     return months.withColumn("recency_days", whole_days(month_end(F.col(MONTH)), F.col("last"))).drop("last")
 
 
@@ -105,23 +116,24 @@ def segment_history(fact: DataFrame, config: AnalyticsConfig = DEFAULT_CONFIG, m
     All persons are scored anew at every month end, among those who had bought by then. An order of a later month changes no
     segment before it. ``valid_to`` is null for the segment a person is in now.
     """
-    scored = materialize(_month_end_metrics(fact))
-    persons = scored.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n"))
-    for score, metric in (("R_score", "recency_days"), ("F_score", "frequency"), ("M_score", "monetary")):
-        ranked = number_within_groups(scored, MONTH, [metric, PERSON], metric, max_task_rows)
-        scored = ranked.withColumnRenamed("seq", score).drop(f"prev_{metric}")
+    active = materialize(_buying_amounts(fact))
+    numbers = materialize(_numbered_persons(active, max_task_rows))
+    scored = materialize(_month_end_metrics(active.join(numbers, PERSON).drop(PERSON)))
+    persons = materialize(scored.groupBy(MONTH).agg(F.count(F.lit(1)).alias("n")))  # one row per month
     buckets = config.score_buckets
     # The buckets of equal size that the customer table has, from ranks 1 to n.
-    bucket = lambda rank: F.greatest(F.lit(1), F.ceil(F.coalesce(F.try_divide(buckets * (F.col(rank) - 1), F.col("n") - 1), F.lit(0))))
-    segments = scored.join(F.broadcast(persons), MONTH).select(  # one row per month
-        PERSON, MONTH, segment_label(buckets + 1 - bucket("R_score"), bucket("F_score"), bucket("M_score")).alias("RFM_segment")
-    )
-    of_person = Window.partitionBy(PERSON).orderBy(MONTH)
+    bucket = F.greatest(F.lit(1), F.ceil(F.coalesce(F.try_divide(buckets * (F.col("seq") - 1), F.col("n") - 1), F.lit(0))))
+    for score, metric in (("R_score", "recency_days"), ("F_score", "frequency"), ("M_score", "monetary")):
+        ranked = number_within_groups(scored, MONTH, [metric, NUMBER], metric, max_task_rows).join(F.broadcast(persons), MONTH)
+        # A score takes the place of its metric, so rows get shorter from one exchange to the next.
+        scored = ranked.withColumn(score, bucket.cast("tinyint")).drop("seq", "n", metric, f"prev_{metric}")
+    segments = scored.select(NUMBER, MONTH, segment_label(buckets + 1 - F.col("R_score"), "F_score", "M_score").alias("RFM_segment"))
+    of_person = Window.partitionBy(NUMBER).orderBy(MONTH)
     changed = F.lag("RFM_segment").over(of_person).eqNullSafe(F.col("RFM_segment"))
     starts = segments.withColumn("start", ~changed).withColumn("run", F.count_if("start").over(of_person))
     latest = persons.select(F.max(MONTH)).scalar()
-    runs = starts.groupBy(PERSON, "run", "RFM_segment").agg(F.min(MONTH).alias("a"), F.max(MONTH).alias("b"))
-    return runs.select(
+    runs = starts.groupBy(NUMBER, "run", "RFM_segment").agg(F.min(MONTH).alias("a"), F.max(MONTH).alias("b"))
+    return runs.join(numbers, NUMBER).select(
         PERSON,
         "RFM_segment",
         month_label_from_number("a").alias("valid_from"),

@@ -8,6 +8,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
+from retailpulse.operators import history
 from retailpulse.operators.history import churn_history, segment_history
 from retailpulse.operators.restatement import sales_as_known
 from retailpulse.operators.sales import monthly_sales
@@ -91,3 +92,14 @@ def test_no_purchases(spark, scratch):
     assert churn_history(t.shop_orders.where("false"), t.shop_customers).count() == 0
     assert segment_history(nothing).count() == 0
     assert jobs.restate_monthly_sales(nothing, arrivals, scratch).count() == 0
+
+
+def test_months_are_ranked_without_the_text_of_ids(spark, monkeypatch):
+    """Every person has a row for each month end, so these rows hold numbers only."""
+    seen = []
+    number = history.number_within_groups
+    monkeypatch.setattr(history, "number_within_groups", lambda df, group, *args: seen.append((group, dict(df.dtypes))) or number(df, group, *args))
+    fact = OrderAnalytics.from_folder(spark, data_dir("sf0.001"), points=False).fact
+    assert segment_history(fact).count() > 0
+    months = [types for group, types in seen if group == history.MONTH]
+    assert len(months) == 3 and not any("string" in types.values() for types in months)
