@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from retailpulse.operators import orders
+from retailpulse.operators.orders import zip_centroids
 from retailpulse.plans import queries as reports
 
 
@@ -59,6 +61,26 @@ def test_clusters_need_no_scores(spark, monkeypatch):
     assert reports.rfm_kmeans_segments(spark, data_dir("sf0.001")).count() > 0
 
 
+def test_few_zips_with_many_points_are_broadcast(spark):
+    """Otherwise the rows are dealt out by zip, and one task gets all rows of a busy one."""
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "20000")
+    try:
+        points = spark.range(30_000).select(
+            (F.col("id") % 3 + 10_000).cast("string").alias("geolocation_zip_code_prefix"),
+            (F.col("id") / 7).alias("geolocation_lat"),
+            (F.col("id") / 9).alias("geolocation_lng"),
+        )
+        rows = spark.range(20_000).select("id", (F.col("id") % 3 + 10_000).cast("string").alias("zip"))
+        joined = rows.join(zip_centroids(points), "zip", "left")
+        assert {r.lat is None for r in joined.collect()} == {False}
+        final = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "BroadcastHashJoin" in final and "SortMergeJoin" not in final
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_batches_look_up_accounts_and_revenue_once(spark, monkeypatch):
     calls = []
     build = orders.build_fact_orders
