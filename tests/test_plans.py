@@ -81,6 +81,32 @@ def test_few_zips_with_many_points_are_broadcast(spark):
         spark.conf.set(limit, before)
 
 
+def test_rows_of_a_busy_zip_are_split_over_tasks(spark):
+    """With too many zips to broadcast, rows are dealt out by zip, and no task may get all rows of a busy one."""
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10000",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        points = spark.range(3_000).select(
+            (F.col("id") % 300 + 10_000).cast("string").alias("geolocation_zip_code_prefix"),
+            (F.col("id") / 7).alias("geolocation_lat"),
+            (F.col("id") / 9).alias("geolocation_lng"),
+        )
+        rows = spark.range(0, 20_000, 1, 4).select("id", F.least(F.col("id") + 10_000, F.lit(10_007)).cast("string").alias("zip"))
+        joined = rows.join(zip_centroids(points), "zip", "left")
+        assert len({r.id for r in joined.collect() if r.lat is not None}) == 20_000
+        final = joined._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "SortMergeJoin(skew=true)" in final
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_batches_look_up_accounts_and_revenue_once(spark, monkeypatch):
     calls = []
     build = orders.build_fact_orders
